@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (it stops reading after
+    ``max_rows + 1`` rows), so the hint is only given when it is known to be
+    safe; beyond the bound the join is left to Spark, which shuffles both
+    sides.  Works for the static side of a stream-static join too.
+    """
+    if small.isStreaming:
+        return small
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
