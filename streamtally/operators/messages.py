@@ -60,38 +60,50 @@ def interval_grid(
     return grid.select(label.alias(label_col), start)
 
 
-def counts_with_idle_intervals(
+def fill_idle_intervals(
     spark: SparkSession,
-    records: DataFrame,
-    ts_col: str,
+    counts: DataFrame,
+    start_col: str,
     seconds: int,
+    value_col: str,
     labels: Sequence[str] | None = None,
     label_col: str = "topic",
-    out_col: str = "messages",
-    start_col: str = "minute_start",
 ) -> DataFrame:
-    """Rows per interval (and label) from the first to the last record,
-    with 0 for intervals that have none.
+    """Complete per-interval ``counts`` with 0 for the intervals (and labels)
+    between the first and the last interval present.
 
-    The span is taken over all ``records``; only two scalars reach the
-    driver.  Counting is a partial aggregate; the grid is joined to it.
+    Only the two bounds reach the driver; the grid is generated by
+    ``spark.range`` and joined to the counts.
     """
-    bounds = records.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
     by = [label_col] if labels else []
-    counts = counts_per_interval(records, ts_col, seconds, by)
+    keyed = counts.select(*by, F.unix_seconds(start_col).alias("start_s"), value_col)
+    bounds = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return counts.select(
-            *by,
-            F.timestamp_seconds("start_s").alias(start_col),
-            F.col("n").alias(out_col),
-        ).limit(0)
-    lo = int(bounds["lo"].timestamp())
-    hi = int(bounds["hi"].timestamp())
-    first_s, last_s = lo - lo % seconds, hi - hi % seconds
-    grid = interval_grid(spark, first_s, last_s, seconds, labels, label_col)
-    joined = grid.join(counts, [*by, "start_s"], "left")
+        return counts.select(*by, start_col, value_col)
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    grid = interval_grid(spark, lo - lo % seconds, hi - hi % seconds, seconds, labels, label_col)
+    joined = grid.join(keyed, [*by, "start_s"], "left")
     return joined.select(
         *by,
         F.timestamp_seconds("start_s").alias(start_col),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias(out_col),
+        F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col),
     )
+
+
+def counts_with_idle_intervals(
+    spark: SparkSession,
+    records: DataFrame,
+    ts_col: str,
+    seconds: int,
+    labels: Sequence[str] | None = None,
+    label_col: str = "topic",
+    out_col: str = "messages",
+    start_col: str = "minute_start",
+) -> DataFrame:
+    """Rows per interval (and label) from the first to the last record,
+    with 0 for intervals that have none.  Counting is a partial aggregate."""
+    by = [label_col] if labels else []
+    counts = records.groupBy(
+        *by, F.window(F.col(ts_col), f"{int(seconds)} seconds").start.alias(start_col)
+    ).agg(F.count(F.lit(1)).alias(out_col))
+    return fill_idle_intervals(spark, counts, start_col, seconds, out_col, labels, label_col)

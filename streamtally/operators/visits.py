@@ -51,9 +51,15 @@ def malformed(keyed: DataFrame) -> DataFrame:
     return keyed.where(F.col("error").isNotNull())
 
 
+def broadcast_names(names: DataFrame) -> DataFrame:
+    """The distinct names, hinted for broadcast when their count is within
+    :data:`BLOCKLIST_BROADCAST_ROWS`; call once and reuse across batches."""
+    return bounded_broadcast(names, BLOCKLIST_BROADCAST_ROWS)
+
+
 def flag_blocked(keyed: DataFrame, names: DataFrame) -> DataFrame:
     """Left join of well-formed lines to the distinct names: ``blocked`` flag."""
-    n = bounded_broadcast(names.select(F.col("name").alias("_name"), "blocked"), BLOCKLIST_BROADCAST_ROWS)
+    n = names.select(F.col("name").alias("_name"), "blocked")
     return (
         well_formed(keyed)
         .join(n, F.col("key") == F.col("_name"), "left")
@@ -64,7 +70,7 @@ def flag_blocked(keyed: DataFrame, names: DataFrame) -> DataFrame:
 
 def drop_blocked(keyed: DataFrame, names: DataFrame) -> DataFrame:
     """Well-formed lines whose key is not listed; repeats survive."""
-    n = bounded_broadcast(names.select(F.col("name").alias("_name")), BLOCKLIST_BROADCAST_ROWS)
+    n = names.select(F.col("name").alias("_name"))
     return well_formed(keyed).join(n, F.col("key") == F.col("_name"), "left_anti")
 
 
