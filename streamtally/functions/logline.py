@@ -50,8 +50,7 @@ def course_id(path: Column | str) -> Column:
     """
     p = _c(path)
     segment = F.get(split_keep_leading(p, "/"), 2)
-    digits = F.regexp_extract(segment, COURSE_SEGMENT, 1)
-    parsed = F.when(digits != F.lit(""), digits.try_cast("int"))
+    parsed = F.regexp_extract(segment, COURSE_SEGMENT, 1).try_cast("int")
     return F.when(~p.startswith(CLASS_PREFIX), F.lit(0)).otherwise(parsed)
 
 
@@ -82,25 +81,32 @@ def log_time_ntz(text: Column | str) -> Column:
     )
 
 
-def epoch_millis(text: Column | str) -> Column:
-    """Milliseconds since the epoch of the log time read as UTC (BIGINT)."""
-    t = _c(text)
-    ts = log_time_ntz(t)
+def ntz_epoch_millis(ts: Column | str) -> Column:
+    """Milliseconds since the epoch of a TIMESTAMP_NTZ read as UTC.
+
+    Pure arithmetic on the wall-clock fields, independent of the session
+    time zone; NULL stays NULL.
+    """
+    t = _c(ts)
     seconds_of_day = (
-        F.substring(t, 12, 2).cast("bigint") * 3600
-        + F.substring(t, 15, 2).cast("bigint") * 60
-        + F.substring(t, 18, 2).cast("bigint")
-    )
-    return F.when(
-        ts.isNotNull(),
-        F.unix_date(ts.cast("date")).cast("bigint") * _MILLIS_PER_DAY + seconds_of_day * 1000,
+        F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60 + F.second(t).cast("bigint")
     )
+    return F.unix_date(t.cast("date")).cast("bigint") * _MILLIS_PER_DAY + seconds_of_day * 1000
+
+
+def ntz_compact(ts: Column | str) -> Column:
+    """A TIMESTAMP_NTZ as ``yyyyMMddHHmmss`` (no zone shift)."""
+    return F.date_format(_c(ts), "yyyyMMddHHmmss")
+
+
+def epoch_millis(text: Column | str) -> Column:
+    """Milliseconds since the epoch of the log time read as UTC (BIGINT)."""
+    return ntz_epoch_millis(log_time_ntz(text))
 
 
 def compact_time(text: Column | str) -> Column:
     """The log time as ``yyyyMMddHHmmss`` (seconds kept), NULL if invalid."""
-    t = _c(text)
-    return F.when(log_time_ntz(t).isNotNull(), F.translate(t, "- :", ""))
+    return ntz_compact(log_time_ntz(text))
 
 
 def day_key(compact: Column | str) -> Column:
@@ -117,9 +123,9 @@ def referer_host(referer: Column | str) -> Column:
     """
     r = _c(referer)
     parts = split_keep_leading(F.replace(r, F.lit("//"), F.lit("/")), "/")
-    return F.when(r.isNull(), F.lit(None).cast("string")).when(
-        F.size(parts) > 2, F.get(parts, 1)
-    ).otherwise(F.lit(""))
+    # Elements from the second on, but only when there are more than two.
+    tail = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+    return F.when(r.isNotNull(), F.coalesce(F.get(tail, 0), F.lit("")))
 
 
 def counter_key(*parts: Column | str) -> Column:

@@ -21,26 +21,28 @@ from pyspark.sql import functions as F
 _CONTROL_RUN = r"[\x00-\x20]+"
 
 
-def _quote(sep: str) -> str:
-    """Java-regex literal for ``sep``."""
-    if "\\E" in sep:
-        raise ValueError("separator may not contain \\E")
-    return "\\Q" + sep + "\\E"
+# Characters that are regex syntax and must be escaped to split on them.
+_REGEX_META = ".$|()[{^?*+\\"
 
 
 def split_keep_leading(col: Column | str, sep: str) -> Column:
-    """Split ``col`` on the literal ``sep``, dropping trailing empty pieces.
-
-    Returns ``ARRAY<STRING>``; see the module docstring for the exact rule.
+    """Split ``col`` on the single character ``sep``, dropping trailing empty
+    pieces.  Returns ``ARRAY<STRING>``; see the module docstring for the rule.
+
+    Built without conditional branches so that Spark evaluates the input and
+    the trimmed string once per row (common subexpressions inside ``CASE``
+    branches are not shared): trailing separators are trimmed, the rest is
+    split on the literal character, and the single empty piece left by an
+    input made only of separators is sliced away.
     """
+    if len(sep) != 1:
+        raise ValueError("separator must be a single character")
     c = F.col(col) if isinstance(col, str) else col
-    q = _quote(sep)
-    head = F.regexp_replace(c, F.lit("(?:" + q + ")+\\z"), F.lit(""))
-    return (
-        F.when(c == F.lit(""), F.array(F.lit("")))
-        .when(head == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(head, q, -1))
-    )
+    pattern = "\\" + sep if sep in _REGEX_META else sep
+    head = F.rtrim(c, F.lit(sep))
+    pieces = F.split(head, pattern, -1)
+    only_separators = (F.length(c) > 0).cast("int") * (F.length(head) == 0).cast("int")
+    return F.slice(pieces, 1, F.size(pieces) - only_separators)
 
 
 def word_tokens(col: Column | str) -> Column:

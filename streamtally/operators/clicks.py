@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.logline import (
-    compact_time,
     counter_key,
     course_id,
     day_key,
-    epoch_millis,
     log_fields,
+    log_time_ntz,
+    ntz_compact,
+    ntz_epoch_millis,
     referer_host,
     request_path,
     status_code,
@@ -78,7 +79,16 @@ def parse_access_log(
         F.get("fields", 3).alias("status_text"),
         F.get("fields", 4).alias("referer_text"),
     )
-    pathed = fields.select("*", request_path("request").alias("path"))
+    pathed = fields.select(
+        *kc,
+        "line",
+        "n_fields",
+        "ip_text",
+        "referer_text",
+        "status_text",
+        request_path("request").alias("path"),
+        log_time_ntz("time_text").alias("ts_ntz"),
+    )
     typed = pathed.select(
         *kc,
         "line",
@@ -86,8 +96,8 @@ def parse_access_log(
         "ip_text",
         "referer_text",
         "path",
-        compact_time("time_text").alias("compact"),
-        epoch_millis("time_text").alias("millis_raw"),
+        ntz_compact("ts_ntz").alias("compact"),
+        ntz_epoch_millis("ts_ntz").alias("millis_raw"),
         course_id("path").alias("course_raw"),
         status_code("status_text").alias("status_raw"),
     )

@@ -23,6 +23,7 @@ from streamtally.functions.logline import (
 )
 from streamtally.functions.text import utf8_text
 from streamtally.operators import clicks as ops
+from streamtally.operators.evaluation import compute_once
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_messages
 
 
@@ -38,8 +39,14 @@ def _weblog_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _per_record(df: DataFrame) -> DataFrame:
-    """One row per record: copies are identical, so keep any one."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per record.
+
+    Copies of a record are identical rows, so they stay identical after any
+    projection and a plain ``distinct`` removes them.  It runs as a hash
+    aggregate on the projected columns (partial on the map side); the
+    ``dropDuplicates`` form would need a sort-based ``first`` per column.
+    """
+    return df.distinct()
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +71,7 @@ def course_id_of_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Course id derived from every line's request path."""
     f = _weblog_fields(spark, folder)
     paths = f.select(*RECORD_KEY, request_path(F.get("fields", 2)).alias("path"))
-    return _per_record(paths.select(*RECORD_KEY, course_id("path").alias("course_id")))
+    return _per_record(compute_once(paths).select(*RECORD_KEY, course_id("path").alias("course_id")))
 
 
 def status_code_of_lines(spark: SparkSession, folder: str) -> DataFrame:
