@@ -193,6 +193,37 @@ def daily_search_counts(referrals: DataFrame, count_col: str = "clicks") -> Data
     )
 
 
+def daily_host_course_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (day, host, course), host '' included.
+
+    Both counters derive from this one small aggregate
+    (:func:`course_counts_of` and :func:`search_counts_of`), so a job that
+    needs both de-duplicates and aggregates the clicks once.
+    """
+    return (
+        with_host(with_day(clicks))
+        .groupBy("day", "host", "course_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+
+
+def course_counts_of(fine: DataFrame) -> DataFrame:
+    """``day_course`` counts from :func:`daily_host_course_counts`."""
+    return (
+        fine.groupBy("day", "course_id")
+        .agg(F.sum("clicks").cast("bigint").alias("clicks"))
+        .select("day", "course_id", counter_key("day", "course_id").alias("row_key"), "clicks")
+    )
+
+
+def search_counts_of(fine: DataFrame) -> DataFrame:
+    """``day_host_course`` counts (non-empty hosts) from the same aggregate."""
+    return fine.where(F.col("host") != F.lit("")).select(
+        "day", "host", "course_id",
+        counter_key("day", "host", "course_id").alias("row_key"), "clicks",
+    )
+
+
 def host_daily_counts(referrals: DataFrame) -> DataFrame:
     """Clicks per (day, referring host) across all courses."""
     return with_day(referrals).groupBy("day", "host").agg(F.count(F.lit(1)).alias("clicks"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import utf8_text
@@ -36,32 +36,7 @@ def counts_per_interval(
     )
 
 
-def interval_grid(
-    spark: SparkSession,
-    first_s: int,
-    last_s: int,
-    seconds: int,
-    labels: Sequence[str] | None = None,
-    label_col: str = "label",
-) -> DataFrame:
-    """Every interval start from ``first_s`` to ``last_s`` (epoch seconds).
-
-    With ``labels`` the grid holds one row per label and interval.  It is
-    generated by ``spark.range`` in parallel; its size depends only on the
-    time span, not on the data volume.
-    """
-    n = (last_s - first_s) // seconds + 1
-    width = len(labels) if labels else 1
-    grid = spark.range(n * width)
-    start = (F.lit(first_s) + (F.col("id") % F.lit(n)) * F.lit(seconds)).alias("start_s")
-    if not labels:
-        return grid.select(start)
-    label = F.element_at(F.array(*[F.lit(x) for x in labels]), (F.col("id") / F.lit(n)).cast("int") + 1)
-    return grid.select(label.alias(label_col), start)
-
-
 def fill_idle_intervals(
-    spark: SparkSession,
     counts: DataFrame,
     start_col: str,
     seconds: int,
@@ -72,16 +47,20 @@ def fill_idle_intervals(
     """Complete per-interval ``counts`` with 0 for the intervals (and labels)
     between the first and the last interval present.
 
-    Only the two bounds reach the driver; the grid is generated by
-    ``spark.range`` and joined to the counts.
+    One plan, no driver round trip: the bounds are an aggregate of the
+    counts, the grid is generated from them (its size depends on the time
+    span only, not on the data volume) and joined back to the counts, whose
+    shuffle Spark reuses for both uses.
     """
     by = [label_col] if labels else []
+    step = int(seconds)
     keyed = counts.select(*by, F.unix_seconds(start_col).alias("start_s"), value_col)
-    bounds = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return counts.select(*by, start_col, value_col)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    grid = interval_grid(spark, lo - lo % seconds, hi - hi % seconds, seconds, labels, label_col)
+    lo, hi = F.col("lo"), F.col("hi")
+    grid = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).select(
+        F.explode(F.sequence(lo - F.pmod(lo, F.lit(step)), hi - F.pmod(hi, F.lit(step)), F.lit(step)).cast("array<bigint>")).alias("start_s")
+    )
+    if labels:
+        grid = grid.select(F.explode(F.array(*[F.lit(x) for x in labels])).alias(label_col), "start_s")
     joined = grid.join(keyed, [*by, "start_s"], "left")
     return joined.select(
         *by,
@@ -91,7 +70,6 @@ def fill_idle_intervals(
 
 
 def counts_with_idle_intervals(
-    spark: SparkSession,
     records: DataFrame,
     ts_col: str,
     seconds: int,
@@ -106,4 +84,4 @@ def counts_with_idle_intervals(
     counts = records.groupBy(
         *by, F.window(F.col(ts_col), f"{int(seconds)} seconds").start.alias(start_col)
     ).agg(F.count(F.lit(1)).alias(out_col))
-    return fill_idle_intervals(spark, counts, start_col, seconds, out_col, labels, label_col)
+    return fill_idle_intervals(counts, start_col, seconds, out_col, labels, label_col)

@@ -1,15 +1,17 @@
-"""Batch job over the log of versioned cell writes."""
+"""Job over the log of versioned cell writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators.cells import current_cells
 from streamtally.sources.tables import read_table
+from streamtally.streaming.cells import CellStore
+from streamtally.streaming.storage import new_job_dir
 
 
-def cell_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current value of every cell: the write with the highest version."""
-    return current_cells(read_table(spark, folder, "cell_writes")).select(
-        "row_key", "family", "qualifier", "value", "version"
-    )
+def cell_upsert_current(spark: SparkSession, folder: str, batch_id: int = 0) -> DataFrame:
+    """Append the landed writes to a cell store as one batch and read the
+    current value of every cell: the write with the highest version."""
+    store = CellStore(spark, new_job_dir(spark, "cell_upsert_current"))
+    store.put(read_table(spark, folder, "cell_writes"), batch_id)
+    return store.current()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators import clicks as ops
 from streamtally.operators.counters import lookup_counts
 from streamtally.plans import clicks as C
 from streamtally.sources.tables import read_table
@@ -58,16 +59,23 @@ def search_counter_merge(spark: SparkSession, folder: str, batch_id: int = 0) ->
 def rebuild_click_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Both counter tables rebuilt from the whole log, stored totals ignored.
 
-    The new tables replace the contents of the job's counter tables; the
-    result lists both, tagged ``course`` and ``search``.
+    The clicks are de-duplicated and aggregated once per (day, host,
+    course); that small aggregate is kept in memory while both tables are
+    written from it.  The new tables replace the contents of the job's
+    counter tables; the result lists both, tagged ``course`` and ``search``.
     """
     root = new_job_dir(spark, "rebuild_click_counters")
+    fine = ops.daily_host_course_counts(C.distinct_clicks(spark, folder, "time", "course_id", "referer"))
+    fine = fine.persist()
     out = []
-    for counter, daily in (
-        ("course", C.daily_course_clicks(spark, folder)),
-        ("search", C.daily_search_clicks(spark, folder)),
-    ):
-        table = CounterTable(spark, f"{root}/{counter}")
-        table.seed(daily.select("row_key", F.col("clicks").alias("click_count")))
-        out.append(table.totals().select(F.lit(counter).alias("counter"), "row_key", "click_count"))
+    try:
+        for counter, counts in (
+            ("course", ops.course_counts_of(fine)),
+            ("search", ops.search_counts_of(fine)),
+        ):
+            table = CounterTable(spark, f"{root}/{counter}")
+            table.seed(counts.select("row_key", F.col("clicks").alias("click_count")))
+            out.append(table.totals().select(F.lit(counter).alias("counter"), "row_key", "click_count"))
+    finally:
+        fine.unpersist()
     return out[0].unionByName(out[1])

@@ -38,6 +38,6 @@ def message_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
         read_messages(spark, folder).select("topic", "partition", "offset", "timestamp")
     )
     return counts_with_idle_intervals(
-        spark, recs, "timestamp", 60, labels=topics, label_col="topic",
+        recs, "timestamp", 60, labels=topics, label_col="topic",
         out_col="messages", start_col="minute_start",
     )

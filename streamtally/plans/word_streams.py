@@ -223,7 +223,7 @@ def topic_message_count(
         checkpoint=f"{root}/checkpoint", trigger=trigger,
     )
     totals = summed_partials(spark, out, "batch_start TIMESTAMP, messages BIGINT", ["batch_start"], "messages")
-    return fill_idle_intervals(spark, totals, "batch_start", BATCH_SECONDS, "messages")
+    return fill_idle_intervals(totals, "batch_start", BATCH_SECONDS, "messages")
 
 
 def stateful_word_count(
