@@ -12,10 +12,25 @@ from streamtally.sources.tables import RECORD_KEY
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset); copies are identical."""
+    """One row per record (topic, partition, offset), for streams.
+
+    On a stream the state keeps one entry per record key, not the row.
+    """
     return records.dropDuplicates(RECORD_KEY)
 
 
+def one_per_record(projected: DataFrame) -> DataFrame:
+    """One row per record of a batch table, after projecting to the needed
+    columns (which must include the record key).
+
+    Copies of a record are identical rows, so ``distinct`` on the projection
+    removes them as a hash aggregate, partial on the map side; grouping by
+    the key alone would need a sort-based ``first`` for string or binary
+    columns.
+    """
+    return projected.distinct()
+
+
 def payload_text(records: DataFrame, column: str, name: str) -> DataFrame:
     """Record key plus ``column`` decoded as UTF-8 (U+FFFD for bad bytes)."""
     return records.select(*RECORD_KEY, utf8_text(column).alias(name))
@@ -54,7 +69,10 @@ def fill_idle_intervals(
     """
     by = [label_col] if labels else []
     step = int(seconds)
-    keyed = counts.select(*by, F.unix_seconds(start_col).alias("start_s"), value_col)
+    keyed = counts.select(*by, F.unix_seconds(start_col).alias("start_s"), value_col).where(
+        F.col("start_s").isNotNull()
+        & (F.col(label_col).isNotNull() if labels else F.lit(True))
+    )
     lo, hi = F.col("lo"), F.col("hi")
     grid = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).select(
         F.explode(F.sequence(lo - F.pmod(lo, F.lit(step)), hi - F.pmod(hi, F.lit(step)), F.lit(step)).cast("array<bigint>")).alias("start_s")

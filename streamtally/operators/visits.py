@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import split_keep_leading
+from streamtally.operators.evaluation import compute_once
 from streamtally.operators.joins import bounded_broadcast
 
 MALFORMED_VISIT = "no_second_field"
@@ -33,7 +34,7 @@ def blocked_names(blocklist: DataFrame, name_col: str = "name") -> DataFrame:
 def key_visits(visits: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``day`` (field 1), ``key`` (field 2) and ``error`` to each line."""
     fields = split_keep_leading(value_col, ",")
-    keyed = visits.select("*", fields.alias("_fields"))
+    keyed = compute_once(visits.select("*", fields.alias("_fields")))
     key = F.get("_fields", 1)
     return keyed.select(
         *visits.columns,

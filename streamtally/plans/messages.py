@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators.messages import (
     counts_with_idle_intervals,
-    distinct_records,
+    one_per_record,
     payload_text,
 )
 from streamtally.sources.tables import ALL_TOPICS, read_messages
@@ -19,7 +19,7 @@ def message_values(
 ) -> DataFrame:
     """Each record's payload as text; NULL stays NULL, nothing is trimmed."""
     recs = read_messages(spark, folder, topics).select("topic", "partition", "offset", "value")
-    return distinct_records(payload_text(recs, "value", "value_text"))
+    return one_per_record(payload_text(recs, "value", "value_text"))
 
 
 def message_keys(
@@ -27,14 +27,14 @@ def message_keys(
 ) -> DataFrame:
     """Each record's key as text; NULL keys stay NULL."""
     recs = read_messages(spark, folder, topics).select("topic", "partition", "offset", "key")
-    return distinct_records(payload_text(recs, "key", "key_text"))
+    return one_per_record(payload_text(recs, "key", "key_text"))
 
 
 def message_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic and broker minute, 0 for idle minutes, over the
     whole span of the table."""
     topics = list(ALL_TOPICS)
-    recs = distinct_records(
+    recs = one_per_record(
         read_messages(spark, folder).select("topic", "partition", "offset", "timestamp")
     )
     return counts_with_idle_intervals(

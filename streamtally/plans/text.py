@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import strip_controls, utf8_text
 from streamtally.operators import words as W
-from streamtally.operators.messages import distinct_records
+from streamtally.operators.messages import one_per_record
 from streamtally.operators.sketches import frequent_items
 from streamtally.sources.tables import read_messages, read_table
 
@@ -37,8 +37,10 @@ def decode_event_body(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_tokens(spark: SparkSession, folder: str, column: str = "value") -> DataFrame:
     """Tokens of chat records (each record once), from ``value`` or ``key``."""
-    recs = distinct_records(read_messages(spark, folder, ["chat"]).select("topic", "partition", "offset", column))
-    return W.words(recs.select(utf8_text(column).alias("text")), "text")
+    recs = read_messages(spark, folder, ["chat"]).select(
+        "topic", "partition", "offset", utf8_text(column).alias("text")
+    )
+    return W.words(one_per_record(recs), "text")
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
