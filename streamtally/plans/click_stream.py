@@ -39,6 +39,8 @@ from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, wr
 
 # Length of one counter batch: a minute of broker time.
 BATCH_SECONDS = 60
+# Fold counter deltas into a snapshot once a day of one-minute batches.
+COMPACT_EVERY = 1440
 
 QUARANTINE_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, line STRING, reason STRING"
@@ -68,33 +70,41 @@ def batch_minute(ts: str = "timestamp"):
     return F.window(F.col(ts), f"{BATCH_SECONDS} seconds").start
 
 
-def click_batch_handler(spark: SparkSession, tables: ClickJobTables, preview_rows: int | None = None):
-    """The per-batch step of the click job (see module docstring)."""
+def click_batch_handler(
+    spark: SparkSession,
+    tables: ClickJobTables,
+    preview_rows: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
+):
+    """The per-batch step of the click job (see module docstring).
+
+    Both counters derive from one small aggregate per (broker minute, day,
+    host, course).  Every ``compact_every`` batches the counter tables fold
+    their deltas into a snapshot.
+    """
     course = tables.counter(spark, "course")
     search = tables.counter(spark, "search")
 
     def handle(records: DataFrame, batch_id: int) -> None:
         keep = [*RECORD_KEY, "timestamp"]
         parsed = ops.parse_access_log(records, keep=keep).persist()
+        fine = None
         try:
             write_batch(ops.quarantine(parsed, keep), tables.quarantine, batch_id)
-            clicks = ops.with_host(
-                ops.with_day(ops.course_clicks(parsed)).withColumn("batch_start", batch_minute())
+            clicks = ops.course_clicks(parsed).withColumn("batch_start", batch_minute())
+            fine = (
+                ops.with_host(ops.with_day(clicks))
+                .groupBy("batch_start", "day", "host", "course_id")
+                .agg(F.count(F.lit(1)).alias("delta"))
+                .persist()
             )
             course_deltas = (
-                clicks.groupBy("batch_start", "day", "course_id")
-                .agg(F.count(F.lit(1)).alias("delta"))
+                fine.groupBy("batch_start", "day", "course_id")
+                .agg(F.sum("delta").alias("delta"))
                 .select("batch_start", ops.counter_key("day", "course_id").alias("row_key"), "delta")
             )
-            search_deltas = (
-                clicks.where(F.col("host") != F.lit(""))
-                .groupBy("batch_start", "day", "host", "course_id")
-                .agg(F.count(F.lit(1)).alias("delta"))
-                .select(
-                    "batch_start",
-                    ops.counter_key("day", "host", "course_id").alias("row_key"),
-                    "delta",
-                )
+            search_deltas = fine.where(F.col("host") != F.lit("")).select(
+                "batch_start", ops.counter_key("day", "host", "course_id").alias("row_key"), "delta"
             )
             course.add(course_deltas, batch_id)
             search.add(search_deltas, batch_id)
@@ -102,6 +112,11 @@ def click_batch_handler(spark: SparkSession, tables: ClickJobTables, preview_row
                 console_preview(course_deltas, batch_id, preview_rows, "course click deltas")
         finally:
             parsed.unpersist()
+            if fine is not None:
+                fine.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            course.compact(batch_id)
+            search.compact(batch_id)
 
     return handle
 
@@ -115,6 +130,7 @@ def click_stats_job(
     stored_search: DataFrame | None = None,
     trigger: dict | None = None,
     preview_rows: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ):
     """Run the click job over the stream ``records`` (broker schema).
 
@@ -128,7 +144,7 @@ def click_stats_job(
     deduped = distinct_records(records.where(F.col("topic").isin(list(WEBLOG_TOPICS))))
     return run_batches(
         deduped,
-        click_batch_handler(spark, tables, preview_rows),
+        click_batch_handler(spark, tables, preview_rows, compact_every),
         checkpoint=tables.checkpoint,
         trigger=trigger or REPLAY,
     )

@@ -91,9 +91,27 @@ def test_counter_compaction_keeps_totals(spark, tiny, scratch):
     table.add(delta, 0)
     table.add(delta, 0)
     assert dict(table.totals().collect()) == {"a": 16, "b": 88, "c": 800}
-    assert table.compact() == 0
+    assert table.compact(0) == 0
+    assert table.compact(0) == 0
     table.add(delta, 1)
     assert dict(table.totals().collect()) == {"a": 24, "b": 88, "c": 1600}
+    # A replay of a batch already folded into the snapshot changes nothing.
+    table.add(delta, 0)
+    assert dict(table.totals().collect()) == {"a": 24, "b": 88, "c": 1600}
+
+
+def test_click_job_compacts_and_stays_exact(spark, tiny, scratch):
+    landing = os.path.join(scratch, "log_messages")
+    land_parts(tiny, "log_messages", landing, 5)
+    tables = CS.ClickJobTables(os.path.join(scratch, "job"))
+    CS.click_stats_job(
+        spark, message_stream(spark, landing, max_files_per_trigger=1), tables,
+        stored_course=read_table(spark, tiny, "course_counts"),
+        stored_search=read_table(spark, tiny, "referral_counts"),
+        compact_every=2,
+    )
+    assert tables.counter(spark, "course").latest_version() == 4
+    assert rows_of_spark(CS.counter_contents(spark, tables)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
 
 
 def test_stateful_word_count_resumes(spark, tiny, scratch):
