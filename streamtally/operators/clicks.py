@@ -319,3 +319,37 @@ def daily_course_visitors(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame
         .groupBy("day", "course_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("visitors"))
     )
+
+
+def rejects_per_day(rejected: DataFrame, arrival_col: str = "timestamp") -> DataFrame:
+    """Rejected lines per UTC arrival day, topic and reason.
+
+    The arrival day is used because a rejected line may have no valid log
+    time.  A rising count for one reason signals an upstream format change.
+    """
+    epoch_day = F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(86_400_000_000)).cast("int")
+    return rejected.groupBy(
+        F.date_format(F.date_from_unix_date(epoch_day), "yyyyMMdd").alias("day"),
+        "topic",
+        "reason",
+    ).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def referral_shares(fine: DataFrame) -> DataFrame:
+    """Each referring host's clicks and share of its (day, course) clicks.
+
+    ``fine`` is :func:`daily_host_course_counts`; the course totals are a
+    second aggregate of it joined back on (day, course), both small.
+    """
+    totals = fine.groupBy("day", "course_id").agg(F.sum("clicks").alias("course_clicks"))
+    return (
+        fine.where(F.col("host") != F.lit(""))
+        .join(totals, ["day", "course_id"])
+        .select(
+            "day",
+            "course_id",
+            "host",
+            F.col("clicks").cast("bigint").alias("clicks"),
+            (F.col("clicks") / F.col("course_clicks")).alias("share"),
+        )
+    )

@@ -24,6 +24,7 @@ from streamtally.functions.logline import (
 from streamtally.functions.text import utf8_text
 from streamtally.operators import clicks as ops
 from streamtally.operators.evaluation import compute_once
+from streamtally.operators.words import top_k
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_messages
 
 
@@ -195,3 +196,22 @@ def course_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_course_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct client IPs per (day, course)."""
     return ops.daily_course_visitors(distinct_clicks(spark, folder, "time", "course_id", "ip"))
+
+
+def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected access-log records per arrival day, topic and reason."""
+    keep = [*RECORD_KEY, "timestamp"]
+    rejected = ops.quarantine(ops.parse_access_log(weblog_records(spark, folder), keep=keep), keep)
+    return ops.rejects_per_day(_per_record(rejected.select(*keep, "reason")))
+
+
+def top_courses_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked courses of every log day, ranked (ties by id)."""
+    daily = daily_course_clicks(spark, folder).select("day", "course_id", "clicks")
+    return top_k(daily, ["day"], k, total="clicks", word="course_id")
+
+
+def referral_share_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (day, course, referring host): clicks and share of the course's day."""
+    clicks = distinct_clicks(spark, folder, "time", "course_id", "referer")
+    return ops.referral_shares(ops.daily_host_course_counts(clicks))

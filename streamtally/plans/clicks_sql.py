@@ -202,3 +202,23 @@ APPROX_DAILY_COURSE_VISITORS = _WITH + """
 SELECT day, course_id, CAST(count(DISTINCT ip) AS BIGINT) AS visitors
 FROM clicks GROUP BY day, course_id
 """
+
+QUARANTINE_REASON_DAILY = _WITH + """
+SELECT strftime(timezone('UTC', "timestamp"), '%Y%m%d') AS day, topic, error AS reason,
+       CAST(count(*) AS BIGINT) AS lines
+FROM parsed WHERE error IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_COURSES_PER_DAY = _WITH + """
+SELECT day, CAST(rank AS INTEGER) AS rank, course_id, clicks FROM (
+  SELECT day, course_id, clicks,
+         row_number() OVER (PARTITION BY day ORDER BY clicks DESC, course_id) AS rank
+  FROM (SELECT day, course_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+REFERRAL_SHARE_BY_HOST = _WITH + """
+SELECT day, course_id, host, CAST(n AS BIGINT) AS clicks, n / sum(n) OVER (PARTITION BY day, course_id) AS share
+FROM (SELECT day, course_id, host, count(*) AS n FROM clicks GROUP BY 1, 2, 3)
+QUALIFY host <> ''
+"""

@@ -28,6 +28,9 @@ CASES = [
     (P.click_outcome_counts, S.CLICK_OUTCOME_COUNTS),
     (P.late_click_counts, S.LATE_CLICK_COUNTS),
     (P.course_clicks_per_minute, S.COURSE_CLICKS_PER_MINUTE),
+    (P.quarantine_reason_daily, S.QUARANTINE_REASON_DAILY),
+    (P.top_courses_per_day, S.TOP_COURSES_PER_DAY),
+    (P.referral_share_by_host, S.REFERRAL_SHARE_BY_HOST),
 ]
 
 
