@@ -37,7 +37,12 @@ from streamtally.streaming.jobs import (
     summed_partials,
 )
 from streamtally.streaming.sinks import PartitionWriter, jdbc_append, write_partitions
-from streamtally.streaming.state import folded_state_job, running_count_job, sum_onto_previous
+from streamtally.streaming.state import (
+    folded_state_job,
+    folded_states,
+    running_count_job,
+    sum_onto_previous,
+)
 from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, write_batch
 
 # Length of one word-count batch in seconds.
@@ -268,18 +273,34 @@ def top_window_words(spark: SparkSession, folder: str, trigger: dict | None = No
     return W.top_k(window_word_count(spark, folder, trigger), ["window_start"], 5)
 
 
+# State groups per chat word in the running fold (spreads a hot word).
+STATE_SALT_BUCKETS = 8
+
+
 def custom_state_update(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """Running word state over chat values, folded by a user function (new
-    occurrences summed onto the previous state or zero)."""
+    occurrences summed onto the previous state or zero).
+
+    The fold is a sum, so each word's tokens are spread over a few state
+    groups by a hash of their record and position, and the groups' states
+    are added on read; a word with a large share of all tokens is then
+    folded by several tasks.
+    """
     root = new_job_dir(spark, "custom_state_update")
-    texts = message_text_stream(spark, folder, ["chat"], "value")
-    tokens = W.words(texts, "text").withColumn("n", F.lit(1).cast("bigint"))
+    records = message_stream(spark, table_glob(folder, "log_messages"), ["chat"])
+    texts = distinct_records(records).select(
+        "topic", "partition", "offset", utf8_text("value").alias("text")
+    )
+    tokens = W.explode_words(texts, "text", ["topic", "partition", "offset"]).select(
+        "word",
+        F.lit(1).cast("bigint").alias("n"),
+        F.pmod(F.xxhash64("topic", "partition", "offset", "pos"), F.lit(STATE_SALT_BUCKETS)).alias("salt"),
+    )
     folded_state_job(
-        tokens, "word", "n", sum_onto_previous, out=f"{root}/states",
+        tokens, "word", "n", sum_onto_previous, out=f"{root}/states", salt="salt",
         checkpoint=f"{root}/checkpoint", trigger=trigger, preview_rows=None,
     )
-    parts = read_parquet_or_empty(spark, f"{root}/states", "word STRING, state BIGINT, batch_id BIGINT")
-    return parts.groupBy("word").agg(F.max_by("state", "batch_id").alias("state"))
+    return folded_states(spark, f"{root}/states", "word")
 
 
 def jdbc_word_count(

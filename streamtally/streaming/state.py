@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.streaming.jobs import console_preview, run_batches
-from streamtally.streaming.storage import write_batch
+from streamtally.streaming.storage import read_parquet_or_empty, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -84,24 +84,34 @@ def folded_state_job(
     *,
     out: str,
     checkpoint: str,
+    salt: str | None = None,
     trigger: dict | None = None,
     preview_rows: int | None = 10,
 ) -> StreamingQuery:
     """Fold each key's new ``value``s into its state with ``fold``.
 
-    Emits ``(key, state)`` for the keys a batch touched; each batch's
-    updates are written as versions under its batch id.
+    Emits ``(key, salt, state)`` for the groups a batch touched; each
+    batch's updates are written as versions under its batch id.
+
+    ``salt`` names an integer column that splits a key into several state
+    groups, so that a key holding a large share of the rows is folded by
+    several tasks.  Only valid when the fold is associative and commutative
+    (a sum, a max): the key's state is then the combination of its groups'
+    states (see :func:`folded_states`).  Without ``salt`` every key is one
+    group and any fold works.
     """
+    salt_col = F.col(salt).cast("int") if salt else F.lit(0)
+    rows = stream.select(key, salt_col.alias("salt"), value)
 
     def update(k: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         previous = state.get[0] if state.exists else None
         new = fold(previous, (c[value] for c in chunks))
         state.update((new,))
-        yield pd.DataFrame({key: [k[0]], "state": [new]})
+        yield pd.DataFrame({key: [k[0]], "salt": [int(k[1])], "state": [new]})
 
-    updated = stream.select(key, value).groupBy(key).applyInPandasWithState(
+    updated = rows.groupBy(key, "salt").applyInPandasWithState(
         update,
-        outputStructType=f"{key} STRING, state BIGINT",
+        outputStructType=f"{key} STRING, salt INT, state BIGINT",
         stateStructType="state BIGINT",
         outputMode="update",
         timeoutConf="NoTimeout",
@@ -113,3 +123,12 @@ def folded_state_job(
             console_preview(df, batch_id, preview_rows)
 
     return run_batches(updated, handle, checkpoint=checkpoint, trigger=trigger, output_mode="update")
+
+
+def folded_states(spark: SparkSession, out: str, key: str, combine: str = "sum") -> DataFrame:
+    """Current state per key of a :func:`folded_state_job`: the latest
+    version of every (key, salt) group, combined over salts."""
+    parts = read_parquet_or_empty(spark, out, f"{key} STRING, salt INT, state BIGINT, batch_id BIGINT")
+    latest = parts.groupBy(key, "salt").agg(F.max_by("state", "batch_id").alias("state"))
+    agg = {"sum": F.sum, "max": F.max}[combine]
+    return latest.groupBy(key).agg(agg("state").cast("bigint").alias("state"))
