@@ -274,7 +274,7 @@ def top_window_words(spark: SparkSession, folder: str, trigger: dict | None = No
 
 
 # State groups per chat word in the running fold (spreads a hot word).
-STATE_SALT_BUCKETS = 8
+STATE_SALT_BUCKETS = 4
 
 
 def custom_state_update(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:

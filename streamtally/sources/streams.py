@@ -46,10 +46,13 @@ def kafka_message_stream(
 ) -> DataFrame:
     """Broker records of a de-duplicated topic set, read by offset ranges.
 
-    ``options`` carries the connection settings (``kafka.bootstrap.servers``
-    and any security options); nothing about hosts or credentials lives in
-    code.  ``group`` names the consumer group (``groupIdPrefix``).  Offsets
-    are tracked in the query checkpoint.
+    ``topics`` may be names or comma-separated lists.  ``options`` carries
+    the connection settings (``kafka.bootstrap.servers`` and any security
+    options); nothing about hosts or credentials lives in code.  ``group``
+    names the consumer group the job reads under (``kafka.group.id``);
+    without it Spark generates a unique group per query.  Either way the
+    offsets a job has processed are tracked in its checkpoint, so a restart
+    resumes where the last committed batch ended.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -58,7 +61,7 @@ def kafka_message_stream(
         .option("startingOffsets", starting_offsets)
     )
     if group:
-        reader = reader.option("groupIdPrefix", group)
+        reader = reader.option("kafka.group.id", group)
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load().select(
