@@ -66,11 +66,12 @@ def unique_topics(topics: Iterable[str]) -> list[str]:
 def read_messages(
     spark: SparkSession, folder: str, topics: Iterable[str] | None = None
 ) -> DataFrame:
-    """Landed broker records of the given topics (all topics if None).
+    """Landed broker records of the given topics (all topics if None), read
+    with the broker record schema.
 
     The topic filter is pushed into the Parquet scan.
     """
-    df = read_table(spark, folder, "log_messages")
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, "log_messages"))
     if topics is not None:
         df = df.where(F.col("topic").isin(unique_topics(topics)))
     return df

@@ -18,6 +18,7 @@ triggers fire on processing time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,11 @@ def run_batches(stream: DataFrame, handler: BatchHandler, **kwargs) -> Streaming
 
 
 def console_preview(df: DataFrame, batch_id: int, rows: int, label: str | None = None) -> None:
-    """Print up to ``rows`` rows of a batch under a batch header."""
+    """Print up to ``rows`` rows of a batch under a header with the batch id
+    and the time the batch ran."""
     line = "-" * 43
-    title = f"Batch: {batch_id}" + (f"  ({label})" if label else "")
+    ran = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    title = f"Batch: {batch_id}  Time: {ran}" + (f"  ({label})" if label else "")
     print(f"{line}\n{title}\n{line}", flush=True)
     df.show(rows, truncate=False)
 

@@ -209,3 +209,21 @@ def test_blocklist_filter_stream_matches_reference(spark, tiny, scratch):
     os.symlink(os.path.join(tiny, "blocklist.parquet"), os.path.join(folder, "blocklist.parquet"))
     got = quiet(VS.blocklist_filter_stream, spark, folder)
     assert rows_of_spark(got) == rows_of_sql(tiny, visits_sql.BLOCKLIST_FILTER_STREAM)
+
+
+def test_processing_time_trigger_runs_live(spark, tiny, scratch):
+    from streamtally.plans.word_streams import socket_lines
+    from streamtally.streaming.jobs import EVERY_5_SECONDS, interval_word_count_job, interval_word_counts
+
+    root = os.path.join(scratch, "live")
+    q = quiet(
+        interval_word_count_job, socket_lines(spark, tiny), ts_col="arrived_at", text_col="value",
+        seconds=5, out=f"{root}/counts", checkpoint=f"{root}/cp", trigger=EVERY_5_SECONDS,
+    )
+    try:
+        assert q.isActive
+        quiet(q.processAllAvailable)
+    finally:
+        q.stop()
+    got = rows_of_spark(interval_word_counts(spark, f"{root}/counts"))
+    assert got == rows_of_sql(tiny, word_streams_sql.SOCKET_WORD_COUNT)
