@@ -149,8 +149,10 @@ def course_clicks(parsed: DataFrame) -> DataFrame:
 
 
 def with_host(clicks: DataFrame) -> DataFrame:
-    """Adds the referring ``host`` of each click."""
-    return clicks.withColumn("host", referer_host("referer"))
+    """Adds the referring ``host`` of each click (evaluated once per row)."""
+    if "host" in clicks.columns:
+        return clicks
+    return compute_once(clicks.withColumn("host", referer_host("referer")))
 
 
 def search_referrals(clicks: DataFrame) -> DataFrame:

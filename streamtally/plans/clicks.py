@@ -25,12 +25,14 @@ from streamtally.functions.text import utf8_text
 from streamtally.operators import clicks as ops
 from streamtally.operators.evaluation import compute_once
 from streamtally.operators.words import top_k
-from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_messages
+from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_messages, spread_for_cpu
 
 
 def weblog_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed records of the access-log topics (copies not yet removed)."""
-    return read_messages(spark, folder, WEBLOG_TOPICS)
+    """Landed records of the access-log topics (copies not yet removed),
+    spread over all cores if the scan alone cannot (see
+    :func:`~streamtally.sources.tables.spread_for_cpu`)."""
+    return spread_for_cpu(read_messages(spark, folder, WEBLOG_TOPICS))
 
 
 def _weblog_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +143,15 @@ def filter_search_referrals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_clicks(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """One row per click record, projected to ``cols`` before de-duplication."""
-    return _per_record(_clicks(spark, folder).select(*RECORD_KEY, *cols))
+    """One row per click record, projected to ``cols`` before de-duplication.
+
+    ``cols`` may name ``host``; it is derived before the projection so that
+    the long referer need not cross the shuffle.
+    """
+    clicks = _clicks(spark, folder)
+    if "host" in cols:
+        clicks = ops.with_host(clicks)
+    return _per_record(clicks.select(*RECORD_KEY, *cols))
 
 
 def distinct_referrals(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -168,7 +177,7 @@ def search_host_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Both counter keys of every click."""
-    clicks = distinct_clicks(spark, folder, "time", "course_id", "referer")
+    clicks = distinct_clicks(spark, folder, "time", "course_id", "host")
     return ops.counter_keys(clicks)
 
 
@@ -213,5 +222,5 @@ def top_courses_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 def referral_share_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Per (day, course, referring host): clicks and share of the course's day."""
-    clicks = distinct_clicks(spark, folder, "time", "course_id", "referer")
+    clicks = distinct_clicks(spark, folder, "time", "course_id", "host")
     return ops.referral_shares(ops.daily_host_course_counts(clicks))

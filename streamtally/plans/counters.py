@@ -65,7 +65,7 @@ def rebuild_click_counters(spark: SparkSession, folder: str) -> DataFrame:
     counter tables; the result lists both, tagged ``course`` and ``search``.
     """
     root = new_job_dir(spark, "rebuild_click_counters")
-    fine = ops.daily_host_course_counts(C.distinct_clicks(spark, folder, "time", "course_id", "referer"))
+    fine = ops.daily_host_course_counts(C.distinct_clicks(spark, folder, "time", "course_id", "host"))
     fine = fine.persist()
     out = []
     try:
