@@ -362,7 +362,10 @@ class ParquetFileWriter(PartitionWriter):
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        fs, base = pafs.FileSystem.from_uri(self.directory if "://" in self.directory else "file://" + self.directory)
+        uri = self.directory
+        if uri.startswith("file:"):
+            uri = "/" + uri[len("file:"):].lstrip("/")
+        fs, base = pafs.FileSystem.from_uri(uri)
         folder = f"{base}/batch_id={batch_id}"
         fs.create_dir(folder, recursive=True)
         schema = self._arrow_schema()

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 def job_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir``.  When it is unset on a local
-    session (tests, a laptop) a fresh temporary folder is set as the
-    session's checkpoint folder; on a cluster it must be configured.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    context).  When neither is set on a local session (tests, a laptop) a
+    fresh temporary folder becomes the context's checkpoint folder; on a
+    cluster it must be configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -30,15 +31,9 @@ def job_root(spark: SparkSession) -> str:
             root = None
     if root:
         return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="streamtally-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-        return root
+    if spark.conf.get("spark.master", "").startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

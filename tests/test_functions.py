@@ -182,3 +182,21 @@ def test_top_k_breaks_ties_by_code_point(spark):
     df = spark.createDataFrame([(1, w, n) for w, n in rows], "g int, word string, total bigint")
     got = [(r["rank"], r["word"]) for r in top_k(df, ["g"], 3).orderBy("rank").collect()]
     assert got == [(1, "é"), (2, "Z"), (3, "a")]
+
+
+def test_job_root_is_the_session_checkpoint_folder(spark):
+    from streamtally.streaming.storage import job_root, new_job_dir
+
+    root = job_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = new_job_dir(spark, "x"), new_job_dir(spark, "x")
+    assert a != b and a.startswith(root + "/x/run-")
+
+
+def test_read_parquet_or_empty_on_missing_path(spark, scratch):
+    import os
+
+    from streamtally.streaming.storage import read_parquet_or_empty
+
+    df = read_parquet_or_empty(spark, os.path.join(scratch, "nothing"), "a STRING, n BIGINT")
+    assert df.count() == 0 and df.columns == ["a", "n"]
