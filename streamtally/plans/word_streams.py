@@ -29,7 +29,6 @@ from streamtally.sources.tables import (
     unique_topics,
 )
 from streamtally.streaming.jobs import (
-    REPLAY,
     console_preview,
     interval_word_count_job,
     interval_word_counts,
