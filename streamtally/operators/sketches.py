@@ -49,7 +49,9 @@ def frequent_items(
     k = math.ceil(1 / error)
     values = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
     total = values.select(F.count(F.lit(1))).scalar()
-    summary = values.mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+    # Sorting each partition makes the pruning points, and so the
+    # estimates, independent of the order rows arrive in.
+    summary = values.sortWithinPartitions("item").mapInPandas(_summarize(k), SUMMARY_SCHEMA)
     merged = summary.groupBy("item").agg(F.sum("c").alias("c"))
     return merged.where(F.col("c") >= F.lit(support - error) * total).select(
         F.col("item").alias(column), F.col("c").cast("bigint").alias(count_col)
