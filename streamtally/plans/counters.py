@@ -35,10 +35,12 @@ def merge_into_counter(
     table: CounterTable, stored: DataFrame | None, deltas: DataFrame, batch_id: int
 ) -> DataFrame:
     """Seed ``table`` with ``stored`` (when given), add one batch of deltas
-    (``row_key``, ``delta``) and return the merged totals."""
+    (``row_key``, ``delta``), write the merged table as the snapshot of that
+    batch and return it.  Repeating the same batch id changes nothing."""
     if stored is not None:
         table.seed(stored)
     table.add(deltas, batch_id)
+    table.compact(batch_id)
     return table.totals()
 
 

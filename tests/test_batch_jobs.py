@@ -119,3 +119,21 @@ def test_top_words_sketch_prunes_to_bounded_error(spark):
     n = len(items)
     assert "hot" in got and abs(got["hot"] - 3000) <= 0.005 * n
     assert all(not k.startswith("tail") for k in got)
+
+
+def test_counter_merge_is_idempotent_per_batch(spark, tiny, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from streamtally.plans.counters import merge_into_counter
+    from streamtally.streaming.counters import CounterTable
+
+    table = CounterTable(spark, os.path.join(scratch, "course"))
+    stored = spark.read.parquet(os.path.join(tiny, "course_counts.parquet"))
+    deltas = counters.C.daily_course_clicks(spark, tiny).select("row_key", F.col("clicks").alias("delta"))
+    once = rows_of_spark(merge_into_counter(table, stored, deltas, 0))
+    again = rows_of_spark(merge_into_counter(table, None, deltas, 0))
+    assert once == again
+    twice = dict(merge_into_counter(table, None, deltas, 1).collect())
+    assert sum(twice.values()) == sum(v for (_, v) in once) + sum(r[0] for r in deltas.select("delta").collect())
