@@ -200,3 +200,17 @@ def test_read_parquet_or_empty_on_missing_path(spark, scratch):
 
     df = read_parquet_or_empty(spark, os.path.join(scratch, "nothing"), "a STRING, n BIGINT")
     assert df.count() == 0 and df.columns == ["a", "n"]
+
+
+def test_command_line_runs_a_job(spark, tiny, scratch, capsys):
+    import os
+
+    from streamtally import cli
+
+    assert cli.main(["list"]) == 0
+    assert "daily_course_clicks" in capsys.readouterr().out
+    out = os.path.join(scratch, "daily")
+    assert cli.main(["run", "daily_course_clicks", tiny, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        cli.main(["run", "no_such_job", tiny])
