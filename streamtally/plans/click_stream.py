@@ -213,11 +213,12 @@ def click_rows_stream(records: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def running_course_clicks(
-    spark: SparkSession, folder: str, trigger: dict | None = None
+    spark: SparkSession, folder: str, trigger: dict | None = None, root: str | None = None
 ) -> DataFrame:
     """Running clicks per course since the stream started (update mode,
-    totals kept in the state store, resumable from the checkpoint)."""
-    root = new_job_dir(spark, "running_course_clicks")
+    totals kept in the state store, resumable from the checkpoint in
+    ``root``; a fresh job folder when it is not given)."""
+    root = root or new_job_dir(spark, "running_course_clicks")
     records = message_stream(spark, table_glob(folder, "log_messages"), WEBLOG_TOPICS)
     running_count_job(
         click_rows_stream(records).select("course_id"),
@@ -260,7 +261,7 @@ def sliding_course_clicks(
 
 
 def dedup_message_records(
-    spark: SparkSession, folder: str, trigger: dict | None = None
+    spark: SparkSession, folder: str, trigger: dict | None = None, root: str | None = None
 ) -> DataFrame:
     """Write every broker record once to a table, whatever the redeliveries.
 
@@ -268,7 +269,7 @@ def dedup_message_records(
     from the checkpoint neither loses nor repeats files; readers of the
     table see committed batches only.
     """
-    root = new_job_dir(spark, "dedup_message_records")
+    root = root or new_job_dir(spark, "dedup_message_records")
     stream = distinct_records(message_stream(spark, table_glob(folder, "log_messages")))
     q = (
         stream.writeStream.format("parquet")

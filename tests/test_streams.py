@@ -227,3 +227,18 @@ def test_processing_time_trigger_runs_live(spark, tiny, scratch):
         q.stop()
     got = rows_of_spark(interval_word_counts(spark, f"{root}/counts"))
     assert got == rows_of_sql(tiny, word_streams_sql.SOCKET_WORD_COUNT)
+
+
+def test_running_clicks_and_dedup_resume_after_stop(spark, tiny, scratch):
+    folder = os.path.join(scratch, "tables")
+    landing = os.path.join(folder, "log_messages.parquet")
+    land_parts(tiny, "log_messages", landing, 3, stop=1)
+    running_root, dedup_root = os.path.join(scratch, "running"), os.path.join(scratch, "dedup")
+    CS.running_course_clicks(spark, folder, root=running_root)
+    CS.dedup_message_records(spark, folder, root=dedup_root)
+    land_parts(tiny, "log_messages", landing, 3, start=1)
+    running = CS.running_course_clicks(spark, folder, root=running_root)
+    assert rows_of_spark(running) == rows_of_sql(tiny, counters_sql.RUNNING_COURSE_CLICKS)
+    records = CS.dedup_message_records(spark, folder, root=dedup_root)
+    keys = {(r["topic"], r["partition"], r["offset"]) for r in pq.read_table(os.path.join(tiny, "log_messages.parquet")).to_pylist()}
+    assert records.count() == len(keys) == records.select("topic", "partition", "offset").distinct().count()
