@@ -49,6 +49,12 @@ BATCH_SECONDS = 5
 # Sliding window of the windowed word count: 30 s long, every 10 s.
 WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "10 seconds"
+# Rows printed per batch: the plain preview and the SQL result table.
+PREVIEW_ROWS = 10
+SQL_PREVIEW_ROWS = 20
+# Ranked words kept per 5-second batch and per sliding window.
+TOP_WORDS_PER_BATCH = 10
+TOP_WORDS_PER_WINDOW = 5
 
 
 def socket_lines(spark: SparkSession, folder: str, origin_prefix: str = "socket:") -> DataFrame:
@@ -83,7 +89,7 @@ def _word_count_replay(
 
 
 def socket_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = 10
+    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of socket lines."""
     return _word_count_replay(
@@ -92,7 +98,7 @@ def socket_word_count(
 
 
 def file_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = 10
+    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of lines from landed files.
 
@@ -106,7 +112,8 @@ def file_word_count(
 
 
 def sql_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = 20
+    spark: SparkSession, folder: str, trigger: dict | None = None,
+    preview_rows: int | None = SQL_PREVIEW_ROWS,
 ) -> DataFrame:
     """Word counts per 5-second batch, counted with SQL over the view
     ``words`` that holds each batch's tokens."""
@@ -123,20 +130,20 @@ def first_rows_per_batch(counts: DataFrame, n: int) -> DataFrame:
 
 def batch_preview(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """Up to 10 rows of each batch's word counts, as printed per batch."""
-    counts = socket_word_count(spark, folder, trigger, preview_rows=10)
-    return first_rows_per_batch(counts, 10).select("batch_start", "word", "total")
+    counts = socket_word_count(spark, folder, trigger, preview_rows=PREVIEW_ROWS)
+    return first_rows_per_batch(counts, PREVIEW_ROWS).select("batch_start", "word", "total")
 
 
 def batch_table_preview(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """Up to 20 rows of each batch's SQL word counts, shown per batch."""
-    counts = sql_word_count(spark, folder, trigger, preview_rows=20)
-    return first_rows_per_batch(counts, 20).select("batch_start", "word", "total")
+    counts = sql_word_count(spark, folder, trigger, preview_rows=SQL_PREVIEW_ROWS)
+    return first_rows_per_batch(counts, SQL_PREVIEW_ROWS).select("batch_start", "word", "total")
 
 
 def top_words_per_batch(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """The 10 most frequent words of every 5-second batch, ranked."""
     counts = socket_word_count(spark, folder, trigger, preview_rows=None)
-    return W.top_k(counts, ["batch_start"], 10)
+    return W.top_k(counts, ["batch_start"], TOP_WORDS_PER_BATCH)
 
 
 def agent_texts(events: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def agent_texts(events: DataFrame) -> DataFrame:
 
 
 def agent_push_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = 10
+    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of landed agent events."""
     events = landed_stream(spark, table_glob(folder, "agent_events"), AGENT_EVENT_SCHEMA)
@@ -188,7 +195,7 @@ def message_text_stream(
 
 def topic_value_word_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ("chat",),
-    trigger: dict | None = None, preview_rows: int | None = 10,
+    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Word counts of message values per 5-second batch of broker time."""
     texts = message_text_stream(spark, folder, topics, "value")
@@ -197,7 +204,7 @@ def topic_value_word_count(
 
 def topic_key_word_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ("chat",),
-    trigger: dict | None = None, preview_rows: int | None = 10,
+    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Word counts of message keys per 5-second batch; NULL keys add nothing."""
     texts = message_text_stream(spark, folder, topics, "key")
@@ -206,7 +213,7 @@ def topic_key_word_count(
 
 def topic_message_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ALL_TOPICS,
-    trigger: dict | None = None, preview_rows: int | None = 10,
+    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Records per 5-second batch of broker time, with 0 for empty batches
     from the first batch to the last."""
@@ -269,7 +276,7 @@ def window_word_count(spark: SparkSession, folder: str, trigger: dict | None = N
 
 def top_window_words(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """The five most frequent words of every sliding window."""
-    return W.top_k(window_word_count(spark, folder, trigger), ["window_start"], 5)
+    return W.top_k(window_word_count(spark, folder, trigger), ["window_start"], TOP_WORDS_PER_WINDOW)
 
 
 # State groups per chat word in the running fold (spreads a hot word).
