@@ -18,6 +18,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from streamtally.workers import ensure_importable
 
 SUMMARY_SCHEMA = "item STRING, c BIGINT"
 
@@ -47,6 +48,7 @@ def frequent_items(
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(1 / error)
+    ensure_importable(items.sparkSession)
     values = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
     total = values.select(F.count(F.lit(1))).scalar()
     # Sorting each partition makes the pruning points, and so the

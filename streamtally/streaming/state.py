@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.streaming.jobs import console_preview, run_batches
 from streamtally.streaming.storage import read_parquet_or_empty, write_batch
+from streamtally.workers import ensure_importable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -100,6 +101,7 @@ def folded_state_job(
     states (see :func:`folded_states`).  Without ``salt`` every key is one
     group and any fold works.
     """
+    ensure_importable(stream.sparkSession)
     salt_col = F.col(salt).cast("int") if salt else F.lit(0)
     rows = stream.select(key, salt_col.alias("salt"), value)
 
