@@ -307,19 +307,20 @@ def windowed_course_counts(
     )
 
 
-def daily_course_visitors(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def daily_course_visitors(clicks: DataFrame, lg_nom_entries: int = 13) -> DataFrame:
     """Estimated distinct client IPs per (day, course).
 
-    Uses a mergeable HLL sketch (partial on the map side, merged after the
-    shuffle), so memory per group is bounded and a hot course or client does
-    not concentrate work.  Small groups are counted exactly by the sketch's
-    coupon mode; large ones have a relative standard error of about
-    1.04 / sqrt(2 ** lg_config_k).
+    Uses a mergeable theta sketch, built partially on the map side and
+    merged after the shuffle, so memory per group is bounded and a hot
+    course or client does not concentrate work.  Below ``2 ** lg_nom_entries``
+    distinct values the sketch keeps every 64-bit hash and the count is
+    exact; above it the relative standard error is about
+    ``1 / sqrt(2 ** lg_nom_entries)`` (1.1% by default).
     """
     return (
         with_day(clicks)
         .groupBy("day", "course_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("visitors"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("ip", lg_nom_entries)).cast("bigint").alias("visitors"))
     )
 
 

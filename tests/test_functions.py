@@ -214,3 +214,20 @@ def test_command_line_runs_a_job(spark, tiny, scratch, capsys):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", tiny])
+
+
+def test_visitor_estimates_exact_when_small_and_close_when_large(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up clicks: one course with 60,000 distinct clients, one with 37.
+    big = spark.range(60_000).select(
+        F.lit("20250601000000").alias("time"), F.lit(1).alias("course_id"),
+        F.concat(F.lit("10."), F.col("id").cast("string")).alias("ip"),
+    )
+    small = spark.range(370).select(
+        F.lit("20250601000000").alias("time"), F.lit(2).alias("course_id"),
+        F.concat(F.lit("172.16."), (F.col("id") % 37).cast("string")).alias("ip"),
+    )
+    got = {r["course_id"]: r["visitors"] for r in ops.daily_course_visitors(big.unionByName(small)).collect()}
+    assert got[2] == 37
+    assert abs(got[1] - 60_000) <= 0.05 * 60_000
