@@ -87,13 +87,23 @@ def click_batch_handler(
 
     def handle(records: DataFrame, batch_id: int) -> None:
         keep = [*RECORD_KEY, "timestamp"]
-        parsed = ops.parse_access_log(records, keep=keep).persist()
+        error = F.col("error")
+        # Cache only what the writes below need; the raw line is kept for
+        # rejected records alone.
+        parsed = (
+            ops.with_host(ops.parse_access_log(records, keep=keep))
+            .select(
+                *keep, "time", "course_id", "host", "error",
+                F.when(error.isNotNull(), F.col("line")).alias("line"),
+            )
+            .persist()
+        )
         fine = None
         try:
             write_batch(ops.quarantine(parsed, keep), tables.quarantine, batch_id)
             clicks = ops.course_clicks(parsed).withColumn("batch_start", batch_minute())
             fine = (
-                ops.with_host(ops.with_day(clicks))
+                ops.with_day(clicks)
                 .groupBy("batch_start", "day", "host", "course_id")
                 .agg(F.count(F.lit(1)).alias("delta"))
                 .persist()
