@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         clicks.quarantine_reason_daily,
         clicks.top_courses_per_day,
         clicks.referral_share_by_host,
+        clicks.course_status_daily,
         counters.lookup_course_clicks,
         counters.lookup_search_clicks,
         counters.course_counter_merge,

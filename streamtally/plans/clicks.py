@@ -224,3 +224,14 @@ def referral_share_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Per (day, course, referring host): clicks and share of the course's day."""
     clicks = distinct_clicks(spark, folder, "time", "course_id", "host")
     return ops.referral_shares(ops.daily_host_course_counts(clicks))
+
+
+def course_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per log day, course and status code, to watch error rates per
+    course (any status counts as a click)."""
+    clicks = distinct_clicks(spark, folder, "time", "course_id", "status_code")
+    return (
+        ops.with_day(clicks)
+        .groupBy("day", "course_id", "status_code")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )

@@ -222,3 +222,8 @@ SELECT day, course_id, host, CAST(n AS BIGINT) AS clicks, n / sum(n) OVER (PARTI
 FROM (SELECT day, course_id, host, count(*) AS n FROM clicks GROUP BY 1, 2, 3)
 QUALIFY host <> ''
 """
+
+COURSE_STATUS_DAILY = _WITH + """
+SELECT day, course_id, status_code, CAST(count(*) AS BIGINT) AS clicks
+FROM clicks GROUP BY day, course_id, status_code
+"""

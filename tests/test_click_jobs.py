@@ -31,6 +31,7 @@ CASES = [
     (P.quarantine_reason_daily, S.QUARANTINE_REASON_DAILY),
     (P.top_courses_per_day, S.TOP_COURSES_PER_DAY),
     (P.referral_share_by_host, S.REFERRAL_SHARE_BY_HOST),
+    (P.course_status_daily, S.COURSE_STATUS_DAILY),
 ]
 
 
