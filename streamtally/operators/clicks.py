@@ -13,6 +13,8 @@ de-duplication costs as narrow as possible.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from streamtally.functions.logline import (
     status_code,
 )
 from streamtally.functions.text import utf8_text
-from streamtally.operators.evaluation import compute_once
+from streamtally.operators.evaluation import compute_once, evaluate_once
 from streamtally.sources.tables import RECORD_KEY
 
 # Reasons a line is rejected, in the order they are checked.
@@ -64,14 +66,39 @@ def parse_access_log(
     """
     if on_malformed not in ("keep", "drop", "fail"):
         raise ValueError(f"on_malformed must be keep, drop or fail, not {on_malformed!r}")
-    keep = list(RECORD_KEY if keep is None else keep)
-    kc = [F.col(c) for c in keep]
+    out = records
+    for projection in _parse_projections(tuple(RECORD_KEY if keep is None else keep)):
+        out = out.select(*projection)
+    ok = F.col("error").isNull()
+    if on_malformed == "drop":
+        out = out.where(ok)
+    elif on_malformed == "fail":
+        out = out.withColumn(
+            "error",
+            F.when(
+                F.col("error").isNotNull(),
+                F.raise_error(F.concat(F.lit("malformed access-log line: "), F.col("error"))),
+            ).cast("string"),
+        )
+    return out
 
-    decoded = records.select(*kc, utf8_text("value").alias("line"))
-    split = decoded.select(*kc, "line", log_fields("line").alias("fields"))
-    fields = split.select(
+
+@functools.lru_cache(maxsize=64)
+def _parse_projections(keep: tuple[str, ...]) -> tuple[tuple[Column, ...], ...]:
+    """The chain of projections behind :func:`parse_access_log`.
+
+    Each projection computes the next layer from columns the previous one
+    materialized, so every piece (decoding, splitting, parsing) is evaluated
+    once per row.  Column expressions are immutable descriptions, so the
+    chain is built once per set of kept columns and reused: building it
+    costs a few thousand calls into the JVM.
+    """
+    kc = [F.col(c) for c in keep]
+    decoded = (*kc, utf8_text("value").alias("line"))
+    split = (*kc, F.col("line"), log_fields("line").alias("fields"))
+    fields = (
         *kc,
-        "line",
+        F.col("line"),
         F.size("fields").alias("n_fields"),
         F.get("fields", 0).alias("ip_text"),
         F.get("fields", 1).alias("time_text"),
@@ -79,23 +106,16 @@ def parse_access_log(
         F.get("fields", 3).alias("status_text"),
         F.get("fields", 4).alias("referer_text"),
     )
-    pathed = fields.select(
+    pathed = (
         *kc,
-        "line",
-        "n_fields",
-        "ip_text",
-        "referer_text",
-        "status_text",
+        *[F.col(c) for c in ("line", "n_fields", "ip_text", "referer_text", "status_text")],
         request_path("request").alias("path"),
         log_time_ntz("time_text").alias("ts_ntz"),
     )
-    typed = pathed.select(
+    carried = ("line", "n_fields", "ip_text", "referer_text", "path")
+    typed = (
         *kc,
-        "line",
-        "n_fields",
-        "ip_text",
-        "referer_text",
-        "path",
+        *[F.col(c) for c in carried],
         ntz_compact("ts_ntz").alias("compact"),
         ntz_epoch_millis("ts_ntz").alias("millis_raw"),
         course_id("path").alias("course_raw"),
@@ -109,30 +129,22 @@ def parse_access_log(
         .when(F.col("course_raw").isNull(), F.lit(REJECT_REASONS[4]))
         .when(F.col("status_raw").isNull(), F.lit(REJECT_REASONS[5]))
     )
-    checked = compute_once(typed.select("*", error.alias("error")))
+    checked_names = (*keep, *carried, "compact", "millis_raw", "course_raw", "status_raw")
+    checked = (*[F.col(c) for c in checked_names], error.alias("error"))
+    boundary = (evaluate_once((*checked_names, "error")),)
     ok = F.col("error").isNull()
-    out = checked.select(
+    final = (
         *kc,
-        "line",
+        F.col("line"),
         F.when(ok, F.col("ip_text")).alias("ip"),
         F.when(ok, F.col("compact")).alias("time"),
         F.when(ok, F.col("course_raw")).alias("course_id"),
         F.when(ok, F.col("status_raw")).alias("status_code"),
         F.when(ok, F.col("referer_text")).alias("referer"),
         F.when(ok, F.col("millis_raw")).alias("millis"),
-        "error",
+        F.col("error"),
     )
-    if on_malformed == "drop":
-        out = out.where(ok)
-    elif on_malformed == "fail":
-        out = out.withColumn(
-            "error",
-            F.when(
-                F.col("error").isNotNull(),
-                F.raise_error(F.concat(F.lit("malformed access-log line: "), F.col("error"))),
-            ).cast("string"),
-        )
-    return out
+    return (decoded, split, fields, pathed, typed, checked, boundary, final)
 
 
 def quarantine(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,4 +18,9 @@ def compute_once(df: DataFrame) -> DataFrame:
     generator output, which filters are not pushed below.  The cost is one
     struct per row inside the same code-generated stage.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(evaluate_once(df.columns))
+
+
+def evaluate_once(names: list[str] | tuple[str, ...]) -> Column:
+    """The projection :func:`compute_once` applies, for columns ``names``."""
+    return F.inline(F.array(F.struct(*[F.col(c) for c in names])))
