@@ -58,3 +58,18 @@ RUNNING_COURSE_CLICKS = "WITH " + PARSED_RECORDS_CTE + """
 SELECT course_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY course_id
 """
 
+
+# Increments the click job writes: clicks per broker minute and counter key.
+CLICK_BATCH_DELTAS = "WITH " + PARSED_RECORDS_CTE + """,
+keyed AS (
+  SELECT make_timestamp(CAST(floor(epoch_us("timestamp") / 60000000.0) * 60000000 AS BIGINT)) AS batch_start,
+         day || '_' || CAST(course_id AS VARCHAR) AS course_key,
+         CASE WHEN host <> '' THEN day || '_' || host || '_' || CAST(course_id AS VARCHAR) END AS search_key
+  FROM clicks
+)
+SELECT batch_start, 'course' AS counter, course_key AS row_key, CAST(count(*) AS BIGINT) AS delta
+FROM keyed GROUP BY 1, 3
+UNION ALL
+SELECT batch_start, 'search', search_key, CAST(count(*) AS BIGINT)
+FROM keyed WHERE search_key IS NOT NULL GROUP BY 1, 3
+"""

@@ -31,3 +31,8 @@ c AS (SELECT CAST(floor(epoch("timestamp") / 5) * 5 AS BIGINT) AS m, count(*) AS
 SELECT make_timestamp(s.m * 1000000) AS batch_start, CAST(coalesce(c.n, 0) AS BIGINT) AS messages
 FROM s LEFT JOIN c USING (m)
 """
+
+# Every broker record once, all columns unchanged.
+DEDUP_MESSAGE_RECORDS = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestampType FROM log_messages
+"""

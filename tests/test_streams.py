@@ -242,3 +242,10 @@ def test_running_clicks_and_dedup_resume_after_stop(spark, tiny, scratch):
     records = CS.dedup_message_records(spark, folder, root=dedup_root)
     keys = {(r["topic"], r["partition"], r["offset"]) for r in pq.read_table(os.path.join(tiny, "log_messages.parquet")).to_pylist()}
     assert records.count() == len(keys) == records.select("topic", "partition", "offset").distinct().count()
+
+
+def test_click_deltas_and_dedup_match_reference_sql(spark, odd):
+    from streamtally.plans import messages_sql
+
+    assert rows_of_spark(CS.click_batch_deltas(spark, odd)) == rows_of_sql(odd, counters_sql.CLICK_BATCH_DELTAS)
+    assert rows_of_spark(CS.dedup_message_records(spark, odd)) == rows_of_sql(odd, messages_sql.DEDUP_MESSAGE_RECORDS)
