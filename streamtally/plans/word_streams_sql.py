@@ -60,3 +60,16 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, word, total FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY total DESC, word) AS rank FROM wc
 ) WHERE rank <= 5
 """
+
+# The previews keep each batch's most frequent words, ties broken by word.
+BATCH_PREVIEW = "WITH " + _tokens("socket:") + """
+SELECT batch_start, word, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY total DESC, word) AS rank FROM counts
+) WHERE rank <= 10
+"""
+
+BATCH_TABLE_PREVIEW = "WITH " + _tokens("socket:") + """
+SELECT batch_start, word, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY total DESC, word) AS rank FROM counts
+) WHERE rank <= 20
+"""

@@ -84,6 +84,8 @@ def test_previews_take_up_to_n_correct_rows_per_batch(spark, tiny, job, n):
     assert all(row in full and c == 1 for row, c in got.items())
     shown = Counter(b for (b, _, _) in got)
     assert shown == Counter({b: min(n, k) for b, k in per_batch.items()})
+    sql = word_streams_sql.BATCH_PREVIEW if n == 10 else word_streams_sql.BATCH_TABLE_PREVIEW
+    assert got == rows_of_sql(tiny, sql)
 
 
 def test_partition_writer_writes_every_count_once(spark, tiny):
