@@ -34,3 +34,8 @@ SELECT day, key AS name, CAST(count(*) AS BIGINT) AS visits FROM flagged WHERE b
 BLOCKLIST_FILTER_STREAM = "WITH " + KEYED_CTE + """
 SELECT arrived_at, value FROM flagged WHERE NOT blocked
 """
+
+# Each batch of visit lines keyed by name (day and key fields, error flag).
+BATCH_TRANSFORM = "WITH " + KEYED_CTE + """
+SELECT arrived_at, value, day, key, error FROM keyed
+"""

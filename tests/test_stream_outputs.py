@@ -94,5 +94,5 @@ def test_partition_writer_writes_every_count_once(spark, tiny):
 
 
 def test_batch_transform_keys_every_line(spark, odd):
-    got = rows_of_spark(VS.batch_transform(spark, odd).select("arrived_at", "value", "key", "error"))
-    assert got == rows_of_sql(odd, visits_sql.KEY_VISITS_BY_NAME)
+    got = rows_of_spark(VS.batch_transform(spark, odd))
+    assert got == rows_of_sql(odd, visits_sql.BATCH_TRANSFORM)
