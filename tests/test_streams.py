@@ -249,3 +249,20 @@ def test_click_deltas_and_dedup_match_reference_sql(spark, odd):
 
     assert rows_of_spark(CS.click_batch_deltas(spark, odd)) == rows_of_sql(odd, counters_sql.CLICK_BATCH_DELTAS)
     assert rows_of_spark(CS.dedup_message_records(spark, odd)) == rows_of_sql(odd, messages_sql.DEDUP_MESSAGE_RECORDS)
+
+
+def test_stateful_job_on_rocksdb_state_store(spark, tiny, scratch):
+    from streamtally.streaming.state import use_rocksdb_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    use_rocksdb_state(spark)
+    try:
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        got = CS.running_course_clicks(spark, tiny, root=os.path.join(scratch, "rocks"))
+        assert rows_of_spark(got) == rows_of_sql(tiny, counters_sql.RUNNING_COURSE_CLICKS)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
