@@ -19,6 +19,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.plans import (
     cells,
@@ -143,51 +144,52 @@ def parser() -> argparse.ArgumentParser:
     return ap
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    args = parser().parse_args(argv)
-    if args.command == "list":
-        print("\n".join(sorted(JOBS)))
-        return 0
-    spark = SparkSession.builder.appName(f"streamtally-{args.command}").getOrCreate()
+def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Start the live job named by ``args.command`` and return its query."""
     from streamtally.sources.streams import kafka_message_stream, socket_line_stream, text_dir_stream
     from streamtally.streaming.jobs import EVERY_5_SECONDS, EVERY_MINUTE, interval_word_count_job
 
-    if args.command == "run":
-        df = JOBS[args.job](spark, args.folder)
-        if args.out:
-            df.write.mode("errorifexists").parquet(args.out)
-        else:
-            df.show(args.rows, truncate=False)
-        return 0
     if args.command == "click-stats":
         records = kafka_message_stream(
             spark, [args.topics], _options(args.kafka_option), group=args.group
         )
-        tables = click_stream.ClickJobTables(args.job_dir)
-        q = click_stream.click_stats_job(
+        return click_stream.click_stats_job(
             spark,
             records,
-            tables,
+            click_stream.ClickJobTables(args.job_dir),
             stored_course=spark.read.parquet(args.seed_course) if args.seed_course else None,
             stored_search=spark.read.parquet(args.seed_search) if args.seed_search else None,
             trigger=EVERY_MINUTE,
             preview_rows=10,
         )
-    elif args.command == "socket-word-count":
-        q = interval_word_count_job(
-            socket_line_stream(spark, args.host, args.port),
-            ts_col="arrived_at", text_col="value", seconds=5,
-            out=f"{args.job_dir}/counts", checkpoint=f"{args.job_dir}/checkpoint",
-            trigger=EVERY_5_SECONDS,
-        )
+    if args.command == "socket-word-count":
+        lines = socket_line_stream(spark, args.host, args.port)
+    elif args.command == "file-word-count":
+        lines = text_dir_stream(spark, args.dir)
     else:
-        q = interval_word_count_job(
-            text_dir_stream(spark, args.dir),
-            ts_col="arrived_at", text_col="value", seconds=5,
-            out=f"{args.job_dir}/counts", checkpoint=f"{args.job_dir}/checkpoint",
-            trigger=EVERY_5_SECONDS,
-        )
-    q.awaitTermination()
+        raise ValueError(f"not a live job: {args.command}")
+    return interval_word_count_job(
+        lines,
+        ts_col="arrived_at", text_col="value", seconds=5,
+        out=f"{args.job_dir}/counts", checkpoint=f"{args.job_dir}/checkpoint",
+        trigger=EVERY_5_SECONDS,
+    )
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = parser().parse_args(argv)
+    if args.command == "list":
+        print("\n".join(sorted(JOBS)))
+        return 0
+    spark = SparkSession.builder.appName(f"streamtally-{args.command}").getOrCreate()
+    if args.command == "run":
+        df = JOBS[args.job](spark, args.folder)
+        if args.out:
+            df.write.mode("errorifexists").parquet(args.out)
+        else:
+            df.show(args.rows, truncate=False)
+        return 0
+    start(spark, args).awaitTermination()
     return 0
 
 

@@ -231,3 +231,26 @@ def test_visitor_estimates_exact_when_small_and_close_when_large(spark):
     got = {r["course_id"]: r["visitors"] for r in ops.daily_course_visitors(big.unionByName(small)).collect()}
     assert got[2] == 37
     assert abs(got[1] - 60_000) <= 0.05 * 60_000
+
+
+def test_command_line_live_directory_job(spark, scratch, capsys):
+    import os
+    import time
+
+    from streamtally import cli
+    from streamtally.streaming.jobs import interval_word_counts
+
+    incoming, job = os.path.join(scratch, "incoming"), os.path.join(scratch, "job")
+    os.makedirs(incoming)
+    args = cli.parser().parse_args(["file-word-count", "--dir", incoming, "--job-dir", job])
+    q = cli.start(spark, args)
+    try:
+        time.sleep(1.1)
+        with open(os.path.join(incoming, "a.txt"), "w") as f:
+            f.write("x y x\n")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    capsys.readouterr()
+    got = {r["word"]: r["total"] for r in interval_word_counts(spark, f"{job}/counts").collect()}
+    assert got == {"x": 2, "y": 1}
