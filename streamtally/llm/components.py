@@ -45,6 +45,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
+    links = stored(links, "links")
     before = None
     while True:
         links = stored(_small_star(_large_star(links)), "components")
