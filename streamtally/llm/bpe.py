@@ -34,7 +34,7 @@ WORDS = regex.compile(
 # White space before a space: there, a word may start elsewhere than at a space.
 UNEVEN_SPACE = regex.compile(r"\s ")
 NEVER = 1 << 40
-MOST_REMEMBERED = 400_000  # words whose ids a worker keeps at hand
+MOST_REMEMBERED = 200_000  # words whose ids a worker keeps at hand
 MOST_ARCS = 1_000_000  # table entries a worker keeps at hand
 IDS_PER_BATCH = 4_000_000
 
