@@ -64,7 +64,8 @@ class MergeAutomaton:
         self.arcs = dict(alphabet)
         self.halves: dict[int, tuple[int, int, int]] = {}
         self.cut: dict[tuple[int, int], int] = {}
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, dict[int, bool]] = {}  # rows by state
+        self.filled = 0
         for rank, (a, b) in enumerate(merges):
             if a not in self.arcs or b not in self.arcs or not self._has_arc(self.arcs[a], self.arcs[b]):
                 continue  # no text leads here, so the merge never applies
@@ -102,31 +103,33 @@ class MergeAutomaton:
         Longer arcs are tried first.  Accepted paths to a position are unique,
         so a position without a way on is never visited again.
         """
-        arcs, table, reach, size = self.arcs, self.table, self.reach, len(word)
+        arcs, reach, size = self.arcs, self.reach, len(word)
         if size <= self.longest and (whole := arcs.get(word)) is not None:
             return [whole]
         path: list[int] = []
         starts: list[int] = []
         dead: set[int] = set()
-        at, state, most = 0, -1, self.longest
+        at, row, most = 0, None, self.longest
         while at < size:
-            furthest = at + min(most, reach.get(word[at : at + 3], 2))
-            for end in range(furthest if furthest < size else size, at, -1):
+            end = at + min(most, reach.get(word[at : at + 3], 2))
+            if end > size:
+                end = size
+            while end > at:
                 token = arcs.get(word[at:end])
-                if token is None or end in dead:
-                    continue
-                if state >= 0:
-                    open_ = table.get((state, token))
+                if token is not None and end not in dead:
+                    if row is None:
+                        break
+                    open_ = row.get(token)
                     if open_ is None:
-                        if len(table) >= MOST_ARCS:
-                            table.clear()
-                        open_ = table[state, token] = self._has_arc(state, token)
-                    if not open_:
-                        continue
+                        open_ = row[token] = self._has_arc(path[-1], token)
+                        self.filled += 1
+                    if open_:
+                        break
+                end -= 1
+            if end > at:
                 path.append(token)
                 starts.append(at)
-                at, state, most = end, token, self.longest
-                break
+                at, row, most = end, self._row(token), self.longest
             else:
                 if not path:
                     raise ValueError(f"the vocabulary cannot spell {word[:40]!r}")
@@ -134,9 +137,19 @@ class MergeAutomaton:
                 path.pop()
                 back = starts.pop()
                 at, most = back, at - back - 1
-                state = path[-1] if path else -1
+                row = self._row(path[-1]) if path else None
         return path
 
+    def _row(self, state: int) -> dict[int, bool]:
+        """The row of the transition table for a state, as far as it is filled in."""
+        row = self.table.get(state)
+        if row is None:
+            if self.filled > MOST_ARCS:
+                self.table.clear()
+                self.filled = 0
+            row = self.table[state] = {}
+        return row
+
 
 class _Remembered(dict):
     """Ids of words seen before, as 32-bit numbers one after another."""
