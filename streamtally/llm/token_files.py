@@ -10,6 +10,7 @@ rest of its block.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,8 @@ BLOCK_IDS = 2_000_000
 ROUNDS = 6  # each replaces pairs of what the one before has made
 LEAST_COUNT = 24  # a pair seen less often is not worth a rule
 MOST_RULES = 8192  # added in a round
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 1_000_000
+CLOSED = re.compile(rb"(?<=[a-z])([.,])(?= )")  # a stop or comma that is a word by itself
 BLOCKS = "shard int, block int, n_ids long, doc_ids array<long>, lengths binary, ends binary, rules binary, expands binary, symbols binary"
 
 
@@ -50,26 +52,46 @@ class WordCache:
         self.tokenizer.no_padding()
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.bar = self._ids("|")
+
+    def _ids(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words together, parted by bars; words with a bar on their own."""
+        if len(self.bar) != 4:
+            barred, plain = words, []
+        else:
+            barred = [w for w in words if b"|" in w]
+            plain = [w for w in words if b"|" not in w]
+        self.known.update((w, self._ids(w.decode())) for w in barred)
+        for k in range(0, len(plain), 1000):
+            some = plain[k : k + 1000]
+            ids = self._ids(b" | ".join([*some, b""]).decode())
+            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.bar, "<u4")[0]) * 4
+            starts = [0, *(ends[:-1] + 4).tolist()]
+            self.known.update((w, ids[a:b]) for w, a, b in zip(some, starts, ends.tolist(), strict=True))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian 32-bit numbers."""
         data = (text or "").encode()
         if any(s in data for s in self.special):
-            return self._ids([text])[0]
-        parts = data.lower().replace(b"\n", b" ").split(b" ")
+            return self._ids(text)
+        parts = CLOSED.sub(rb" \1", data.lower().replace(b"\n", b" ")).split(b" ")
         known = self.known
         if missing := list({p for p in parts if p not in known}):
             if len(known) > MOST_REMEMBERED:
                 known.clear()
                 missing = list(set(parts))
-            known.update(zip(missing, self._ids([p.decode() for p in missing])))
+            self._learn(missing)
         return b"".join(map(known.__getitem__, parts))
 
 
+def _short_hash(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs within documents that end before ``ends``.
 
@@ -94,12 +116,16 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if not len(often):
             break
         chosen = codes[starts[often]]
-        rule = np.searchsorted(chosen, pairs)
-        rule[rule == len(chosen)] = 0
-        hits = np.flatnonzero((chosen[rule] == pairs) & inside)
+        marks = np.zeros(1 << 20, bool)  # most pairs are ruled out by a hash
+        marks[_short_hash(chosen)] = True
+        hits = np.flatnonzero(marks[_short_hash(pairs)] & inside)
+        rule = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
+        same = chosen[rule] == pairs[hits]
+        hits, rule = hits[same], rule[same]
         runs = np.flatnonzero(np.r_[True, np.diff(hits) > 1])  # overlapping pairs: every second one counts
-        hits = hits[(np.arange(len(hits)) - np.repeat(runs, np.diff(np.r_[runs, len(hits)]))) % 2 == 0]
-        symbols[hits] = made + rule[hits]
+        even = (np.arange(len(hits)) - np.repeat(runs, np.diff(np.r_[runs, len(hits)]))) % 2 == 0
+        hits, rule = hits[even], rule[even]
+        symbols[hits] = made + rule
         stay = np.ones(len(symbols), bool)
         stay[hits + 1] = False
         symbols, ends = symbols[stay], np.cumsum(stay)[ends - 1]
