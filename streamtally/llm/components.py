@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     ``links`` joins nodes (long ids) in columns ``a`` and ``b``; direction,
     repeated links and links of a node to itself do not matter, and links with
-    a null end are ignored.  Nodes without a link to another node are absent.
+    a null end are ignored.  Roots, and nodes without a link to another node,
+    are absent.
 
     Large and small stars alternate until every component is a star around
     its smallest node, which takes a number of rounds that grows with the

@@ -8,6 +8,8 @@ language and length, and copies of a text meet in one shard.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -45,7 +47,7 @@ def _points(docs: DataFrame, id_col: str, text_col: str, dimensions: tuple[str,
         if d not in ranges:
             return F.shiftrightunsigned(F.xxhash64(d), 64 - VALUE_BITS)
         least, largest = ranges[d]
-        span = F.log1p(F.lit(largest - least))
+        span = math.log1p(largest - least) or 1.0
         return F.coalesce((F.log1p(F.col(d).cast("double") - least) / span * most).cast("long"), F.lit(0))
 
     ties = F.shiftleft(F.shiftrightunsigned(F.xxhash64("crc"), 64 - TEXT_BITS), ROW_BITS) + F.shiftrightunsigned(

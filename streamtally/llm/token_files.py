@@ -42,7 +42,7 @@ class WordCache:
 
     Words of these vocabularies never span white space and do not depend on
     case, so the ids of a text are those of its parts between spaces.  Texts
-    that spell a special token are encoded whole.
+    that spell a special token, in any case, are encoded whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -50,7 +50,7 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.bar = self._ids("|")
 
@@ -76,9 +76,10 @@ class WordCache:
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian 32-bit numbers."""
         data = (text or "").encode()
-        if any(s in data for s in self.special):
+        lowered = data.lower()
+        if any(s in lowered for s in self.special):
             return self._ids(text)
-        parts = CLOSED.sub(rb" \1", data.lower().replace(b"\n", b" ")).split(b" ")
+        parts = CLOSED.sub(rb" \1", lowered.replace(b"\n", b" ")).split(b" ")
         known = self.known
         if missing := list({p for p in parts if p not in known}):
             if len(known) > MOST_REMEMBERED:

@@ -15,6 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from streamtally.llm.work import stored
 from streamtally.sources.tables import read_table
@@ -55,7 +56,7 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -
     return out
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def lexical_traits(urls: pa.Array) -> pa.Array:
     """Length, path depth, share of digits, entropy of the characters in bits,
     query parameters, labels of the host, hyphens and longest host label."""
