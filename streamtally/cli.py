@@ -165,7 +165,7 @@ def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     if args.command == "socket-word-count":
         lines = socket_line_stream(spark, args.host, args.port)
     elif args.command == "file-word-count":
-        lines = text_dir_stream(spark, args.dir)
+        lines = text_dir_stream(spark, args.dir, job=args.job_dir)
     else:
         raise ValueError(f"not a live job: {args.command}")
     return interval_word_count_job(

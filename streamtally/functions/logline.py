@@ -96,7 +96,7 @@ def ntz_epoch_millis(ts: Column | str) -> Column:
 
 def ntz_compact(ts: Column | str) -> Column:
     """A TIMESTAMP_NTZ as ``yyyyMMddHHmmss`` (no zone shift)."""
-    return F.date_format(_c(ts), "yyyyMMddHHmmss")
+    return F.translate(_c(ts).cast("string"), "- :", "")
 
 
 def epoch_millis(text: Column | str) -> Column:

@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import split_keep_leading
 from streamtally.operators.evaluation import compute_once
-from streamtally.operators.joins import bounded_broadcast
 
 MALFORMED_VISIT = "no_second_field"
 
-# Largest blocklist broadcast to every task; a longer list is shuffle-joined.
-BLOCKLIST_BROADCAST_ROWS = 1_000_000
-
 
 def blocked_names(blocklist: DataFrame, name_col: str = "name") -> DataFrame:
     """Distinct listed names, each flagged ``blocked = true``."""
@@ -52,12 +48,6 @@ def malformed(keyed: DataFrame) -> DataFrame:
     return keyed.where(F.col("error").isNotNull())
 
 
-def broadcast_names(names: DataFrame) -> DataFrame:
-    """The distinct names, hinted for broadcast when their count is within
-    :data:`BLOCKLIST_BROADCAST_ROWS`; call once and reuse across batches."""
-    return bounded_broadcast(names, BLOCKLIST_BROADCAST_ROWS)
-
-
 def flag_blocked(keyed: DataFrame, names: DataFrame) -> DataFrame:
     """Left join of well-formed lines to the distinct names: ``blocked`` flag."""
     n = names.select(F.col("name").alias("_name"), "blocked")

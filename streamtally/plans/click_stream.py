@@ -26,7 +26,7 @@ from streamtally.operators import clicks as ops
 from streamtally.operators.messages import distinct_records
 from streamtally.sources.streams import message_stream
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_table, table_glob
-from streamtally.streaming.counters import CounterTable
+from streamtally.streaming.counters import NO_STREAM, CounterTable
 from streamtally.streaming.jobs import (
     REPLAY,
     console_preview,
@@ -70,6 +70,11 @@ def batch_minute(ts: str = "timestamp"):
     return F.window(F.col(ts), f"{BATCH_SECONDS} seconds").start
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Name of the checkpoint whose batch is being processed."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or NO_STREAM
+
+
 def click_batch_handler(
     spark: SparkSession,
     tables: ClickJobTables,
@@ -116,8 +121,9 @@ def click_batch_handler(
             search_deltas = fine.where(F.col("host") != F.lit("")).select(
                 "batch_start", ops.counter_key("day", "host", "course_id").alias("row_key"), "delta"
             )
-            course.add(course_deltas, batch_id)
-            search.add(search_deltas, batch_id)
+            source = stream_id(records.sparkSession)
+            course.add(course_deltas, batch_id, source)
+            search.add(search_deltas, batch_id, source)
             if preview_rows:
                 console_preview(course_deltas, batch_id, preview_rows, "course click deltas")
         finally:
@@ -160,6 +166,27 @@ def click_stats_job(
     )
 
 
+def compact_counters(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
+    """Fold all deltas of both counter tables into new snapshots and return
+    these, tagged ``course`` and ``search``.  Fails if any total has changed."""
+    out = []
+    for name in ("course", "search"):
+        table = tables.counter(spark, name)
+        before = table.totals()
+        table.compact()
+        after = table.snapshot()
+        if not before.exceptAll(after).isEmpty() or not after.exceptAll(before).isEmpty():
+            raise RuntimeError(f"compaction changed totals of the {name} counter")
+        out.append(after.select(F.lit(name).alias("counter"), "row_key", "click_count"))
+    return out[0].unionByName(out[1])
+
+
+def counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the click job over the landed log, then fold its counter deltas
+    into new snapshots."""
+    return compact_counters(spark, _replay_click_job(spark, folder, "counter_compaction"))
+
+
 def counter_contents(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
     """Both counter tables, tagged ``course`` and ``search``."""
     return (

@@ -76,7 +76,7 @@ def rebuild_click_counters(spark: SparkSession, folder: str) -> DataFrame:
             ("search", ops.search_counts_of(fine)),
         ):
             table = CounterTable(spark, f"{root}/{counter}")
-            table.seed(counts.select("row_key", F.col("clicks").alias("click_count")))
+            table.replace(counts.select("row_key", F.col("clicks").alias("click_count")))
             out.append(table.totals().select(F.lit(counter).alias("counter"), "row_key", "click_count"))
     finally:
         fine.unpersist()

@@ -33,7 +33,7 @@ def blocklist_filter_job(
     would pass the anti join.  Passed lines are written per batch id.
     Live: ``trigger=EVERY_5_SECONDS``.
     """
-    names = V.broadcast_names(V.blocked_names(blocklist))
+    names = V.blocked_names(blocklist)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         keyed = V.key_visits(df).persist()

@@ -21,7 +21,7 @@ def key_visits_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
     keyed = V.key_visits(read_table(spark, folder, "visit_lines"))
-    names = V.broadcast_names(V.blocked_names(read_table(spark, folder, "blocklist")))
+    names = V.blocked_names(read_table(spark, folder, "blocklist"))
     return V.flag_blocked(keyed, names)
 
 

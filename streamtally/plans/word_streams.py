@@ -25,6 +25,7 @@ from streamtally.sources.tables import (
     AGENT_EVENT_SCHEMA,
     ALL_TOPICS,
     TEXT_LINE_SCHEMA,
+    read_table,
     table_glob,
     unique_topics,
 )
@@ -185,6 +186,24 @@ def agent_pull_word_count_job(
     return summed_partials(spark, f"{root}/counts", "word STRING, total BIGINT", ["word"], "total")
 
 
+def agent_pull_word_count(
+    spark: SparkSession, folder: str, events_per_file: int = 5000, files_per_batch: int = 8
+) -> DataFrame:
+    """Word totals over landed agent events, pulled a few files at a time.
+
+    The landed table is first rolled into files of ``events_per_file`` events,
+    as an agent leaves them in its directory.  Size both numbers to the
+    cluster: a batch takes their product.
+    """
+    root = new_job_dir(spark, "agent_pull_word_count")
+    events = read_table(spark, folder, "agent_events")
+    files = max(1, -(-events.count() // events_per_file))
+    events.repartitionByRange(files, "landed_at").write.parquet(f"{root}/landing")
+    return agent_pull_word_count_job(
+        spark, f"{root}/landing", f"{root}/job", max_files_per_trigger=files_per_batch
+    )
+
+
 def message_text_stream(
     spark: SparkSession, folder: str, topics: Iterable[str], column: str
 ) -> DataFrame:

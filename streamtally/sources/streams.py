@@ -8,12 +8,17 @@ tables replayed as streams all produce the same columns, so the jobs in
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.sources.tables import MESSAGE_SCHEMA, unique_topics
+from streamtally.streaming.storage import read_parquet_or_empty
+
+
+# Files are read whatever their age; by default Spark skips those a week older
+# than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 def landed_stream(
@@ -29,7 +34,7 @@ def landed_stream(
     Files are taken oldest first; ``max_files_per_trigger`` bounds how many a
     micro-batch takes, which is how a job pulls at its own pace.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(path)
@@ -99,20 +104,34 @@ def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
+def _present_at_first_start(spark: SparkSession, directory: str, job: str) -> DataFrame:
+    """Origins of the files that were in ``directory`` when ``job`` began."""
+    path = f"{job.rstrip('/')}/present-at-first-start"
+    known = read_parquet_or_empty(spark, f"{path}/listed", "listed BOOLEAN")
+    if known.isEmpty():
+        files = spark.read.format("binaryFile").load(directory)
+        files = files.select(F.concat(F.lit("file:"), F.col("_metadata.file_path")).alias("origin"))
+        files.write.mode("overwrite").parquet(f"{path}/files")
+        spark.createDataFrame([(True,)], "listed BOOLEAN").write.mode("overwrite").parquet(f"{path}/listed")
+    return spark.read.schema("origin STRING").parquet(f"{path}/files")
+
+
 def text_dir_stream(
     spark: SparkSession,
     directory: str,
     *,
-    only_new_files: bool = True,
+    job: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Lines of text files landing in ``directory``.
 
-    With ``only_new_files`` the files already present when the stream is
-    defined are skipped, like a directory watcher; the file's modification
-    time is the arrival time of its lines.
+    With ``job``, the folder of the job that reads them, files present at the
+    job's first start are skipped, like a directory watcher.  Their names are
+    kept in the folder, so files that land while the job is down are read at
+    its next start, whatever their date.  A file's modification time is the
+    arrival time of its lines.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     df = reader.load(directory).select(
@@ -120,7 +139,7 @@ def text_dir_stream(
         F.concat(F.lit("file:"), F.col("_metadata.file_path")).alias("origin"),
         F.col("value"),
     )
-    if only_new_files:
-        started = datetime.now(timezone.utc)
-        df = df.where(F.col("arrived_at") > F.lit(started))
+    if job is not None:
+        df = df.join(_present_at_first_start(spark, directory, job), "origin", "left_anti")
+        df = df.select("arrived_at", "origin", "value")
     return df

@@ -75,20 +75,3 @@ def read_messages(
     if topics is not None:
         df = df.where(F.col("topic").isin(unique_topics(topics)))
     return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its scan yields fewer partitions.
-
-    A single large file with one row group cannot be split by the scan, so
-    a CPU-heavy step after it (parsing log lines) would run in one task.
-    In that case the rows are redistributed round-robin first; a scan over
-    many files or row groups already has enough partitions and is returned
-    unchanged, so large inputs are never re-shuffled.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect)
-        return df
-    return df.repartition(cores) if have < cores else df

@@ -28,7 +28,7 @@ def test_split_on_commas_and_slashes(spark):
 
 def test_course_id_cases(spark):
     cases = {
-        "/class/128.html": 128,
+        "/class/62.html": 62,
         "/course/list": 0,
         "/class/0.html": 0,
         "/classic/7.html": 7,
@@ -39,7 +39,7 @@ def test_course_id_cases(spark):
         "/class/9.html/z": 9,
         "/class": None,
         "/class/": None,
-        "/class/128": None,
+        "/class/62": None,
         "/class/1.2.html": None,
         "/class/9.html?v=1.2": None,
         "/class/99999999999.html": None,
@@ -76,6 +76,14 @@ def test_time_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_time_in_the_hour_that_clocks_skip(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _one(spark, L.compact_time, ["2025-03-09 02:30:00"]) == ["20250309023000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_referer_host_cases(spark):
     cases = {
         "-": "",
@@ -102,16 +110,16 @@ def test_decode_and_trim(spark):
 
 # Made-up access-log lines: well-formed clicks, a referral, and rejects.
 LOG_LINES = [
-    "29.124.132.143\t2018-02-19 05:30:01\t\"GET /course/list HTTP/1.1\"\t500\thttps://www.sogou.com/web?query=Storm",
-    "187.98.30.10\t2018-02-19 05:21:01\t\"GET /class/128.html HTTP/1.1\"\t404\t-",
-    "156.132.167.187\t2018-02-19 05:21:01\t\"GET /class/128.html HTTP/1.1\"\t404\thttp://cn.bing.com/search?q=Spark Streaming",
-    "10.0.0.1\t2018-02-20 00:00:00\t\"POST /class/007.html HTTP/1.1\"\t200\thttp://example.com/",
-    "10.0.0.2\t2018-02-18 23:59:59\t\"GET /class/128.html HTTP/1.1\"\t200\thttp://example.com/x\tMozilla/5.0",
-    "10.0.0.3\t2018-02-19 06:00:00\t\"GET /class/128 HTTP/1.1\"\t200\t-",
-    "10.0.0.4\t2018-02-19 06:00:00\t\"GET /class/128.html HTTP/1.1\"\t200\t",
-    "10.0.0.5\t2018-02-19 06:00:00\t\"GET /course/list HTTP/1.1\"\tOK\t-",
-    "10.0.0.6\t2018-2-19 06:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-",
-    "10.0.0.7\t2018-02-19 06:00:00\t\"GET\"\t200\t-",
+    "192.0.2.7\t2024-05-11 21:07:44\t\"GET /course/list HTTP/1.1\"\t302\thttps://find.example/?words=tides",
+    "192.0.2.81\t2024-05-11 08:15:30\t\"GET /class/62.html HTTP/1.1\"\t206\t-",
+    "198.51.100.9\t2024-05-11 19:40:02\t\"GET /class/62.html HTTP/1.1\"\t200\thttp://look.example/s?q=north sea",
+    "10.0.0.1\t2024-05-12 00:00:00\t\"POST /class/007.html HTTP/1.1\"\t200\thttp://example.com/",
+    "10.0.0.2\t2024-05-10 23:59:59\t\"GET /class/62.html HTTP/1.1\"\t200\thttp://example.com/x\tMozilla/5.0",
+    "10.0.0.3\t2024-05-11 06:00:00\t\"GET /class/62 HTTP/1.1\"\t200\t-",
+    "10.0.0.4\t2024-05-11 06:00:00\t\"GET /class/62.html HTTP/1.1\"\t200\t",
+    "10.0.0.5\t2024-05-11 06:00:00\t\"GET /course/list HTTP/1.1\"\tOK\t-",
+    "10.0.0.6\t2024-5-11 06:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-",
+    "10.0.0.7\t2024-05-11 06:00:00\t\"GET\"\t200\t-",
     "",
     None,
 ]
@@ -125,8 +133,8 @@ def log_records(spark):
 
 def test_parse_outcomes(log_records):
     parsed = {r["offset"]: r for r in ops.parse_access_log(log_records).collect()}
-    assert parsed[1]["time"] == "20180219052101" and parsed[1]["course_id"] == 128
-    assert parsed[1]["status_code"] == 404 and parsed[1]["referer"] == "-"
+    assert parsed[1]["time"] == "20240511081530" and parsed[1]["course_id"] == 62
+    assert parsed[1]["status_code"] == 206 and parsed[1]["referer"] == "-"
     assert parsed[0]["error"] is None and parsed[0]["course_id"] == 0
     reasons = {k: r["error"] for k, r in parsed.items() if r["error"]}
     assert reasons == {5: "bad_course_id", 6: "too_few_fields", 7: "bad_status", 8: "bad_time",
@@ -137,9 +145,9 @@ def test_parse_outcomes(log_records):
 def test_daily_counts(log_records):
     clicks = ops.course_clicks(ops.parse_access_log(log_records))
     course = {r["row_key"]: r["clicks"] for r in ops.daily_course_counts(clicks).collect()}
-    assert course == {"20180218_128": 1, "20180219_128": 2, "20180220_7": 1}
+    assert course == {"20240510_62": 1, "20240511_62": 2, "20240512_7": 1}
     search = {r["row_key"]: r["clicks"] for r in ops.daily_search_counts(ops.search_referrals(clicks)).collect()}
-    assert search == {"20180218_example.com_128": 1, "20180219_cn.bing.com_128": 1}
+    assert search == {"20240510_example.com_62": 1, "20240511_look.example_62": 1}
 
 
 def test_outcome_law(log_records):
@@ -149,19 +157,19 @@ def test_outcome_law(log_records):
 
 
 def test_blocklist_cases(spark):
-    lines = ["20180808,zs", "20180808,ls", "20180808,ww", "20180808,ww", "20180808,ZS",
-             "20180808, zs", "20180808,zs,x", "nocomma", "20180808,", "", "20180808,zs\r"]
+    lines = ["20240307,mira", "20240307,tove", "20240307,odd", "20240307,odd", "20240307,MIRA",
+             "20240307, mira", "20240307,mira,x", "nocomma", "20240307,", "", "20240307,mira\r"]
     visits = spark.createDataFrame([(v,) for v in lines], "value string")
-    names = V.blocked_names(spark.createDataFrame([("zs",), ("ls",), ("zs",)], "name string"))
+    names = V.blocked_names(spark.createDataFrame([("mira",), ("tove",), ("mira",)], "name string"))
     keyed = V.key_visits(visits)
     kept = sorted(r["value"] for r in V.drop_blocked(keyed, names).collect())
-    assert kept == sorted(["20180808,ww", "20180808,ww", "20180808,ZS", "20180808, zs", "20180808,zs\r"])
+    assert kept == sorted(["20240307,odd", "20240307,odd", "20240307,MIRA", "20240307, mira", "20240307,mira\r"])
     bad = sorted(r["value"] for r in V.malformed(keyed).collect())
-    assert bad == ["", "20180808,", "nocomma"]
+    assert bad == ["", "20240307,", "nocomma"]
     flagged = V.flag_blocked(keyed, names)
     assert flagged.count() == 8
     counts = {(r["day"], r["name"]): r["visits"] for r in V.blocked_visit_counts(flagged).collect()}
-    assert counts == {("20180808", "zs"): 2, ("20180808", "ls"): 1}
+    assert counts == {("20240307", "mira"): 2, ("20240307", "tove"): 1}
 
 
 def test_sliding_window_counts(spark):

@@ -15,6 +15,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from streamtally.plans import click_stream as CS
@@ -84,20 +86,45 @@ def test_click_batch_replay_and_torn_write(spark, tiny, scratch):
     assert rows_of_spark(CS.counter_contents(spark, tables)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
 
 
-def test_counter_compaction_keeps_totals(spark, tiny, scratch):
+def test_counter_compaction_keeps_totals(spark, scratch):
     table = CS.ClickJobTables(scratch).counter(spark, "course")
-    table.seed(spark.createDataFrame([("a", 8), ("b", 88)], "row_key string, click_count bigint"))
-    delta = spark.createDataFrame([("a", 8), ("c", 800)], "row_key string, delta bigint")
+    table.seed(spark.createDataFrame([("k1", 5), ("k2", 31)], "row_key string, click_count bigint"))
+    delta = spark.createDataFrame([("k1", 2), ("k3", 70)], "row_key string, delta bigint")
     table.add(delta, 0)
     table.add(delta, 0)
-    assert dict(table.totals().collect()) == {"a": 16, "b": 88, "c": 800}
+    assert dict(table.totals().collect()) == {"k1": 7, "k2": 31, "k3": 70}
     assert table.compact(0) == 0
     assert table.compact(0) == 0
     table.add(delta, 1)
-    assert dict(table.totals().collect()) == {"a": 24, "b": 88, "c": 1600}
+    assert dict(table.totals().collect()) == {"k1": 9, "k2": 31, "k3": 140}
     # A replay of a batch already folded into the snapshot changes nothing.
     table.add(delta, 0)
-    assert dict(table.totals().collect()) == {"a": 24, "b": 88, "c": 1600}
+    assert dict(table.totals().collect()) == {"k1": 9, "k2": 31, "k3": 140}
+
+
+def test_counter_takes_late_batches_and_new_checkpoints(spark, scratch):
+    table = CS.ClickJobTables(scratch).counter(spark, "course")
+    delta = spark.createDataFrame([("k", 1)], "row_key string, delta bigint")
+    table.add(delta, 5)
+    table.compact(5)
+    table.add(delta, 3)  # an earlier batch that commits later
+    table.add(delta, 5, "another checkpoint")
+    assert dict(table.totals().collect()) == {"k": 3}
+    table.compact()
+    assert dict(table.totals().collect()) == dict(table.snapshot().collect()) == {"k": 3}
+    table.replace(spark.createDataFrame([("new", 4)], "row_key string, click_count bigint"))
+    assert dict(table.totals().collect()) == {"new": 4}
+    table.add(delta, 6)
+    assert dict(table.totals().collect()) == {"new": 4, "k": 1}
+
+
+def test_a_lost_snapshot_is_an_error(spark, scratch):
+    tables = CS.ClickJobTables(scratch)
+    table = tables.counter(spark, "course")
+    table.seed(spark.createDataFrame([("k", 1)], "row_key string, click_count bigint"))
+    os.rename(f"{table.path}/snapshot", f"{table.path}/elsewhere")
+    with pytest.raises(AnalysisException):
+        table.totals().collect()
 
 
 def test_click_job_compacts_and_stays_exact(spark, tiny, scratch):
@@ -110,7 +137,9 @@ def test_click_job_compacts_and_stays_exact(spark, tiny, scratch):
         stored_search=read_table(spark, tiny, "referral_counts"),
         compact_every=2,
     )
-    assert tables.counter(spark, "course").latest_version() == 4
+    course = tables.counter(spark, "course")
+    assert course.latest_version() == 1  # folded after batches 2 and 4
+    assert rows_of_spark(course.snapshot()) == rows_of_spark(course.totals())
     assert rows_of_spark(CS.counter_contents(spark, tables)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
 
 
@@ -179,17 +208,25 @@ def test_directory_stream_skips_files_present_at_start(spark, scratch):
     with open(os.path.join(d, "old.txt"), "w") as f:
         f.write("old words here\n")
     os.utime(os.path.join(d, "old.txt"), (time.time() - 3600, time.time() - 3600))
-    stream = text_dir_stream(spark, d)
-    time.sleep(1.1)
+    root = os.path.join(scratch, "job")
+    stream = text_dir_stream(spark, d, job=root)
     with open(os.path.join(d, "new.txt"), "w") as f:
         f.write("a b a\nb c\n")
-    root = os.path.join(scratch, "job")
     from streamtally.streaming.jobs import interval_word_count_job, interval_word_counts
 
     quiet(interval_word_count_job, stream, ts_col="arrived_at", text_col="value", seconds=5,
           out=f"{root}/counts", checkpoint=f"{root}/cp")
     got = {r["word"]: r["total"] for r in interval_word_counts(spark, f"{root}/counts").collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+    # These land while the job is down, one of them with an old date.
+    for name, age in (("late.txt", 0), ("dated.txt", 9 * 86400)):
+        with open(os.path.join(d, name), "w") as f:
+            f.write(name)
+        os.utime(os.path.join(d, name), (time.time() - age, time.time() - age))
+    quiet(interval_word_count_job, text_dir_stream(spark, d, job=root), ts_col="arrived_at", text_col="value",
+          seconds=5, out=f"{root}/counts", checkpoint=f"{root}/cp")
+    got = {r["word"]: r["total"] for r in interval_word_counts(spark, f"{root}/counts").collect()}
+    assert got == {"a": 2, "b": 2, "c": 1, "late.txt": 1, "dated.txt": 1}
 
 
 def test_jdbc_round_trip_keeps_quotes_and_unicode(spark):
