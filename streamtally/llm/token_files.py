@@ -10,16 +10,17 @@ rest of its block.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from streamtally.llm.bpe import vocabulary_path
 from streamtally.sources.tables import read_table
@@ -28,21 +29,30 @@ from streamtally.workers import ensure_importable
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2  # closes every document
-BLOCK_IDS = 2_000_000
+BLOCK_CHARS = 6_000_000
 ROUNDS = 6  # each replaces pairs of what the one before has made
 LEAST_COUNT = 24  # a pair seen less often is not worth a rule
 MOST_RULES = 8192  # added in a round
+SLOTS = 1 << 20  # pairs are first counted by a hash of 20 bits
 MOST_REMEMBERED = 1_000_000
-CLOSED = re.compile(rb"(?<=[a-z])([.,])(?= )")  # a stop or comma that is a word by itself
 BLOCKS = "shard int, block int, n_ids long, doc_ids array<long>, lengths binary, ends binary, rules binary, expands binary, symbols binary"
 
 
+def _all_letters(word: str) -> bool:
+    """Whether the word is letters alone, also once composed and lower-cased."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordCache:
     """Encodes texts with the tokenizers library, each distinct word once.
 
     Words of these vocabularies never span white space and do not depend on
     case, so the ids of a text are those of its parts between spaces.  Texts
     that spell a special token, in any case, are encoded whole.
+
+    Parts made of letters alone, perhaps closed by a stop or comma, need no
+    splitting pattern.  They go through a tokenizer that has the same
+    vocabulary and parts words at white space only.
     """
 
     def __init__(self, vocabulary: str):
@@ -51,46 +61,73 @@ class WordCache:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-        self.bar = self._ids("|")
-
-    def _ids(self, text: str) -> bytes:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words together, parted by bars; words with a bar on their own."""
-        if len(self.bar) != 4:
-            barred, plain = words, []
-        else:
-            barred = [w for w in words if b"|" in w]
-            plain = [w for w in words if b"|" not in w]
-        self.known.update((w, self._ids(w.decode())) for w in barred)
+        self.spaced = Tokenizer.from_str(vocabulary)
+        self.spaced.no_truncation()
+        self.spaced.no_padding()
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spaced.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), letters])
+        ids = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(ids.values()) + 1, bool)  # tokens that end a word
+        self.closes[[n for token, n in ids.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        found = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        plain = []
+        for word in words:
+            if _all_letters(word):
+                plain.append((word, word, 1))
+            elif word[-1:] in (".", ",") and _all_letters(word[:-1]):
+                plain.append((word, f"{word[:-1]} {word[-1]}", 2))
+            else:
+                self.known[word] = self._ids(word).tobytes()
         for k in range(0, len(plain), 1000):
-            some = plain[k : k + 1000]
-            ids = self._ids(b" | ".join([*some, b""]).decode())
-            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.bar, "<u4")[0]) * 4
-            starts = [0, *(ends[:-1] + 4).tolist()]
-            self.known.update((w, ids[a:b]) for w, a, b in zip(some, starts, ends.tolist(), strict=True))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the text as little-endian 32-bit numbers."""
-        data = (text or "").encode()
-        lowered = data.lower()
-        if any(s in lowered for s in self.special):
-            return self._ids(text)
-        parts = CLOSED.sub(rb" \1", lowered.replace(b"\n", b" ")).split(b" ")
-        known = self.known
-        if missing := list({p for p in parts if p not in known}):
-            if len(known) > MOST_REMEMBERED:
-                known.clear()
-                missing = list(set(parts))
+            some, spelled, sizes = zip(*plain[k : k + 1000])
+            ids = self._ids(" ".join(spelled), self.spaced)
+            ends = (np.flatnonzero(self.closes[ids])[np.cumsum(sizes) - 1] + 1) * 4
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends))
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        if missing := [w for w in words if w not in self.known]:
+            if len(self.known) > MOST_REMEMBERED:
+                self.known.clear()
+                missing = words
             self._learn(missing)
-        return b"".join(map(known.__getitem__, parts))
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts one after another, each text closed by END_ID, and
+        how many ids each has."""
+        data = [(text or "").encode().lower().replace(b"\n", b" ") for text in texts]
+        whole = {k: self._ids(texts[k]) for k, d in enumerate(data) if any(s in d for s in self.special)}
+        for k in whole:
+            data[k] = b""
+        parts = pc.split_pattern(pa.array(data, pa.large_binary()).cast(pa.large_string()), " ")
+        words = parts.flatten().dictionary_encode()
+        ids = self._words(words.dictionary.to_pylist())
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        at = words.indices.to_numpy()
+        per_word = sizes[at]
+        stops = np.cumsum(per_word)
+        places = np.repeat(starts[at] - stops + per_word, per_word) + np.arange(stops[-1] if len(stops) else 0)
+        found = np.frombuffer(b"".join(ids), "<u4")[places]
+        ends = np.r_[0, stops][parts.offsets.to_numpy()[1:]]
+        lengths = np.diff(ends, prepend=0) + 1
+        if whole:
+            pieces = np.split(found, ends[:-1])
+            for k, own in whole.items():
+                pieces[k], lengths[k] = own, len(own) + 1
+            found, ends = np.concatenate(pieces), np.cumsum(lengths - 1)
+        return np.insert(found, ends, END_ID), lengths
 
 
 def _short_hash(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,21 +145,20 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         inside = np.ones(len(pairs), bool)
         inside[ends[:-1] - 1] = False
-        codes = np.sort(pairs[inside])
-        starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else np.empty(0, int)
-        counts = np.diff(np.r_[starts, len(codes)])
+        slots = _short_hash(pairs)
+        filled = np.bincount(slots[inside], minlength=SLOTS) >= LEAST_COUNT
+        likely = np.flatnonzero(filled[slots] & inside)  # no pair seen often is left out
+        kept = pairs[likely]
+        chosen, counts = np.unique(kept, return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if len(often) > MOST_RULES:
             often = np.sort(often[np.argsort(-counts[often], kind="stable")[:MOST_RULES]])
         if not len(often):
             break
-        chosen = codes[starts[often]]
-        marks = np.zeros(1 << 20, bool)  # most pairs are ruled out by a hash
-        marks[_short_hash(chosen)] = True
-        hits = np.flatnonzero(marks[_short_hash(pairs)] & inside)
-        rule = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
-        same = chosen[rule] == pairs[hits]
-        hits, rule = hits[same], rule[same]
+        chosen = chosen[often]
+        rule = np.minimum(np.searchsorted(chosen, kept), len(chosen) - 1)
+        same = chosen[rule] == kept
+        hits, rule = likely[same], rule[same]
         runs = np.flatnonzero(np.r_[True, np.diff(hits) > 1])  # overlapping pairs: every second one counts
         even = (np.arange(len(hits)) - np.repeat(runs, np.diff(np.r_[runs, len(hits)]))) % 2 == 0
         hits, rule = hits[even], rule[even]
@@ -156,14 +192,12 @@ def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
 def _packed(vocabulary: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, block = _word_cache(vocabulary), TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], "<u4").tobytes()
-        doc_ids, parts, held = [], [], 0
+        doc_ids, texts, held = [], [], 0
 
         def full() -> pa.RecordBatch:
-            lengths = np.array([len(p) // 4 for p in parts], "<u4")
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            symbols, ends, rules, expands = compress(ids, np.cumsum(lengths, dtype=np.int64))
-            blobs = [x.tobytes() for x in (lengths, ends.astype("<u4"), rules, expands, symbols)]
+            ids, lengths = words.encode(texts)
+            symbols, ends, rules, expands = compress(ids, np.cumsum(lengths))
+            blobs = [x.tobytes() for x in (lengths.astype("<u4"), ends.astype("<u4"), rules, expands, symbols)]
             columns = [pa.array([shard], pa.int32()), pa.array([block], pa.int32()), pa.array([len(ids)], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64()))]
             columns += [pa.array([x], pa.binary()) for x in blobs]
             return pa.RecordBatch.from_arrays(columns, ["shard", "block", "n_ids", "doc_ids", "lengths", "ends", "rules", "expands", "symbols"])
@@ -171,12 +205,12 @@ def _packed(vocabulary: str):
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                parts.append(words.encode(text.as_py()) + end)
-                held += len(parts[-1]) // 4
-                if held >= BLOCK_IDS:
+                texts.append(text.as_py())
+                held += len(texts[-1] or "") + 1
+                if held >= BLOCK_CHARS:
                     yield full()
-                    block, doc_ids, parts, held = block + 1, [], [], 0
-        if parts:
+                    block, doc_ids, texts, held = block + 1, [], [], 0
+        if texts:
             yield full()
 
     return run
