@@ -11,6 +11,10 @@ from streamtally.functions.text import utf8_text
 from streamtally.sources.tables import RECORD_KEY
 
 
+# Intervals that one row of the grid is expanded to.
+INTERVALS_PER_ROW = 10_000
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record (topic, partition, offset), for streams.
 
@@ -64,8 +68,8 @@ def fill_idle_intervals(
 
     One plan, no driver round trip: the bounds are an aggregate of the
     counts, the grid is generated from them (its size depends on the time
-    span only, not on the data volume) and joined back to the counts, whose
-    shuffle Spark reuses for both uses.
+    span only, not on the data volume) and joined back to the counts.  As
+    ``counts`` is read twice, pass stored counts if they are costly.
     """
     by = [label_col] if labels else []
     step = int(seconds)
@@ -74,9 +78,12 @@ def fill_idle_intervals(
         & (F.col(label_col).isNotNull() if labels else F.lit(True))
     )
     lo, hi = F.col("lo"), F.col("hi")
-    grid = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).select(
-        F.explode(F.sequence(lo - F.pmod(lo, F.lit(step)), hi - F.pmod(hi, F.lit(step)), F.lit(step)).cast("array<bigint>")).alias("start_s")
+    many = step * INTERVALS_PER_ROW
+    spans = keyed.agg(F.min("start_s").alias("lo"), F.max("start_s").alias("hi")).select(
+        "hi", F.explode(F.sequence(lo - F.pmod(lo, F.lit(step)), hi, F.lit(many).cast("bigint"))).alias("lo")
     )
+    until = F.least(hi, lo + F.lit(many - step))
+    grid = spans.select(F.explode(F.sequence(lo, until, F.lit(step).cast("bigint"))).alias("start_s"))
     if labels:
         grid = grid.select(F.explode(F.array(*[F.lit(x) for x in labels])).alias(label_col), "start_s")
     joined = grid.join(keyed, [*by, "start_s"], "left")

@@ -29,6 +29,20 @@ def words(df: DataFrame, text_col: str = "value", keep: Sequence[str] = ()) -> D
     return df.select(*keep, F.explode(word_tokens(text_col)).alias("word"))
 
 
+def words_per_line(df: DataFrame, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct token of each line: the ``keep`` columns, ``word``
+    and its occurrences ``n``.  Needs no shuffle."""
+    tokens = df.select(*keep, F.array_sort(word_tokens(text_col)).alias("tokens"))
+    changes = F.transform("tokens", lambda w, i: F.when((i == 0) | (w != F.get("tokens", i - 1)), i))
+    firsts = tokens.select(*keep, "tokens", F.array_compact(changes).alias("firsts"))
+    until = lambda k: F.coalesce(F.get("firsts", k + 1), F.size("tokens"))
+    counted = F.transform(
+        "firsts",
+        lambda i, k: F.struct(F.get("tokens", i).alias("word"), (until(k) - i).cast("bigint").alias("n")),
+    )
+    return firsts.select(*keep, F.inline(counted))
+
+
 def interval_start(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -4,10 +4,12 @@
 
 1. read broker records of the access-log topics (Kafka live, or a landed
    message table replayed as a stream);
-2. drop redelivered records (state keyed by topic, partition and offset);
-3. per micro-batch: parse once (cached for the batch), send malformed lines
-   to a quarantine table, and add the batch's click counts per day and
-   course, and per day, referring host and course, to two counter tables.
+2. parse each line and keep the few fields that the counts need (the line
+   itself only if it is malformed);
+3. drop redelivered records (state keyed by topic, partition and offset);
+4. per micro-batch: send malformed lines to a quarantine table, and add the
+   batch's click counts per day and course, and per day, referring host and
+   course, to two counter tables.
 
 Batches are one minute of broker time.  Counter writes are idempotent per
 batch id, so a replayed batch or a restart from the checkpoint neither
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import clicks as ops
 from streamtally.operators.messages import distinct_records
@@ -30,7 +33,9 @@ from streamtally.streaming.counters import NO_STREAM, CounterTable
 from streamtally.streaming.jobs import (
     REPLAY,
     console_preview,
+    finish,
     latest_versions,
+    rocksdb_state,
     run_batches,
     summed_partials,
 )
@@ -39,6 +44,8 @@ from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, wr
 
 # Length of one counter batch: a minute of broker time.
 BATCH_SECONDS = 60
+# Bytes that one micro-batch takes of a landed backlog.
+BACKLOG_PER_BATCH = 256 << 30
 # Fold counter deltas into a snapshot once a day of one-minute batches.
 COMPACT_EVERY = 1440
 
@@ -75,13 +82,22 @@ def stream_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or NO_STREAM
 
 
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Access-log records parsed and slimmed, one row per record."""
+    line = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+    parsed = ops.with_host(ops.parse_access_log(records, keep=[*RECORD_KEY, "timestamp"]))
+    return distinct_records(
+        parsed.select(*RECORD_KEY, "timestamp", "time", "course_id", "host", "error", line)
+    )
+
+
 def click_batch_handler(
     spark: SparkSession,
     tables: ClickJobTables,
     preview_rows: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
 ):
-    """The per-batch step of the click job (see module docstring).
+    """The per-batch step of the click job, over :func:`parsed_records`.
 
     Both counters derive from one small aggregate per (broker minute, day,
     host, course).  Every ``compact_every`` batches the counter tables fold
@@ -91,21 +107,10 @@ def click_batch_handler(
     search = tables.counter(spark, "search")
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        keep = [*RECORD_KEY, "timestamp"]
-        error = F.col("error")
-        # Cache only what the writes below need; the raw line is kept for
-        # rejected records alone.
-        parsed = (
-            ops.with_host(ops.parse_access_log(records, keep=keep))
-            .select(
-                *keep, "time", "course_id", "host", "error",
-                F.when(error.isNotNull(), F.col("line")).alias("line"),
-            )
-            .persist()
-        )
+        parsed = records.persist()
         fine = None
         try:
-            write_batch(ops.quarantine(parsed, keep), tables.quarantine, batch_id)
+            write_batch(ops.quarantine(parsed, [*RECORD_KEY, "timestamp"]), tables.quarantine, batch_id)
             clicks = ops.course_clicks(parsed).withColumn("batch_start", batch_minute())
             fine = (
                 ops.with_day(clicks)
@@ -157,9 +162,8 @@ def click_stats_job(
         tables.counter(spark, "course").seed(stored_course)
     if stored_search is not None:
         tables.counter(spark, "search").seed(stored_search)
-    deduped = distinct_records(records.where(F.col("topic").isin(list(WEBLOG_TOPICS))))
     return run_batches(
-        deduped,
+        parsed_records(records.where(F.col("topic").isin(list(WEBLOG_TOPICS)))),
         click_batch_handler(spark, tables, preview_rows, compact_every),
         checkpoint=tables.checkpoint,
         trigger=trigger or REPLAY,
@@ -215,11 +219,17 @@ def batch_deltas(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
     )
 
 
+def weblog_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed access-log records as a stream of bounded micro-batches."""
+    path = table_glob(folder, "log_messages")
+    return message_stream(spark, path, WEBLOG_TOPICS, max_bytes_per_trigger=BACKLOG_PER_BATCH)
+
+
 def _replay_click_job(spark: SparkSession, folder: str, name: str) -> ClickJobTables:
     tables = ClickJobTables(new_job_dir(spark, name))
     click_stats_job(
         spark,
-        message_stream(spark, table_glob(folder, "log_messages"), WEBLOG_TOPICS),
+        weblog_backlog(spark, folder),
         tables,
         stored_course=read_table(spark, folder, "course_counts"),
         stored_search=read_table(spark, folder, "referral_counts"),
@@ -243,22 +253,21 @@ def quarantined_lines(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
     return read_parquet_or_empty(spark, tables.quarantine, QUARANTINE_SCHEMA + ", batch_id BIGINT")
 
 
-def click_rows_stream(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Streaming click rows: de-duplicated weblog records, parsed, course not 0."""
-    deduped = distinct_records(records.where(F.col("topic").isin(list(WEBLOG_TOPICS))))
-    return ops.course_clicks(ops.parse_access_log(deduped, keep=keep))
+def click_rows_stream(records: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every click (course not 0) once, from weblog records.
 
+    Only clicks, with these columns, reach the de-duplication state.
+    """
+    weblog = records.where(F.col("topic").isin(list(WEBLOG_TOPICS)))
+    clicks = ops.course_clicks(ops.parse_access_log(weblog))
+    return distinct_records(clicks.select(*RECORD_KEY, *columns)).select(*columns)
 
-def running_course_clicks(
-    spark: SparkSession, folder: str, trigger: dict | None = None, root: str | None = None
-) -> DataFrame:
-    """Running clicks per course since the stream started (update mode,
-    totals kept in the state store, resumable from the checkpoint in
-    ``root``; a fresh job folder when it is not given)."""
-    root = root or new_job_dir(spark, "running_course_clicks")
-    records = message_stream(spark, table_glob(folder, "log_messages"), WEBLOG_TOPICS)
-    running_count_job(
-        click_rows_stream(records).select("course_id"),
+
+def running_clicks_job(records: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Keep running clicks per course over the stream ``records``: each batch
+    writes the totals it changed under ``root``."""
+    return running_count_job(
+        click_rows_stream(records, ["course_id"]),
         ["course_id"],
         out=root,
         checkpoint=f"{root}/checkpoint",
@@ -267,56 +276,63 @@ def running_course_clicks(
         trigger=trigger,
         preview_rows=None,
     )
+
+
+def running_course_clicks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Running clicks per course since the stream started (update mode,
+    totals kept in the state store, resumable from the checkpoint in
+    ``root``; a fresh job folder when it is not given)."""
+    root = root or new_job_dir(spark, "running_course_clicks")
+    running_clicks_job(weblog_backlog(spark, folder), root)
     return latest_versions(spark, f"{root}/versions", "course_id INT, clicks BIGINT", ["course_id"], ["clicks"])
 
 
 WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, course_id INT, clicks BIGINT"
 
 
-def sliding_course_clicks(
-    spark: SparkSession, folder: str, trigger: dict | None = None
-) -> DataFrame:
+def sliding_clicks_job(records: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Write each batch's clicks per course and sliding window under ``root``;
+    a window's count is the sum over batches."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        write_batch(ops.windowed_course_counts(df, "30 seconds", "10 seconds"), f"{root}/windows", batch_id)
+
+    clicks = click_rows_stream(records, ["millis", "course_id"])
+    return run_batches(clicks, handle, checkpoint=f"{root}/checkpoint", trigger=trigger)
+
+
+def sliding_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per course over 30-second windows sliding by 10 seconds of log
     time, from the weblog topics read as a stream.  Every click counts,
     however late: each batch writes partial window counts that are summed."""
     root = new_job_dir(spark, "sliding_course_clicks")
-    records = message_stream(spark, table_glob(folder, "log_messages"), WEBLOG_TOPICS)
-    out = f"{root}/windows"
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(ops.windowed_course_counts(df, "30 seconds", "10 seconds"), out, batch_id)
-
-    run_batches(
-        click_rows_stream(records).select("millis", "course_id"),
-        handle,
-        checkpoint=f"{root}/checkpoint",
-        trigger=trigger,
-    )
+    sliding_clicks_job(weblog_backlog(spark, folder), root)
     return summed_partials(
-        spark, out, WINDOW_SCHEMA, ["window_start", "window_end", "course_id"], "clicks"
+        spark, f"{root}/windows", WINDOW_SCHEMA, ["window_start", "window_end", "course_id"], "clicks"
     ).select("window_start", "window_end", "course_id", "clicks")
 
 
-def dedup_message_records(
-    spark: SparkSession, folder: str, trigger: dict | None = None, root: str | None = None
-) -> DataFrame:
-    """Write every broker record once to a table, whatever the redeliveries.
+def dedup_records_job(records: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Write every record of a stream once to the table ``root``/records.
 
     The file sink commits each batch through its metadata log, so a restart
     from the checkpoint neither loses nor repeats files; readers of the
     table see committed batches only.
     """
-    root = root or new_job_dir(spark, "dedup_message_records")
-    stream = distinct_records(message_stream(spark, table_glob(folder, "log_messages")))
-    q = (
-        stream.writeStream.format("parquet")
+    writer = (
+        distinct_records(records).writeStream.format("parquet")
         .option("path", f"{root}/records")
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(**(trigger or REPLAY))
-        .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    with rocksdb_state(records.sparkSession):
+        return writer.start()
+
+
+def dedup_message_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every landed broker record once, whatever the redeliveries."""
+    root = root or new_job_dir(spark, "dedup_message_records")
+    path = table_glob(folder, "log_messages")
+    finish(dedup_records_job(message_stream(spark, path, max_bytes_per_trigger=BACKLOG_PER_BATCH), root))
     return spark.read.parquet(f"{root}/records")

@@ -27,8 +27,7 @@ def blocklist_filter_job(
 ):
     """Drop visit lines whose name is listed; pass the others unchanged.
 
-    ``blocklist`` is a static table, de-duplicated once and broadcast when
-    its size is within the bound.  Malformed lines (no second field) go to a
+    ``blocklist`` is a static table, de-duplicated once; Spark picks the join.  Malformed lines (no second field) go to a
     quarantine table with their reason before the join, since a NULL key
     would pass the anti join.  Passed lines are written per batch id.
     Live: ``trigger=EVERY_5_SECONDS``.
@@ -51,14 +50,14 @@ def blocklist_filter_job(
 
 
 def blocklist_filter_stream(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = 10
+    spark: SparkSession, folder: str, preview_rows: int | None = 10
 ) -> DataFrame:
     """Replay the landed visit lines through the blocklist filter; the lines
     that passed."""
     root = new_job_dir(spark, "blocklist_filter_stream")
     visits = landed_stream(spark, table_glob(folder, "visit_lines"), VISIT_LINE_SCHEMA)
     blocklist_filter_job(
-        visits, read_table(spark, folder, "blocklist"), root, trigger=trigger, preview_rows=preview_rows
+        visits, read_table(spark, folder, "blocklist"), root, preview_rows=preview_rows
     )
     return read_parquet_or_empty(spark, f"{root}/passed", PASSED_SCHEMA + ", batch_id BIGINT").select(
         "arrived_at", "value"
@@ -82,11 +81,11 @@ def transform_each_batch(
     return run_batches(stream, handle, checkpoint=f"{root}/checkpoint", trigger=trigger or REPLAY)
 
 
-def batch_transform(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def batch_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Key every batch of visit lines by name with a per-batch function."""
     root = new_job_dir(spark, "batch_transform")
     visits = landed_stream(spark, table_glob(folder, "visit_lines"), VISIT_LINE_SCHEMA)
-    transform_each_batch(visits, V.key_visits, root, trigger=trigger)
+    transform_each_batch(visits, V.key_visits, root)
     return read_parquet_or_empty(
         spark,
         f"{root}/out",

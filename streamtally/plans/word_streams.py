@@ -1,21 +1,23 @@
 """Word-count stream jobs over text lines, agent events and chat messages.
 
-Each job reads its landed table as a stream and runs the same code a live
-source would feed.  Batch membership is computed from the arrival time
-column (epoch-aligned 5-second intervals), so a replay gives exactly the
-counts the live 5-second trigger produces, whatever the micro-batches.
-Live use: pass a live stream (socket, directory, broker) to the ``*_job``
-functions with ``trigger=EVERY_5_SECONDS``.
+Functions named ``*_job`` take a stream (socket, directory, broker or landed
+table) and return its query; with ``trigger=EVERY_5_SECONDS`` they run live.
+Functions that take ``(spark, folder)`` replay a landed table through the same
+code to its end and return the result.  A replay computes batches from the
+arrival time (epoch-aligned 5-second intervals), so its counts do not depend
+on how the table is cut into micro-batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import strip_controls, utf8_text
 from streamtally.operators import words as W
@@ -24,15 +26,18 @@ from streamtally.sources.streams import landed_stream, message_stream
 from streamtally.sources.tables import (
     AGENT_EVENT_SCHEMA,
     ALL_TOPICS,
+    RECORD_KEY,
     TEXT_LINE_SCHEMA,
     read_table,
     table_glob,
     unique_topics,
 )
 from streamtally.streaming.jobs import (
+    BatchHandler,
     console_preview,
     interval_word_count_job,
     interval_word_counts,
+    preview_intervals,
     run_batches,
     summed_partials,
 )
@@ -70,7 +75,6 @@ def _word_count_replay(
     stream: DataFrame,
     ts_col: str,
     text_col: str,
-    trigger: dict | None,
     preview_rows: int | None,
     **kwargs: Any,
 ) -> DataFrame:
@@ -82,7 +86,6 @@ def _word_count_replay(
         seconds=BATCH_SECONDS,
         out=f"{root}/counts",
         checkpoint=f"{root}/checkpoint",
-        trigger=trigger,
         preview_rows=preview_rows,
         **kwargs,
     )
@@ -90,16 +93,16 @@ def _word_count_replay(
 
 
 def socket_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
+    spark: SparkSession, folder: str, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of socket lines."""
     return _word_count_replay(
-        spark, "socket_word_count", socket_lines(spark, folder), "arrived_at", "value", trigger, preview_rows
+        spark, "socket_word_count", socket_lines(spark, folder), "arrived_at", "value", preview_rows
     )
 
 
 def file_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
+    spark: SparkSession, folder: str, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of lines from landed files.
 
@@ -108,42 +111,63 @@ def file_word_count(
     present before the start.
     """
     return _word_count_replay(
-        spark, "file_word_count", socket_lines(spark, folder, "file:"), "arrived_at", "value", trigger, preview_rows
+        spark, "file_word_count", socket_lines(spark, folder, "file:"), "arrived_at", "value", preview_rows
     )
 
 
 def sql_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None,
-    preview_rows: int | None = SQL_PREVIEW_ROWS,
+    spark: SparkSession, folder: str, preview_rows: int | None = SQL_PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch, counted with SQL over the view
     ``words`` that holds each batch's tokens."""
     return _word_count_replay(
-        spark, "sql_word_count", socket_lines(spark, folder), "arrived_at", "value", trigger,
-        preview_rows, sql_view="words",
+        spark, "sql_word_count", socket_lines(spark, folder), "arrived_at", "value", preview_rows,
+        sql_view="words",
     )
 
 
+def sql_word_count_job(
+    lines: DataFrame, query: str, checkpoint: str, *, trigger: dict | None = None,
+    handle_result: BatchHandler | None = None,
+) -> StreamingQuery:
+    """Run the SQL ``query`` over every micro-batch of ``lines``, whose tokens
+    form the view ``words(word)``.
+
+    Each result goes to ``handle_result``, or is printed with the time of its
+    batch.
+    """
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        W.words(df, "value").createOrReplaceTempView("words")
+        result = df.sparkSession.sql(query)
+        if handle_result:
+            handle_result(result, batch_id)
+        else:
+            console_preview(result, batch_id, SQL_PREVIEW_ROWS)
+
+    return run_batches(lines, handle, checkpoint=checkpoint, trigger=trigger)
+
+
 def first_rows_per_batch(counts: DataFrame, n: int) -> DataFrame:
     """At most ``n`` rows of each batch (the most frequent words first)."""
     return W.top_k(counts, ["batch_start"], n).drop("rank")
 
 
-def batch_preview(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def batch_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 10 rows of each batch's word counts, as printed per batch."""
-    counts = socket_word_count(spark, folder, trigger, preview_rows=PREVIEW_ROWS)
+    counts = socket_word_count(spark, folder, preview_rows=PREVIEW_ROWS)
     return first_rows_per_batch(counts, PREVIEW_ROWS).select("batch_start", "word", "total")
 
 
-def batch_table_preview(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def batch_table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 20 rows of each batch's SQL word counts, shown per batch."""
-    counts = sql_word_count(spark, folder, trigger, preview_rows=SQL_PREVIEW_ROWS)
+    counts = sql_word_count(spark, folder, preview_rows=SQL_PREVIEW_ROWS)
     return first_rows_per_batch(counts, SQL_PREVIEW_ROWS).select("batch_start", "word", "total")
 
 
-def top_words_per_batch(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def top_words_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most frequent words of every 5-second batch, ranked."""
-    counts = socket_word_count(spark, folder, trigger, preview_rows=None)
+    counts = socket_word_count(spark, folder, preview_rows=None)
     return W.top_k(counts, ["batch_start"], TOP_WORDS_PER_BATCH)
 
 
@@ -153,12 +177,12 @@ def agent_texts(events: DataFrame) -> DataFrame:
 
 
 def agent_push_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
+    spark: SparkSession, folder: str, preview_rows: int | None = PREVIEW_ROWS
 ) -> DataFrame:
     """Word counts per 5-second batch of landed agent events."""
     events = landed_stream(spark, table_glob(folder, "agent_events"), AGENT_EVENT_SCHEMA)
     return _word_count_replay(
-        spark, "agent_push_word_count", agent_texts(events), "landed_at", "text", trigger, preview_rows
+        spark, "agent_push_word_count", agent_texts(events), "landed_at", "text", preview_rows
     )
 
 
@@ -204,68 +228,94 @@ def agent_pull_word_count(
     )
 
 
-def message_text_stream(
-    spark: SparkSession, folder: str, topics: Iterable[str], column: str
+def message_texts(records: DataFrame, column: str) -> DataFrame:
+    """Broker records, each once, with ``column`` decoded as ``text``."""
+    return distinct_records(records).select("timestamp", utf8_text(column).alias("text"))
+
+
+def topic_word_count_job(
+    records: DataFrame, column: str, root: str, *, trigger: dict | None = None,
+    preview_rows: int | None = PREVIEW_ROWS,
+) -> StreamingQuery:
+    """Word counts of the ``value`` or ``key`` of broker records per 5 seconds
+    of broker time, written under ``root``.
+
+    Live, ``records`` comes from
+    :func:`streamtally.sources.streams.kafka_message_stream`, which takes the
+    topics and the consumer group.
+    """
+    return interval_word_count_job(
+        message_texts(records, column), ts_col="timestamp", text_col="text", seconds=BATCH_SECONDS,
+        out=f"{root}/counts", checkpoint=f"{root}/checkpoint", trigger=trigger, preview_rows=preview_rows,
+    )
+
+
+def _topic_word_count(
+    spark: SparkSession, folder: str, topics: Iterable[str], column: str, preview_rows: int | None
 ) -> DataFrame:
-    """De-duplicated records of ``topics`` with ``column`` decoded as ``text``."""
+    root = new_job_dir(spark, f"topic_{column}_word_count")
     records = message_stream(spark, table_glob(folder, "log_messages"), unique_topics(topics))
-    return distinct_records(records).select("timestamp", utf8_text(column).alias("text"))
+    topic_word_count_job(records, column, root, preview_rows=preview_rows)
+    return interval_word_counts(spark, f"{root}/counts")
 
 
 def topic_value_word_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ("chat",),
-    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
+    preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Word counts of message values per 5-second batch of broker time."""
-    texts = message_text_stream(spark, folder, topics, "value")
-    return _word_count_replay(spark, "topic_value_word_count", texts, "timestamp", "text", trigger, preview_rows)
+    return _topic_word_count(spark, folder, topics, "value", preview_rows)
 
 
 def topic_key_word_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ("chat",),
-    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
+    preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Word counts of message keys per 5-second batch; NULL keys add nothing."""
-    texts = message_text_stream(spark, folder, topics, "key")
-    return _word_count_replay(spark, "topic_key_word_count", texts, "timestamp", "text", trigger, preview_rows)
+    return _topic_word_count(spark, folder, topics, "key", preview_rows)
+
+
+def message_count_job(
+    records: DataFrame, root: str, *, trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS
+) -> StreamingQuery:
+    """Write each batch's broker records per 5 seconds of broker time under
+    ``root``; an interval's count is the sum over batches."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        start = W.interval_start("timestamp", BATCH_SECONDS).alias("batch_start")
+        counts = df.groupBy(start).agg(F.count(F.lit(1)).alias("messages")).persist()
+        try:
+            write_batch(counts, f"{root}/counts", batch_id)
+            if preview_rows:
+                preview_intervals(counts, preview_rows)
+        finally:
+            counts.unpersist()
+
+    records = distinct_records(records).select("timestamp")
+    return run_batches(records, handle, checkpoint=f"{root}/checkpoint", trigger=trigger)
 
 
 def topic_message_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = ALL_TOPICS,
-    trigger: dict | None = None, preview_rows: int | None = PREVIEW_ROWS,
+    preview_rows: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Records per 5-second batch of broker time, with 0 for empty batches
     from the first batch to the last."""
     root = new_job_dir(spark, "topic_message_count")
     records = message_stream(spark, table_glob(folder, "log_messages"), unique_topics(topics))
-    out = f"{root}/counts"
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        counts = df.groupBy(W.interval_start("timestamp", BATCH_SECONDS).alias("batch_start")).agg(
-            F.count(F.lit(1)).alias("messages")
-        )
-        write_batch(counts, out, batch_id)
-        if preview_rows:
-            console_preview(counts, batch_id, preview_rows)
-
-    run_batches(
-        distinct_records(records).select("timestamp"), handle,
-        checkpoint=f"{root}/checkpoint", trigger=trigger,
-    )
-    totals = summed_partials(spark, out, "batch_start TIMESTAMP, messages BIGINT", ["batch_start"], "messages")
+    message_count_job(records, root, preview_rows=preview_rows)
+    schema = "batch_start TIMESTAMP, messages BIGINT"
+    totals = summed_partials(spark, f"{root}/counts", schema, ["batch_start"], "messages")
     return fill_idle_intervals(totals, "batch_start", BATCH_SECONDS, "messages")
 
 
-def stateful_word_count(
-    spark: SparkSession, folder: str, trigger: dict | None = None, root: str | None = None
-) -> DataFrame:
+def stateful_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running word totals since the first start; every total is emitted
     each batch and the state resumes from the checkpoint."""
     root = root or new_job_dir(spark, "stateful_word_count")
     tokens = W.words(socket_lines(spark, folder), "value")
     running_count_job(
-        tokens, ["word"], out=root, checkpoint=f"{root}/checkpoint", mode="complete",
-        trigger=trigger, preview_rows=10,
+        tokens, ["word"], out=root, checkpoint=f"{root}/checkpoint", mode="complete", preview_rows=10
     )
     return read_parquet_or_empty(spark, f"{root}/current", "word STRING, total BIGINT")
 
@@ -273,105 +323,117 @@ def stateful_word_count(
 WINDOW_COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, total BIGINT"
 
 
-def window_word_count(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
-    """Every 10 seconds, the word counts of the last 30 seconds of socket
-    lines; late lines still count (partial window counts are summed)."""
-    root = new_job_dir(spark, "window_word_count")
-    out = f"{root}/windows"
+def window_word_count_job(lines: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Write each batch's word counts per 30-second window, sliding by 10
+    seconds, under ``root``; a window's count is the sum over batches."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(
-            W.words_per_sliding_window(df, "arrived_at", WINDOW_LENGTH, WINDOW_SLIDE), out, batch_id
-        )
+        counts = W.words_per_sliding_window(df, "arrived_at", WINDOW_LENGTH, WINDOW_SLIDE)
+        write_batch(counts, f"{root}/windows", batch_id)
 
-    run_batches(
-        socket_lines(spark, folder).select("arrived_at", "value"), handle,
-        checkpoint=f"{root}/checkpoint", trigger=trigger,
-    )
+    lines = lines.select("arrived_at", "value")
+    return run_batches(lines, handle, checkpoint=f"{root}/checkpoint", trigger=trigger)
+
+
+def window_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 10 seconds, the word counts of the last 30 seconds of socket
+    lines; late lines still count (partial window counts are summed)."""
+    root = new_job_dir(spark, "window_word_count")
+    window_word_count_job(socket_lines(spark, folder), root)
     return summed_partials(
-        spark, out, WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "word"], "total"
+        spark, f"{root}/windows", WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "word"], "total"
     ).select("window_start", "window_end", "word", "total")
 
 
-def top_window_words(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def top_window_words(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent words of every sliding window."""
-    return W.top_k(window_word_count(spark, folder, trigger), ["window_start"], TOP_WORDS_PER_WINDOW)
+    return W.top_k(window_word_count(spark, folder), ["window_start"], TOP_WORDS_PER_WINDOW)
 
 
-# State groups per chat word in the running fold (spreads a hot word).
-STATE_SALT_BUCKETS = 4
+def word_state_job(
+    records: DataFrame, root: str, *, groups_per_word: int = 4, trigger: dict | None = None
+) -> StreamingQuery:
+    """Fold the words of broker values into a running state per word.
 
-
-def custom_state_update(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
-    """Running word state over chat values, folded by a user function (new
-    occurrences summed onto the previous state or zero).
-
-    The fold is a sum, so each word's tokens are spread over a few state
-    groups by a hash of their record and position, and the groups' states
-    are added on read; a word with a large share of all tokens is then
-    folded by several tasks.
+    Words are counted per message before the fold.  As the fold is a sum, each
+    word's counts are spread over ``groups_per_word`` state groups by a hash of
+    their record, and the groups' states are added on read.  Raise the number
+    if a few words hold much of the text; a job keeps the one it started with.
     """
-    root = new_job_dir(spark, "custom_state_update")
-    records = message_stream(spark, table_glob(folder, "log_messages"), ["chat"])
-    texts = distinct_records(records).select(
-        "topic", "partition", "offset", utf8_text("value").alias("text")
-    )
-    tokens = W.explode_words(texts, "text", ["topic", "partition", "offset"]).select(
-        "word",
-        F.lit(1).cast("bigint").alias("n"),
-        F.pmod(F.xxhash64("topic", "partition", "offset", "pos"), F.lit(STATE_SALT_BUCKETS)).alias("salt"),
+    texts = distinct_records(records).select(*RECORD_KEY, utf8_text("value").alias("text"))
+    counts = W.words_per_line(texts, "text", RECORD_KEY).select(
+        "word", "n", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(groups_per_word)).alias("salt")
     )
-    folded_state_job(
-        tokens, "word", "n", sum_onto_previous, out=f"{root}/states", salt="salt",
+    return folded_state_job(
+        counts, "word", "n", sum_onto_previous, out=f"{root}/states", salt="salt",
         checkpoint=f"{root}/checkpoint", trigger=trigger, preview_rows=None,
     )
+
+
+def custom_state_update(spark: SparkSession, folder: str, groups_per_word: int = 4) -> DataFrame:
+    """Running word state over chat values, folded by a user function (new
+    occurrences summed onto the previous state or zero)."""
+    root = new_job_dir(spark, "custom_state_update")
+    records = message_stream(spark, table_glob(folder, "log_messages"), ["chat"])
+    word_state_job(records, root, groups_per_word=groups_per_word)
     return folded_states(spark, f"{root}/states", "word")
 
 
+def jdbc_word_count_job(
+    lines: DataFrame, url: str, table: str, checkpoint: str, *,
+    properties: dict | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append the word counts of every micro-batch to a relational table: one
+    row (word, wordcount) for each word in the batch.  A failed write fails
+    the batch."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        counts = W.count_words(W.words(df, "value"), total="wordcount")
+        jdbc_append(counts, url, table, properties)
+
+    return run_batches(lines, handle, checkpoint=checkpoint, trigger=trigger)
+
+
 def jdbc_word_count(
     spark: SparkSession,
     folder: str,
     url: str | None = None,
     table: str = "wordcount",
     properties: dict | None = None,
-    trigger: dict | None = None,
+    read_parts: list[str] | None = None,
 ) -> DataFrame:
     """Append each 5-second batch's word counts to a relational table, one
     row (word, wordcount) per word and batch, and read the table back.
 
-    Without ``url`` an embedded in-memory database private to this process
-    is used, which suits a single machine only.
+    A replayed batch may be spread over micro-batches, so rows are appended
+    once the counts of all are complete.  ``read_parts`` are SQL conditions that
+    part the table, each read by a task of its own.  Without ``url`` an embedded
+    in-memory database private to this process is used, which suits a single
+    machine only.
     """
     props = dict(properties or {})
     if url is None:
-        import uuid
-
         url = f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex};create=true"
         props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
-
-    def to_table(counts: DataFrame, batch_id: int) -> None:
-        jdbc_append(counts.select("word", F.col("total").alias("wordcount")), url, table, props)
-
-    root = new_job_dir(spark, "jdbc_word_count")
-    interval_word_count_job(
-        socket_lines(spark, folder), ts_col="arrived_at", text_col="value", seconds=BATCH_SECONDS,
-        out=f"{root}/counts", checkpoint=f"{root}/checkpoint", trigger=trigger,
-        preview_rows=None, on_counts=to_table,
-    )
-    return spark.read.jdbc(url, table, properties=props).select(
-        "word", F.col("wordcount").cast("bigint").alias("wordcount")
+    counts = _word_count_replay(
+        spark, "jdbc_word_count", socket_lines(spark, folder), "arrived_at", "value", None
     )
+    jdbc_append(counts.select("word", F.col("total").alias("wordcount")), url, table, props)
+    back = spark.read.jdbc(url, table, predicates=read_parts, properties=props)
+    return back.select("word", F.col("wordcount").cast("bigint").alias("wordcount"))
 
 
 class ParquetFileWriter(PartitionWriter):
     """Example user writer: one Parquet file per partition and batch.
 
     Set-up (opening the file system and the writer) happens once per
-    partition; rows are buffered into Arrow batches.  The file name is fixed
-    by batch and partition, so a retried task replaces its own file.
+    partition; rows are buffered into Arrow batches.  Each run of a batch
+    writes to a folder of its own, named by ``attempt``, where a retried task
+    replaces its own file.
     """
 
-    def __init__(self, directory: str, schema: str, rows_per_batch: int = 10_000):
+    def __init__(self, directory: str, schema: str, attempt: str, rows_per_batch: int = 10_000):
+        self.attempt = attempt
         self.directory = directory.rstrip("/")
         self.schema = schema
         self.rows_per_batch = rows_per_batch
@@ -391,7 +453,7 @@ class ParquetFileWriter(PartitionWriter):
         if uri.startswith("file:"):
             uri = "/" + uri[len("file:"):].lstrip("/")
         fs, base = pafs.FileSystem.from_uri(uri)
-        folder = f"{base}/batch_id={batch_id}"
+        folder = f"{base}/batch_id={batch_id}/attempt={self.attempt}"
         fs.create_dir(folder, recursive=True)
         schema = self._arrow_schema()
         sink = fs.open_output_stream(f"{folder}/part-{partition_id:05d}.parquet")
@@ -420,20 +482,37 @@ class ParquetFileWriter(PartitionWriter):
         handle["sink"].close()
 
 
-def batch_partition_writer(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+WRITTEN_SCHEMA = "batch_start TIMESTAMP, word STRING, total BIGINT"
+
+
+def write_partition_files(counts: DataFrame, batch_id: int, root: str) -> None:
+    """Write a batch of word counts with :class:`ParquetFileWriter`, then name
+    this run as the one that counts, so files of earlier runs are ignored."""
+    attempt = f"run-{uuid.uuid4().hex}"
+    write_partitions(counts, ParquetFileWriter(f"{root}/files", WRITTEN_SCHEMA, attempt), batch_id)
+    done = counts.sparkSession.createDataFrame([(attempt,)], "attempt STRING")
+    write_batch(done, f"{root}/finished", batch_id)
+
+
+def read_partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every batch's last finished run."""
+    written = read_parquet_or_empty(spark, f"{root}/files", WRITTEN_SCHEMA + ", batch_id BIGINT, attempt STRING")
+    finished = read_parquet_or_empty(spark, f"{root}/finished", "attempt STRING, batch_id BIGINT")
+    return written.join(finished, ["batch_id", "attempt"], "left_semi").select(
+        "batch_start", "word", "total", "batch_id"
+    )
+
+
+def batch_partition_writer(spark: SparkSession, folder: str) -> DataFrame:
     """Run a user writer on every partition of every batch of socket word
     counts, and read back what it wrote."""
     root = new_job_dir(spark, "batch_partition_writer")
-    writer = ParquetFileWriter(f"{root}/written", "batch_start TIMESTAMP, word STRING, total BIGINT")
 
-    def write_each_partition(counts: DataFrame, batch_id: int) -> None:
-        write_partitions(counts, writer, batch_id)
+    def write(counts: DataFrame, batch_id: int) -> None:
+        write_partition_files(counts, batch_id, f"{root}/written")
 
     interval_word_count_job(
         socket_lines(spark, folder), ts_col="arrived_at", text_col="value", seconds=BATCH_SECONDS,
-        out=f"{root}/counts", checkpoint=f"{root}/checkpoint", trigger=trigger,
-        preview_rows=None, on_counts=write_each_partition,
-    )
-    return read_parquet_or_empty(
-        spark, f"{root}/written", "batch_start TIMESTAMP, word STRING, total BIGINT, batch_id BIGINT"
+        out=f"{root}/counts", checkpoint=f"{root}/checkpoint", preview_rows=None, on_counts=write,
     )
+    return read_partition_files(spark, f"{root}/written")

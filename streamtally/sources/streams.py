@@ -27,16 +27,20 @@ def landed_stream(
     schema: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Stream the files of a landed table (a directory or a glob).
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds how many a
-    micro-batch takes, which is how a job pulls at its own pace.
+    Files are taken oldest first.  ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds what a micro-batch
+    takes, which is how a job pulls at its own pace; give one of them.
     """
     reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.load(path)
 
 
@@ -78,11 +82,11 @@ def message_stream(
     spark: SparkSession,
     path: str,
     topics: Iterable[str] | None = None,
-    *,
-    max_files_per_trigger: int | None = None,
+    **admission: int | None,
 ) -> DataFrame:
-    """Broker records replayed from a landed message table, topic-filtered."""
-    df = landed_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    """Broker records replayed from a landed message table, topic-filtered;
+    ``admission`` limits are those of :func:`landed_stream`."""
+    df = landed_stream(spark, path, MESSAGE_SCHEMA, **admission)
     if topics is not None:
         df = df.where(F.col("topic").isin(unique_topics(topics)))
     return df

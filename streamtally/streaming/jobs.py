@@ -17,14 +17,16 @@ triggers fire on processing time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators.words import interval_start, words, words_per_interval
+from streamtally.operators.words import interval_start, top_k, words, words_per_interval
 from streamtally.streaming.storage import read_parquet_or_empty, write_batch
 
 # Process everything available now, in as many micro-batches as the source
@@ -36,6 +38,27 @@ EVERY_MINUTE = {"processingTime": "60 seconds"}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextlib.contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB (off the heap,
+    spilling to local disk), unless the session chose a state store itself."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    if chosen and not chosen.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if chosen:
+            spark.conf.set(STATE_STORE, chosen)
+        else:
+            spark.conf.unset(STATE_STORE)
+
 
 def start_batches(
     stream: DataFrame,
@@ -55,7 +78,8 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with rocksdb_state(stream.sparkSession):
+        return writer.start()
 
 
 def finish(query: StreamingQuery) -> None:
@@ -67,7 +91,8 @@ def finish(query: StreamingQuery) -> None:
 
 
 def run_batches(stream: DataFrame, handler: BatchHandler, **kwargs) -> StreamingQuery:
-    """Start and, for a :data:`REPLAY` trigger, run to completion."""
+    """Start ``stream``.  With :data:`REPLAY`, the default, the query has
+    finished when this returns; with a live trigger it is running."""
     q = start_batches(stream, handler, **kwargs)
     if (kwargs.get("trigger") or REPLAY).get("availableNow"):
         finish(q)
@@ -84,6 +109,22 @@ def console_preview(df: DataFrame, batch_id: int, rows: int, label: str | None =
     df.show(rows, truncate=False)
 
 
+def preview_intervals(counts: DataFrame, rows: int, start: str = "batch_start") -> None:
+    """Print up to ``rows`` rows of every interval in ``counts``, each interval
+    as a table labelled with its start.
+
+    Rows are picked in the cluster and fetched one partition at a time.
+    """
+    others = [c for c in counts.columns if c != start]
+    if "word" in others:
+        counts = top_k(counts, [start], rows, total=others[-1]).drop("rank")
+    shown = counts.select(F.date_format(start, "yyyy-MM-dd HH:mm:ss").alias("label"), *others).orderBy("label")
+    line = "-" * 43
+    for label, group in groupby(shown.toLocalIterator(), key=lambda row: row["label"]):
+        table = "\n".join("\t".join(str(row[c]) for c in others) for row in group)
+        print(f"{line}\nTime: {label}\n{line}\n" + "\t".join(others) + f"\n{table}", flush=True)
+
+
 def summed_partials(
     spark: SparkSession, path: str, schema: str, keys: Sequence[str], value: str
 ) -> DataFrame:
@@ -122,10 +163,11 @@ def interval_word_count_job(
     every interval.
 
     Each micro-batch writes its partial counts ``(batch_start, word, total)``
-    under its batch id and prints a preview.  With ``sql_view`` the batch's
-    tokens are exposed as a temporary view of that name,
-    ``(batch_start, word)``, and counted with SQL.  ``on_counts`` receives
-    each batch's counts for an extra sink.
+    under its batch id and prints up to ``preview_rows`` rows of each interval.
+    With ``sql_view`` the tokens are exposed as a temporary view of that name,
+    ``(batch_start, word)``, and counted with SQL: a replayed micro-batch holds
+    many intervals.  ``on_counts`` receives each micro-batch's counts for an
+    extra sink.
     """
 
     def handle(df: DataFrame, batch_id: int) -> None:
@@ -148,7 +190,7 @@ def interval_word_count_job(
             if on_counts is not None:
                 on_counts(counts, batch_id)
             if preview_rows:
-                console_preview(counts, batch_id, preview_rows)
+                preview_intervals(counts, preview_rows)
         finally:
             counts.unpersist()
 

@@ -12,8 +12,7 @@
 The state lives in the checkpoint, so a restart resumes the totals.  A
 stateful query's shuffle partition count is fixed by its first checkpoint;
 set ``spark.sql.shuffle.partitions`` for the target size before the first
-start, and use the RocksDB state store for large key sets
-(:func:`use_rocksdb_state`).
+start.  State is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
@@ -29,18 +28,6 @@ from streamtally.streaming.jobs import console_preview, run_batches
 from streamtally.streaming.storage import read_parquet_or_empty, write_batch
 from streamtally.workers import ensure_importable
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless
-    the session already chose a state store.  Affects queries started later."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def running_count_job(
     stream: DataFrame,
     keys: Sequence[str],

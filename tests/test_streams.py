@@ -74,7 +74,7 @@ def test_click_batch_replay_and_torn_write(spark, tiny, scratch):
     tables.counter(spark, "course").seed(read_table(spark, tiny, "course_counts"))
     tables.counter(spark, "search").seed(read_table(spark, tiny, "referral_counts"))
     records = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(tiny, "log_messages.parquet"))
-    batch = records.where("topic IN ('weblog', 'weblog_backfill')").dropDuplicates(["topic", "partition", "offset"])
+    batch = CS.parsed_records(records.where("topic IN ('weblog', 'weblog_backfill')"))
     handler = CS.click_batch_handler(spark, tables)
     # A crash after the course write and before the referral write ...
     tables.counter(spark, "course").add(
@@ -288,18 +288,68 @@ def test_click_deltas_and_dedup_match_reference_sql(spark, odd):
     assert rows_of_spark(CS.dedup_message_records(spark, odd)) == rows_of_sql(odd, messages_sql.DEDUP_MESSAGE_RECORDS)
 
 
-def test_stateful_job_on_rocksdb_state_store(spark, tiny, scratch):
-    from streamtally.streaming.state import use_rocksdb_state
+def test_jobs_keep_state_in_rocksdb_unless_told_otherwise(spark):
+    from streamtally.streaming.jobs import STATE_STORE, rocksdb_state
 
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    use_rocksdb_state(spark)
+    before = spark.conf.get(STATE_STORE, None)
+    with rocksdb_state(spark):
+        assert spark.conf.get(STATE_STORE).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(STATE_STORE, None) == before
+    spark.conf.set(STATE_STORE, "org.example.OwnProvider")
     try:
-        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
-        got = CS.running_course_clicks(spark, tiny, root=os.path.join(scratch, "rocks"))
-        assert rows_of_spark(got) == rows_of_sql(tiny, counters_sql.RUNNING_COURSE_CLICKS)
+        with rocksdb_state(spark):
+            assert spark.conf.get(STATE_STORE) == "org.example.OwnProvider"
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
+def test_one_row_per_word_and_interval_over_several_batches(spark, tiny, scratch):
+    folder = os.path.join(scratch, "tables")
+    land_parts(tiny, "text_lines", os.path.join(folder, "text_lines.parquet"), 3)
+    assert rows_of_spark(WS.jdbc_word_count(spark, folder)) == rows_of_sql(tiny, word_streams_sql.JDBC_WORD_COUNT)
+
+
+def test_live_jobs_over_lines_append_and_query_each_batch(spark, scratch):
+    import uuid
+
+    from streamtally.sources.streams import landed_stream
+
+    lines = os.path.join(scratch, "lines")
+    for text in ("a b a", "a c"):  # one batch each
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").parquet(lines)
+    stream = landed_stream(spark, lines, "value STRING", max_files_per_trigger=1)
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    WS.jdbc_word_count_job(stream, url, "words", f"{scratch}/cp1", properties=props)
+    back = spark.read.jdbc(url, "words", properties=props).collect()
+    assert sorted(map(tuple, back)) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
+    seen = []
+    WS.sql_word_count_job(
+        stream, "SELECT * FROM words WHERE word = 'a'", f"{scratch}/cp2",
+        handle_result=lambda result, batch: seen.append((result.columns, result.count())),
+    )
+    assert sorted(seen) == [(["word"], 1), (["word"], 2)]
+
+
+def test_rerun_batch_leaves_no_stale_partition_files(spark, scratch):
+    root, now = os.path.join(scratch, "written"), F.timestamp_seconds(F.lit(0)).alias("batch_start")
+    rows = spark.range(100).select(now, F.col("id").cast("string").alias("word"), F.lit(1).cast("long").alias("total"))
+    for parts in (8, 2):
+        WS.write_partition_files(rows.repartition(parts), 0, root)
+    assert WS.read_partition_files(spark, root).count() == 100
+
+
+def test_previews_are_labelled_with_the_batch_time(spark, tiny, capsys):
+    WS.batch_table_preview(spark, tiny)
+    shown = capsys.readouterr().out
+    starts = {r[0] for r in rows_of_sql(tiny, word_streams_sql.SOCKET_WORD_COUNT)}
+    assert shown.count("Time: ") == len(starts)
+    assert all(f"Time: {start:%Y-%m-%d %H:%M:%S}" in shown for start in starts)
+
+
+def test_words_per_line_counts_repeats(spark):
+    from streamtally.operators.words import words_per_line
+
+    df = spark.createDataFrame([(1, "b a b  b"), (2, ""), (3, "  "), (4, None)], "id int, value string")
+    got = sorted(map(tuple, words_per_line(df, keep=["id"]).collect()))
+    assert got == [(1, "", 1), (1, "a", 1), (1, "b", 3), (2, "", 1)]
