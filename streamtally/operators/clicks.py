@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.logline import (
@@ -353,13 +353,13 @@ def rejects_per_day(rejected: DataFrame, arrival_col: str = "timestamp") -> Data
 def referral_shares(fine: DataFrame) -> DataFrame:
     """Each referring host's clicks and share of its (day, course) clicks.
 
-    ``fine`` is :func:`daily_host_course_counts`; the course totals are a
-    second aggregate of it joined back on (day, course), both small.
+    ``fine`` is :func:`daily_host_course_counts`, which is small; course totals
+    are a window over it, so the log is read once.
     """
-    totals = fine.groupBy("day", "course_id").agg(F.sum("clicks").alias("course_clicks"))
+    course = Window.partitionBy("day", "course_id")
     return (
-        fine.where(F.col("host") != F.lit(""))
-        .join(totals, ["day", "course_id"])
+        fine.withColumn("course_clicks", F.sum("clicks").over(course))
+        .where(F.col("host") != F.lit(""))
         .select(
             "day",
             "course_id",

@@ -40,21 +40,6 @@ def payload_text(records: DataFrame, column: str, name: str) -> DataFrame:
     return records.select(*RECORD_KEY, utf8_text(column).alias(name))
 
 
-def epoch_interval(ts: str, seconds: int):
-    """Epoch-aligned interval start of ``ts`` as an integer number of seconds."""
-    secs = F.unix_seconds(F.col(ts))
-    return secs - F.pmod(secs, F.lit(int(seconds)))
-
-
-def counts_per_interval(
-    records: DataFrame, ts_col: str, seconds: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Rows per (``by``, interval); the interval start is ``start_s`` (epoch seconds)."""
-    return records.groupBy(*by, epoch_interval(ts_col, seconds).alias("start_s")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
 def fill_idle_intervals(
     counts: DataFrame,
     start_col: str,
@@ -92,21 +77,3 @@ def fill_idle_intervals(
         F.timestamp_seconds("start_s").alias(start_col),
         F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col),
     )
-
-
-def counts_with_idle_intervals(
-    records: DataFrame,
-    ts_col: str,
-    seconds: int,
-    labels: Sequence[str] | None = None,
-    label_col: str = "topic",
-    out_col: str = "messages",
-    start_col: str = "minute_start",
-) -> DataFrame:
-    """Rows per interval (and label) from the first to the last record,
-    with 0 for intervals that have none.  Counting is a partial aggregate."""
-    by = [label_col] if labels else []
-    counts = records.groupBy(
-        *by, F.window(F.col(ts_col), f"{int(seconds)} seconds").start.alias(start_col)
-    ).agg(F.count(F.lit(1)).alias(out_col))
-    return fill_idle_intervals(counts, start_col, seconds, out_col, labels, label_col)

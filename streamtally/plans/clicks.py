@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.logline import (
+    counter_key,
     compact_time,
     course_id,
     day_key,
@@ -200,9 +201,21 @@ def course_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clicked_keys(spark: SparkSession, folder: str, *parts: str) -> DataFrame:
+    """Distinct counter keys (``row_key``) of the clicks: the log day and
+    ``parts``, of which ``host`` leaves out clicks without a referring host.
+    Copies of a record need no removal here, as they have the same key."""
+    clicks = _clicks(spark, folder)
+    if "host" in parts:
+        clicks = ops.search_referrals(clicks)
+    keys = ops.with_day(clicks).select("day", *parts).distinct()
+    return keys.select(counter_key("day", *parts).alias("row_key"))
+
+
 def approx_daily_course_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct client IPs per (day, course)."""
-    return ops.daily_course_visitors(distinct_clicks(spark, folder, "time", "course_id", "ip"))
+    """Estimated distinct client IPs per (day, course).  Copies of a record
+    cannot change a distinct count, so they are not removed first."""
+    return ops.daily_course_visitors(_clicks(spark, folder).select("time", "course_id", "ip"))
 
 
 def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:

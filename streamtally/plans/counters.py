@@ -21,13 +21,13 @@ from streamtally.streaming.storage import new_job_dir
 
 def lookup_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored course totals for the day_course keys seen in the log."""
-    keys = C.daily_course_clicks(spark, folder).select("row_key")
+    keys = C.clicked_keys(spark, folder, "course_id")
     return lookup_counts(keys, read_table(spark, folder, "course_counts"))
 
 
 def lookup_search_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored referral totals for the day_host_course keys seen in the log."""
-    keys = C.daily_search_clicks(spark, folder).select("row_key")
+    keys = C.clicked_keys(spark, folder, "host", "course_id")
     return lookup_counts(keys, read_table(spark, folder, "referral_counts"))
 
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators.messages import (
-    counts_with_idle_intervals,
+    fill_idle_intervals,
     one_per_record,
     payload_text,
 )
 from streamtally.sources.tables import ALL_TOPICS, read_messages
+from streamtally.streaming.storage import new_job_dir
 
 
 def message_values(
@@ -32,12 +34,14 @@ def message_keys(
 
 def message_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic and broker minute, 0 for idle minutes, over the
-    whole span of the table."""
+    whole span of the table.  The counts are stored first, as filling the idle
+    minutes reads them twice."""
     topics = list(ALL_TOPICS)
     recs = one_per_record(
         read_messages(spark, folder).select("topic", "partition", "offset", "timestamp")
     )
-    return counts_with_idle_intervals(
-        recs, "timestamp", 60, labels=topics, label_col="topic",
-        out_col="messages", start_col="minute_start",
-    )
+    minute = F.window("timestamp", "1 minute").start.alias("minute_start")
+    path = new_job_dir(spark, "message_count_per_minute")
+    recs.groupBy("topic", minute).agg(F.count(F.lit(1)).alias("messages")).write.parquet(path)
+    counts = spark.read.schema("topic STRING, minute_start TIMESTAMP, messages BIGINT").parquet(path)
+    return fill_idle_intervals(counts, "minute_start", 60, "messages", topics)
