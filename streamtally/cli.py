@@ -27,6 +27,7 @@ from streamtally.plans import (
     clicks,
     counters,
     messages,
+    sessions,
     text,
     visit_stream,
     visits,
@@ -60,6 +61,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         clicks.top_courses_per_day,
         clicks.referral_share_by_host,
         clicks.course_status_daily,
+        clicks.search_phrase_clicks,
+        sessions.click_sessions,
+        sessions.related_courses,
         counters.lookup_course_clicks,
         counters.lookup_search_clicks,
         counters.course_counter_merge,
@@ -77,6 +81,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         visits.blocklist_flag,
         visits.blocked_visit_counts,
         cells.cell_upsert_current,
+        cells.counter_cell_import,
         click_stream.click_stats_stream,
         click_stream.click_batch_deltas,
         click_stream.running_course_clicks,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import split_keep_leading
+from streamtally.functions.text import split_keep_leading, strip_controls
 
 # Exact shape of the log time: yyyy-MM-dd HH:mm:ss, nothing before or after.
 LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -21,6 +21,8 @@ LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SIGNED_INT_SHAPE = r"^[+-]?[0-9]+\z"
 # A path segment cut at its last dot: the part before it must be an integer.
 COURSE_SEGMENT = r"^([+-]?[0-9]+)\.[^.]*\z"
+# A query parameter that holds what was searched for.
+PHRASE_PARAMETER = r"^(q|query|wd)(=|\z)"
 # Paths of class pages start with this prefix (no closing slash required).
 CLASS_PREFIX = "/class"
 
@@ -128,6 +130,20 @@ def referer_host(referer: Column | str) -> Column:
     return F.when(r.isNotNull(), F.coalesce(F.get(tail, 0), F.lit("")))
 
 
+def search_phrase(referer: Column | str) -> Column:
+    """What was searched for, as written in the referer's address.
+
+    The value of the first parameter named ``q``, ``query`` or ``wd`` after the
+    first ``?``, without controls and spaces at its ends and not decoded.  NULL
+    without such a parameter.
+    """
+    r = _c(referer)
+    asked = F.position(F.lit("?"), r)
+    parameters = F.split(F.when(asked > 0, F.substring(r, asked + 1, F.length(r))), "&", -1)
+    named = F.get(F.filter(parameters, lambda p: p.rlike(PHRASE_PARAMETER)), 0)
+    return strip_controls(F.regexp_replace(named, "^[^=]*=?", ""))
+
+
 def counter_key(*parts: Column | str) -> Column:
     """Counter row key: the parts joined by ``_`` without padding or escaping.
 

@@ -43,7 +43,8 @@ def frequent_items(
 ) -> DataFrame:
     """Items of ``column`` with frequency at least ``support`` (see module doc).
 
-    NULL items are ignored.  Returns ``column`` and ``count_col``.
+    NULL items are ignored.  Returns ``column`` and ``count_col``.  Estimates
+    may differ between runs, within the error, as rows arrive in any order.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
@@ -51,9 +52,7 @@ def frequent_items(
     ensure_importable(items.sparkSession)
     values = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
     total = values.select(F.count(F.lit(1))).scalar()
-    # Sorting each partition makes the pruning points, and so the
-    # estimates, independent of the order rows arrive in.
-    summary = values.sortWithinPartitions("item").mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+    summary = values.mapInPandas(_summarize(k), SUMMARY_SCHEMA)
     merged = summary.groupBy("item").agg(F.sum("c").alias("c"))
     return merged.where(F.col("c") >= F.lit(support - error) * total).select(
         F.col("item").alias(column), F.col("c").cast("bigint").alias(count_col)

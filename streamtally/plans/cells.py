@@ -1,11 +1,14 @@
-"""Job over the log of versioned cell writes."""
+"""Jobs over the log of versioned cell writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamtally.operators.counters import counter_cells, replaced_counts
 from streamtally.sources.tables import read_table
 from streamtally.streaming.cells import CellStore
+from streamtally.streaming.counters import CounterTable
 from streamtally.streaming.storage import new_job_dir
 
 
@@ -15,3 +18,32 @@ def cell_upsert_current(spark: SparkSession, folder: str, batch_id: int = 0) ->
     store = CellStore(spark, new_job_dir(spark, "cell_upsert_current"))
     store.put(read_table(spark, folder, "cell_writes"), batch_id)
     return store.current()
+
+
+def import_counter_cells(cells: DataFrame, tables: dict[str, CounterTable], rejected_path: str) -> None:
+    """Replace totals of the ``course`` and ``search`` counter ``tables`` by
+    those that current ``cells`` hold; totals without a cell stay.
+
+    Cells whose value is no count are written to ``rejected_path`` with it.
+    Importing the same cells again changes nothing.
+    """
+    found = counter_cells(cells).persist()
+    try:
+        rejected = found.where("click_count IS NULL").select("counter", "row_key", "value")
+        rejected.write.mode("overwrite").parquet(rejected_path)
+        for counter, table in tables.items():
+            valid = found.where((F.col("counter") == counter) & F.col("click_count").isNotNull())
+            table.replace(replaced_counts(table.totals(), valid))
+    finally:
+        found.unpersist()
+
+
+def counter_cell_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Both counter tables after importing the counters kept as text cells."""
+    root = new_job_dir(spark, "counter_cell_import")
+    tables = {name: CounterTable(spark, f"{root}/{name}") for name in ("course", "search")}
+    tables["course"].seed(read_table(spark, folder, "course_counts"))
+    tables["search"].seed(read_table(spark, folder, "referral_counts"))
+    import_counter_cells(cell_upsert_current(spark, folder), tables, f"{root}/rejected")
+    course, search = (t.totals().select(F.lit(name).alias("counter"), "*") for name, t in tables.items())
+    return course.unionByName(search)

@@ -20,6 +20,7 @@ from streamtally.functions.logline import (
     log_fields,
     referer_host,
     request_path,
+    search_phrase,
     status_code,
 )
 from streamtally.functions.text import utf8_text
@@ -246,3 +247,11 @@ def course_status_daily(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("day", "course_id", "status_code")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
+
+
+def search_phrase_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per course and search phrase, for those whose referer holds one."""
+    refs = ops.search_referrals(_clicks(spark, folder))
+    phrased = compute_once(refs.select(*RECORD_KEY, "course_id", search_phrase("referer").alias("phrase")))
+    phrased = _per_record(phrased.where(F.col("phrase") != ""))
+    return phrased.groupBy("course_id", "phrase").agg(F.count(F.lit(1)).alias("clicks"))

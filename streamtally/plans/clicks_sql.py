@@ -227,3 +227,18 @@ COURSE_STATUS_DAILY = _WITH + """
 SELECT day, course_id, status_code, CAST(count(*) AS BIGINT) AS clicks
 FROM clicks GROUP BY day, course_id, status_code
 """
+
+SEARCH_PHRASE_CLICKS = _WITH + """
+, named AS (
+  SELECT course_id, list_filter(string_split(substr(referer, strpos(referer, '?') + 1), '&'),
+    lambda p: string_split(p, '=')[1] IN ('q', 'query', 'wd'))[1] AS parameter
+  FROM clicks WHERE host <> '' AND contains(referer, '?')
+),
+phrased AS (
+  SELECT course_id, regexp_replace(CASE WHEN contains(parameter, '=')
+    THEN substr(parameter, strpos(parameter, '=') + 1) ELSE '' END,
+    '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS phrase
+  FROM named
+)
+SELECT course_id, phrase, count(*) AS clicks FROM phrased WHERE phrase <> '' GROUP BY 1, 2
+"""

@@ -9,8 +9,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from streamtally.plans import cells, counters, messages, text, visits
-from streamtally.plans import cells_sql, counters_sql, messages_sql, text_sql, visits_sql
+from streamtally.plans import cells, counters, messages, sessions, text, visits
+from streamtally.plans import cells_sql, counters_sql, messages_sql, sessions_sql, text_sql, visits_sql
 from tests.oracle import assert_same, rows_of_spark
 
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     (visits.blocked_visit_counts, visits_sql.BLOCKED_VISIT_COUNTS),
     (messages.message_count_per_minute, messages_sql.MESSAGE_COUNT_PER_MINUTE),
     (cells.cell_upsert_current, cells_sql.CELL_UPSERT_CURRENT),
+    (cells.counter_cell_import, cells_sql.COUNTER_CELL_IMPORT),
+    (sessions.click_sessions, sessions_sql.CLICK_SESSIONS),
+    (sessions.related_courses, sessions_sql.RELATED_COURSES),
     (counters.lookup_course_clicks, counters_sql.LOOKUP_COURSE_CLICKS),
     (counters.lookup_search_clicks, counters_sql.LOOKUP_SEARCH_CLICKS),
     (counters.course_counter_merge, counters_sql.COURSE_COUNTER_MERGE),
@@ -137,3 +140,38 @@ def test_counter_merge_is_idempotent_per_batch(spark, tiny, scratch):
     assert once == again
     twice = dict(merge_into_counter(table, None, deltas, 1).collect())
     assert sum(twice.values()) == sum(v for (_, v) in once) + sum(r[0] for r in deltas.select("delta").collect())
+
+
+def test_counter_import_replaces_totals_and_quarantines(spark, scratch):
+    from streamtally.streaming.counters import CounterTable
+
+    # Made-up cells: a count, a text that is none, one too large, and other columns and keys.
+    rows = [
+        ("20300101_7", "info", "click_count", "12"),
+        ("20300101_8", "info", "click_count", " 5"),
+        ("20300101_a_b_-9", "info", "click_count", "007"),
+        ("20300101_a_9", "info", "click_count", "9" * 30),
+        ("20300101_9", "info", "other", "1"),
+        ("2030_9", "info", "click_count", "1"),
+    ]
+    found = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string")
+    tables = {name: CounterTable(spark, f"{scratch}/{name}") for name in ("course", "search")}
+    stored = spark.createDataFrame([("20300101_7", 3), ("20300101_8", 4), ("odd key", 1)], "row_key string, click_count long")
+    tables["course"].seed(stored)
+    for _ in range(2):
+        cells.import_counter_cells(found, tables, f"{scratch}/rejected")
+        assert dict(tables["course"].totals().collect()) == {"20300101_7": 12, "20300101_8": 4, "odd key": 1}
+        assert dict(tables["search"].totals().collect()) == {"20300101_a_b_-9": 7}
+        assert {r.value for r in spark.read.parquet(f"{scratch}/rejected").collect()} == {" 5", "9" * 30}
+
+
+def test_sessions_end_after_a_longer_pause_only(spark):
+    from streamtally.operators.sessions import client_sessions
+
+    minute = 60_000
+    # (client, minute, course, host): a pause of exactly 30 minutes, then one a millisecond longer.
+    rows = [("a", 10 * minute, 0, "x"), ("a", 40 * minute, 5, "y"), ("a", 40 * minute, 5, "z"), ("a", 70 * minute + 1, 6, ""), ("b", 0, 0, "")]
+    rows = [("t", 0, 9 - k, *row) for k, row in enumerate(rows)]
+    requests = spark.createDataFrame(rows, "topic string, partition int, offset long, ip string, millis long, course_id int, host string")
+    got = client_sessions(requests).select("ip", "requests", "clicks", "courses", "entry_host").collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 1, 1, ""), ("a", 3, 2, 1, "x"), ("b", 1, 0, 0, "")]

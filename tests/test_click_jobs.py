@@ -32,6 +32,7 @@ CASES = [
     (P.top_courses_per_day, S.TOP_COURSES_PER_DAY),
     (P.referral_share_by_host, S.REFERRAL_SHARE_BY_HOST),
     (P.course_status_daily, S.COURSE_STATUS_DAILY),
+    (P.search_phrase_clicks, S.SEARCH_PHRASE_CLICKS),
 ]
 
 
