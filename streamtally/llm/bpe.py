@@ -34,6 +34,7 @@ WORDS = regex.compile(
 # White space before a space: there, a word may start elsewhere than at a space.
 UNEVEN_SPACE = regex.compile(r"\s ")
 NEVER = 1 << 40
+PREFIX = 5  # bytes that tell how long an arc may be
 MOST_REMEMBERED = 200_000  # words whose ids a worker keeps at hand
 MOST_ARCS = 1_000_000  # table entries a worker keeps at hand
 IDS_PER_BATCH = 4_000_000
@@ -75,10 +76,10 @@ class MergeAutomaton:
             self.halves[made] = (self.arcs[a], self.arcs[b], rank)
             self.cut[self.arcs[a], self.arcs[b]] = rank
         self.longest = max(map(len, self.arcs), default=0)
-        self.reach: dict[bytes, int] = {}  # length of the longest arc that starts with three bytes
+        self.reach: dict[bytes, int] = {}  # length of the longest arc that starts with PREFIX bytes
         for label in self.arcs:
-            if len(label) > 2:
-                self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
+            if len(label) >= PREFIX:
+                self.reach[label[:PREFIX]] = max(len(label), self.reach.get(label[:PREFIX], 0))
 
     def _has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``: no cut was made before the
@@ -103,19 +104,16 @@ class MergeAutomaton:
         Longer arcs are tried first.  Accepted paths to a position are unique,
         so a position without a way on is never visited again.
         """
-        arcs, reach, size = self.arcs, self.reach, len(word)
-        if size <= self.longest and (whole := arcs.get(word)) is not None:
+        arcs, reach, rows, size = self.arcs.get, self.reach.get, self.table.get, len(word)
+        if size <= self.longest and (whole := arcs(word)) is not None:
             return [whole]
         path: list[int] = []
         starts: list[int] = []
         dead: set[int] = set()
-        at, row, most = 0, None, self.longest
+        at, row, end = 0, None, reach(word[:PREFIX], PREFIX - 1)
         while at < size:
-            end = at + min(most, reach.get(word[at : at + 3], 2))
-            if end > size:
-                end = size
             while end > at:
-                token = arcs.get(word[at:end])
+                token = arcs(word[at:end])
                 if token is not None and end not in dead:
                     if row is None:
                         break
@@ -129,38 +127,50 @@ class MergeAutomaton:
             if end > at:
                 path.append(token)
                 starts.append(at)
-                at, row, most = end, self._row(token), self.longest
+                at, row = end, rows(token)
+                if row is None:
+                    row = self._new_row(token)
+                end = at + reach(word[at : at + PREFIX], PREFIX - 1)
+                if end > size:
+                    end = size
             else:
                 if not path:
                     raise ValueError(f"the vocabulary cannot spell {word[:40]!r}")
                 dead.add(at)
                 path.pop()
-                back = starts.pop()
-                at, most = back, at - back - 1
-                row = self._row(path[-1]) if path else None
+                end, at = at - 1, starts.pop()
+                if path and (row := rows(path[-1])) is None:
+                    row = self._new_row(path[-1])
+                elif not path:
+                    row = None
         return path
 
-    def _row(self, state: int) -> dict[int, bool]:
-        """The row of the transition table for a state, as far as it is filled in."""
-        row = self.table.get(state)
-        if row is None:
-            if self.filled > MOST_ARCS:
-                self.table.clear()
-                self.filled = 0
-            row = self.table[state] = {}
+    def _new_row(self, state: int) -> dict[int, bool]:
+        """An empty row of the transition table, to be filled in as words need it."""
+        if self.filled > MOST_ARCS:
+            self.table.clear()
+            self.filled = 0
+        row = self.table[state] = {}
         return row
 
 
 class _Remembered(dict):
-    """Ids of words seen before, as 32-bit numbers one after another."""
+    """Ids of words met lately, as 32-bit numbers one after another.
+
+    When full, it starts anew and takes over those words that occur again.
+    """
 
     def __init__(self, encode):
         self.encode = encode
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) < 64:
             if len(self) >= MOST_REMEMBERED:
+                self.before = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -187,13 +197,20 @@ class Tokenizer:
 
     def _start(self) -> None:
         split, encode = WORDS.findall, self.automaton.encode
-        self.words = _Remembered(lambda word: array("i", encode(word.encode())).tobytes())
-        self.first = _Remembered(lambda part: b"".join(map(self.words.__getitem__, split(part))))
-        self.spaced = _Remembered(lambda part: b"".join(map(self.words.__getitem__, split(" " + part))))
+        whole = lambda word: array("i", encode(word.encode())).tobytes()
+
+        def after_space(part: str) -> bytes:
+            first, *others = split(" " + part)
+            if not others:
+                return whole(first)
+            return b"".join([self.spaced[first[1:]], *map(self.words.__getitem__, others)])
+
+        self.words = _Remembered(whole)
+        self.spaced = _Remembered(after_space)  # parts of a text that follow a space
 
     def __getstate__(self) -> dict:
         kept = dict(self.__dict__)
-        for name in ("words", "first", "spaced"):
+        for name in ("words", "spaced"):
             kept.pop(name)
         return kept
 
@@ -205,7 +222,8 @@ class Tokenizer:
         if UNEVEN_SPACE.search(text):
             return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
         first, *others = text.split(" ")  # a word starts at each space
-        return self.first[first] + b"".join(map(self.spaced.__getitem__, others))
+        start = map(self.words.__getitem__, WORDS.findall(first))
+        return b"".join([*start, *map(self.spaced.__getitem__, others)])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the text (null: none); special tokens it spells count as such."""
