@@ -1,7 +1,7 @@
 """From landed documents to token ids for training.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps,
-with the columns they came with; the last returns token ids.  ``run`` applies
+with the columns they came with; the last returns token ids and places.  ``run`` applies
 them one after another, writing each stage's result to the shared folder.
 """
 
@@ -14,7 +14,7 @@ from streamtally.llm.exact_dedup import find_copies
 from streamtally.llm.language_id import identify_languages
 from streamtally.llm.mixing import mix_sources
 from streamtally.llm.simhash import find_near_copies
-from streamtally.llm.work import only_keys, stored, with_row_keys
+from streamtally.llm.work import only_keys, stored, with_places, with_row_keys
 from streamtally.sources.tables import read_table
 
 
@@ -43,8 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_texts(docs, vocabulary_path())
+    """Token ids of every document, and its ``place`` in the order of ``docs``.
+
+    Reading by place gives the mix, however the result is stored.
+    """
+    return encode_texts(with_places(docs), vocabulary_path(), keep=["place"])
 
 
 STAGES = [
@@ -57,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the documents that all stages keep."""
+    """Token ids of the documents that all stages keep, with their places in the mix."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

@@ -15,13 +15,14 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from streamtally.sources.tables import read_table
 from streamtally.workers import ensure_importable
@@ -248,7 +249,8 @@ def _encoded(shared):
         def full(start: int, stop: int, ids: list[np.ndarray]) -> pa.RecordBatch:
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            return pa.RecordBatch.from_arrays([batch.column(0)[start:stop], lists], ["doc_id", "ids"])
+            kept = [column[start:stop] for column in batch.columns[2:]]
+            return pa.RecordBatch.from_arrays([batch.column(0)[start:stop], lists, *kept], ["doc_id", "ids", *batch.schema.names[2:]])
 
         for batch in batches:
             start, held, ids = 0, 0, []
@@ -277,8 +279,11 @@ def _decoded(shared):
     return run
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of whole texts: ``doc_id`` and ``ids``, one row per input row.
+def encode_texts(
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Token ids of whole texts: ``doc_id``, ``ids`` and the columns named in
+    ``keep``, one row per input row.
 
     ``vocabulary`` is the path of a byte-level vocabulary file, read once where
     the job is started.  A null or empty text has no ids.
@@ -286,8 +291,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     ensure_importable(spark)
     shared = spark.sparkContext.broadcast(Tokenizer(vocabulary))
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(_encoded(shared), "doc_id long, ids array<int>")
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep)
+    schema = StructType().add("doc_id", "long").add("ids", ArrayType(IntegerType()))
+    for name in keep:
+        schema.add(docs.schema[name])
+    return docs.mapInArrow(_encoded(shared), schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.streaming.storage import new_job_dir
@@ -22,6 +22,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _from_files(docs: DataFrame) -> DataFrame:
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return stored(docs, "rows")
+    return docs
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``place`` (from 0) that each row had when it was written.
+
+    Spark numbers the files of a sorted result in its order, but reads them
+    back in another.  Rows that do not come straight from files are written to
+    the shared folder first.
+    """
+    docs = _from_files(docs)
+    rows = docs.select(
+        F.struct(*docs.columns).alias("record"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("at"),
+    )
+    name = F.regexp_extract("file", r"[^/]*$", 0)
+    task, nth = (F.regexp_extract(name, p, 1).try_cast("long") for p in (r"^part-(\d+)", r"[.-]c(\d+)\."))
+    before = Window.orderBy(task, nth, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("n"))
+    files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    return rows.join(F.broadcast(files), "file").select("record.*", (F.col("first") + F.col("at")).alias("place"))
+
+
 def with_row_keys(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Each row of ``docs`` as ``record``, beside a ``key`` that no other row has.
 
@@ -29,10 +58,7 @@ def with_row_keys(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     null ids can be told apart.  Rows that do not come straight from files are
     written to the shared folder first.
     """
-    try:
-        docs.select("_metadata.row_index")
-    except AnalysisException:
-        docs = stored(docs, "rows")
+    docs = _from_files(docs)
     key = F.struct(
         F.col(id_col).alias("id"),
         F.col("_metadata.file_path").alias("file"),

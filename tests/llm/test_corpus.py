@@ -173,6 +173,18 @@ def test_pipeline_stages(spark, docs):
     assert sorted(r.doc_id for r in last.collect()) == ids
 
 
+def test_token_ids_keep_the_order_of_the_mix(spark, docs, scratch):
+    """Small and large files in turn, so that they are not read in the order of their names."""
+    texts = docs.where("text IS NOT NULL").withColumn("text", F.expr("repeat(text, 1 + cast(doc_id % 7 AS int))"))
+    mixed = corpus_pipeline.mix(spark, texts.dropDuplicates(["doc_id"]), "")
+    want = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 37).parquet(f"{scratch}/mixed")
+    last = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    rows = last.repartition(5).orderBy("place").collect()
+    assert [r.place for r in rows] == list(range(len(want)))
+    assert [r.doc_id for r in rows] == want
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert language_id.identify_languages(empty).collect() == []
