@@ -1,86 +1,108 @@
 """Interleaving sources so that every stretch of the corpus has the target mix.
 
-Each source is cut into blocks of about equal size.  A source's k-th block may
-start once its share of the mix has called for k blocks, and is due when the
-share calls for the next one; always taking the block that is due first keeps
-every source less than one block away from its target at any point.
+Each source is cut into blocks of about equal size.  In an ideal mix all
+sources flow at once, each as fast as its weight says, and when one has run dry
+the others share its part.  A block may start once the ideal mix has begun it,
+and of those begun the one that the ideal mix ends first is next.  This keeps
+every source within one block of the ideal mix at any point (worst-case fair
+queueing).
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.work import stored
 from streamtally.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
-PERIOD = 1000  # slots after which the schedule repeats; shares are multiples of 1/PERIOD
-MOST_SOURCES = 500  # the schedule held by every task grows with the sources, not with the rows
 EVENNESS = 0.5  # without given weights, a source weighs its size to this power
+WHOLE = 1 << 61  # the weights of all sources together, so that they add up exactly
+ROUNDING = 1 + 1e-12
 
 
-def quotas(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: at least one, the rest by largest remainder."""
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    most = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in most[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def fair_period(slots: Mapping[str, int]) -> list[str]:
-    """Which source each slot of a period goes to: earliest deadline first
-    among the blocks released so far."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // slots[s]), s, k))
-        _, s, k = heapq.heappop(ready)
-        order.append(s)
-        if k + 1 < slots[s]:
-            heapq.heappush(waiting, ((k + 1) * period // slots[s], s, k + 1))
-    return order
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Where each source's blocks go: rows (source, first block, end, start
-    slot, slots in a period, places within the period).
-
-    When a source has no blocks left, the others go on in a new phase with
-    their weights scaled up, so nothing is dropped or repeated.
+def schedule(sources: Iterable[tuple[str, int, int]], whole: int) -> Iterator[tuple[str, int]]:
+    """The order of all blocks, as (source, number within the source).
+
+    ``sources`` are (name, blocks, weight) by falling weight, and ``whole`` is
+    the sum of their weights.  They are read as they come due, so only sources
+    that have begun and not ended are held.
     """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n for s, n in left.items() if n}:
-        slots = quotas({s: weights[s] for s in left}, max(period, 2 * len(left)))
-        order = fair_period(slots)
-        rounds = min(n // slots[s] for s, n in left.items())
-        taken = {s: rounds * slots[s] for s in left}
-        extra = 0
-        for s in order:  # the last, unfinished period: up to the first source that has run out
-            if taken[s] == left[s]:
+    unread = iter(sources)
+    coming = next(unread, None)
+    ready: list[tuple] = []  # end in the ideal mix, source, block, blocks, weight
+    waiting: list[tuple] = []  # the same after the start in the ideal mix
+    dry: list[tuple[float, int]] = []  # when a source runs dry, and its weight
+    time, at, slot = 0.0, 0.0, 0  # the ideal mix had passed ``at`` blocks at ``time``
+
+    def begin() -> None:
+        nonlocal coming
+        name, blocks, weight = coming
+        heapq.heappush(ready, (1 / weight, name, 0, blocks, weight))
+        heapq.heappush(dry, (blocks / weight, weight))
+        coming = next(unread, None)
+
+    while True:
+        while whole:
+            now = time + (slot - at) / whole
+            if coming and 1 / coming[2] <= min(now, dry[0][0] if dry else now):
+                begin()
+            elif dry and dry[0][0] <= now:
+                end, weight = heapq.heappop(dry)
+                time, at, whole = end, at + (end - time) * whole, whole - weight
+            else:
                 break
-            taken[s] += 1
-            extra += 1
-        places: dict[str, list[int]] = {s: [] for s in left}
-        for place, s in enumerate(order):
-            places[s].append(place)
-        for s, n in taken.items():
-            if n:
-                rows.append((s, done[s], done[s] + n, start, len(order), places[s]))
-            done[s] += n
-            left[s] -= n
-        start += rounds * len(order) + extra
-    return rows
+        while waiting and (not whole or waiting[0][0] <= now * ROUNDING):
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        if coming and (not ready or 1 / coming[2] <= ready[0][0]):
+            begin()
+        if not ready:
+            if not waiting:
+                return
+            ready.append(heapq.heappop(waiting)[1:])
+        _, name, block, blocks, weight = heapq.heappop(ready)
+        yield name, block
+        slot += 1
+        if (after := block + 1) < blocks:
+            heapq.heappush(waiting, (after / weight, (after + 1) / weight, name, after, blocks, weight))
+
+
+def _scheduled(whole: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        order, position = schedule(sources, whole), 0
+        while part := list(islice(order, 1 << 16)):
+            names, blocks = zip(*part)
+            places = range(position, position + len(part))
+            columns = [pa.array(names, pa.string()), pa.array(blocks, pa.int64()), pa.array(places, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "block", "position"])
+            position += len(part)
+
+    return run
+
+
+def source_blocks(sizes: DataFrame, weights: Mapping[str, float] | None, block_bytes: int) -> DataFrame:
+    """Adds to ``source`` and ``bytes`` the number of ``blocks`` and the ``weight``,
+    a whole number; all weights sum to about WHOLE."""
+    weight = F.greatest("bytes", F.lit(1)) ** EVENNESS
+    if weights is not None:
+        given = [(s, float(w)) for s, w in weights.items() if w > 0]
+        sizes = sizes.join(sizes.sparkSession.createDataFrame(given, "source string, given double"), "source", "left")
+        least = sizes.agg(F.min("given")).first()[0] or 1.0
+        weight = F.coalesce("given", F.lit(least))
+    sizes = sizes.withColumn("share", weight)
+    total = sizes.agg(F.sum("share")).first()[0] or 1.0
+    return sizes.select(
+        "source",
+        F.greatest(F.lit(1), F.ceil(F.col("bytes") / block_bytes)).alias("blocks"),
+        F.greatest(F.lit(1), (F.col("share") / total * float(WHOLE)).cast("long")).alias("weight"),
+    )
 
 
 def mix_sources(
@@ -102,41 +124,25 @@ def mix_sources(
     for chance and no source is ever gathered in one task.  ``weights`` are
     shares of bytes by source; a source they do not name gets the least of
     them, and without weights larger sources are toned down.  Rows with a null
-    source form a source of their own (empty name).  Raises ValueError for
-    more than MOST_SOURCES sources.
+    source form a source of their own (empty name).  There may be any number of
+    sources: the order of blocks is a table, joined to the rows.
     """
-    source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     rows = docs.select(
         F.struct(*docs.columns).alias("record"),
-        source.alias("source"),
+        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.octet_length(text_col), F.lit(0)).alias("bytes"),
         F.xxhash64(id_col, text_col).alias("within"),
     )
-    sizes = rows.groupBy("source").agg(F.sum("bytes").alias("bytes")).limit(MOST_SOURCES + 1).collect()
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group them first")
-    if weights is None:
-        weights = {r.source: max(1, r.bytes) ** EVENNESS for r in sizes}
-    least = min((w for w in weights.values() if w > 0), default=1.0)
-    blocks = {r.source: max(1, -(-r.bytes // block_bytes)) for r in sizes}
-    plan = schedule(blocks, {s: weights.get(s) or least for s in blocks})
-    plan = docs.sparkSession.createDataFrame(
-        [(s, blocks[s], *row) for s, *row in plan],
-        "name string, blocks long, first long, end long, start long, period long, places array<int>",
-    )
-    block = F.pmod("within", "blocks")
-    nth = F.col("block") - F.col("first")
-    each = F.size("places")
+    sizes = stored(rows.groupBy("source").agg(F.sum("bytes").alias("bytes")), "source-sizes")
+    sources = stored(source_blocks(sizes, weights, block_bytes), "source-blocks")
+    whole = sources.agg(F.sum("weight")).first()[0] or 0
+    by_weight = sources.repartition(1).sortWithinPartitions(F.desc("weight"), "source")
+    order = stored(by_weight.mapInArrow(_scheduled(whole), "source string, block long, position long"), "block-order")
     return (
-        rows.join(F.broadcast(plan), (F.col("source") == F.col("name")) & (block >= F.col("first")) & (block < F.col("end")))
-        .withColumn("block", block)
-        .select(
-            "record",
-            "source",
-            "block",
-            (F.col("start") + F.floor(nth / each) * F.col("period") + F.col("places")[(nth % each).cast("int")]).alias("position"),
-            "within",
-        )
+        rows.join(sources, "source")
+        .withColumn("block", F.pmod("within", "blocks"))
+        .join(order, ["source", "block"])
+        .select("record", "source", "block", "position", "within")
     )
 
 

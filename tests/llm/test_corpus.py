@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -70,23 +71,39 @@ def test_copies_beyond_a_shard_are_split(spark):
     assert len(sizes) == 10 and max(sizes.values()) < 1.1 * min(sizes.values())
 
 
-@pytest.mark.parametrize("blocks", [{"a": 400, "b": 100, "c": 3, "d": 1}, {"a": 1}, {"a": 50, "b": 50}])
-def test_schedule_stays_within_a_block(blocks):
-    weights = {s: k + 1.0 for k, s in enumerate(sorted(blocks))}
-    order = {}
-    for s, first, end, start, period, places in mixing.schedule(blocks, weights, 100):
-        for k in range(end - first):
-            order[start + k // len(places) * period + places[k % len(places)]] = (s, start)
-    assert sorted(order) == list(range(sum(blocks.values())))
-    assert Counter(s for s, _ in order.values()) == blocks
-    for start in {b for _, b in order.values()}:  # each phase has weights of its own
-        phase = [order[t][0] for t in sorted(order) if order[t][1] == start]
-        left = {s for s in blocks if s in {order[t][0] for t in order if t >= start}}
-        share = {s: n / max(100, 2 * len(left)) for s, n in mixing.quotas({s: weights[s] for s in left}, max(100, 2 * len(left))).items()}
-        taken = Counter()
-        for t, s in enumerate(phase, 1):
-            taken[s] += 1
-            assert all(abs(taken[x] - share[x] * t) < 1 for x in left)
+def ideal_mix(blocks, weights, slots):
+    """Blocks that each source should have had after ``slots`` blocks, by its exact weight."""
+    had, left = dict.fromkeys(blocks, Fraction(0)), Fraction(slots)
+    while left:
+        live = {s: Fraction(weights[s]) for s in blocks if had[s] < blocks[s]}
+        step = min(left / sum(live.values()), *((blocks[s] - had[s]) / w for s, w in live.items()))
+        for s, w in live.items():
+            had[s] += step * w
+        left -= step * sum(live.values())
+    return had
+
+
+@pytest.mark.parametrize(
+    "blocks, weights",
+    [
+        ({"a": 400, "b": 100, "c": 3, "d": 1}, {"a": 1, "b": 2, "c": 3, "d": 4}),
+        ({"a": 1}, {"a": 1}),
+        ({"a": 50, "b": 50}, {"a": 1, "b": 2}),
+        ({"big": 5000, "small": 50}, {"big": 999, "small": 1}),
+        ({"big": 1500, **{f"s{k}": 75 for k in range(20)}}, {"big": 4472, **{f"s{k}": 1000 for k in range(20)}}),
+    ],
+)
+def test_schedule_stays_within_a_block_of_the_weights(blocks, weights):
+    sources = sorted(((s, n, weights[s]) for s, n in blocks.items()), key=lambda x: (-x[2], x[0]))
+    order = list(mixing.schedule(sources, sum(weights.values())))
+    assert sorted(order) == sorted((s, k) for s, n in blocks.items() for k in range(n))
+    taken = Counter()
+    for t, (s, k) in enumerate(order, 1):
+        assert k == taken[s]
+        taken[s] += 1
+        if t % 7 == 0 or t < 100:
+            ideal = ideal_mix(blocks, weights, t)
+            assert all(abs(taken[x] - ideal[x]) <= 1 for x in blocks)
 
 
 def test_mix_places_every_row(docs):
