@@ -106,6 +106,14 @@ def test_schedule_stays_within_a_block_of_the_weights(blocks, weights):
             assert all(abs(taken[x] - ideal[x]) <= 1 for x in blocks)
 
 
+def test_mix_of_many_sources(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "'some text' text", "concat('host', id % 1200) source")
+    rows = mixing.mix_sources(docs, weights={"host1": 2.0, "elsewhere": 0.5}, block_bytes=10).collect()
+    assert len(rows) == 3000
+    assert len({r.source for r in rows}) == 1200
+    assert len({(r.source, r.block) for r in rows}) == len({r.position for r in rows})
+
+
 def test_mix_places_every_row(docs):
     rows = mixing.mix_sources(docs, weights={"s0": 3.0, "s1": 1.0}, block_bytes=500).collect()
     assert len(rows) == docs.count()
