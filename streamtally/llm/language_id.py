@@ -20,7 +20,8 @@ from streamtally.sources.tables import read_table
 from streamtally.workers import ensure_importable
 
 TRAINING_ROWS = 20_000  # labelled records the text model is fitted on, about
-MOST_LANGUAGES = 32  # the languages declared most often
+LEAST_EXAMPLES = 500  # labelled records drawn of each language, if it has them, however many languages there are
+LEAST_DECLARED = 3  # a tag seen less often is taken for a slip
 GRAM_BITS = 14
 GRAMS_COUNTED = 60  # evidence of a text, in independent trigrams, at most
 PRIOR_ROWS = 20.0  # records of a parent that weigh as much as a group's own
@@ -63,23 +64,25 @@ def train_text_model(
 ) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram (row) in each (column).
 
-    Fitted on about ``training_rows`` records drawn evenly from those that
-    declare a language.
+    Every language that LEAST_DECLARED records declare is known.  Fitted on
+    about ``training_rows`` records with an equal part for each language, so
+    that rare ones have examples, too.
     """
     labelled = records.select(
         declared_language(F.col(declared_col)).alias("language"), F.col(text_col).alias("text")
     ).where("language IS NOT NULL AND text IS NOT NULL")
-    by_language = labelled.groupBy("language").count().orderBy(F.desc("count"), "language")
-    known = {r.language: r["count"] for r in by_language.limit(MOST_LANGUAGES).collect()}
+    by_language = labelled.groupBy("language").count().where(F.col("count") >= LEAST_DECLARED)
+    known = {r.language: r["count"] for r in by_language.collect()}
     if not known:
         return [], np.zeros((1 << GRAM_BITS, 0))
-    drawn = labelled.where(F.col("language").isin(list(known)))
-    drawn = drawn.sample(fraction=min(1.0, training_rows / sum(known.values())), seed=1)
+    each = max(LEAST_EXAMPLES, training_rows / len(known))
+    drawn = labelled.sampleBy("language", {s: min(1.0, each / n) for s, n in known.items()}, seed=1)
     counts = drawn.mapInArrow(_counted, "language string, gram long, n long")
     languages = sorted(known)
     table = np.full((1 << GRAM_BITS, len(languages)), 0.5)
-    for r in counts.groupBy("language", "gram").agg(F.sum("n").alias("n")).collect():
-        table[r.gram, languages.index(r.language)] += r.n
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("language")) - 1
+    sums = counts.groupBy("language", "gram").agg(F.sum("n").alias("n")).select("gram", place.alias("place"), "n").toArrow()
+    table[sums["gram"].to_numpy(), sums["place"].to_numpy()] += sums["n"].to_numpy()
     return languages, np.log(table / table.sum(axis=0))
 
 
@@ -102,13 +105,14 @@ def _text_evidence(model: np.ndarray):
 
 
 def _pooled(table: DataFrame, name: str, by: list[str], size: int) -> DataFrame:
-    return table.groupBy(*by).agg(F.array(*[F.sum(F.col("votes")[i]) for i in range(size)]).alias(name))
+    votes = F.array(*[F.sum(F.col("votes")[i]) for i in range(size)])
+    return table.groupBy(*by).agg(votes.alias(name), F.sum("n").alias(f"{name}_n"))
 
 
-def _smoothed(own: str, parent: list[Column], size: int) -> list[Column]:
+def _smoothed(own: str, parent: Column) -> Column:
     """Shares of a group, drawn towards its parent's as if it had PRIOR_ROWS more rows."""
-    total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b) + PRIOR_ROWS
-    return [(F.col(own)[i] + PRIOR_ROWS * parent[i]) / total for i in range(size)]
+    total = F.col(f"{own}_n") + PRIOR_ROWS  # the votes of a row sum to 1
+    return F.zip_with(own, parent, lambda n, share: (n + PRIOR_ROWS * share) / total)
 
 
 def evidence_by_origin(scored: DataFrame, size: int) -> DataFrame:
@@ -119,21 +123,18 @@ def evidence_by_origin(scored: DataFrame, size: int) -> DataFrame:
     the shuffle, so a host with most of the corpus is no burden.
     """
     votes = F.array(*[F.sum(F.exp(F.col("text")[i])) for i in range(size)])
-    cube = stored(scored.groupBy("declared", "suffix", "domain", "host").agg(votes.alias("votes")), "language-votes")
+    cube = scored.groupBy("declared", "suffix", "domain", "host").agg(votes.alias("votes"), F.count("*").alias("n"))
+    cube = stored(cube, "language-votes")
     total = cube.agg(*[F.coalesce(F.sum(F.col("votes")[i]), F.lit(0.0)) for i in range(size)]).first()
-    overall = [F.lit((n + 1.0) / (sum(total) + size)) for n in total]
+    overall = F.array(*[F.lit((n + 1.0) / (sum(total) + size)) for n in total])
     joined = cube
     for name, by in (("declares", "declared"), ("suffixes", "suffix"), ("domains", "domain"), ("hosts", "host")):
         joined = joined.join(_pooled(cube, name, [by], size), by)
-    host = _smoothed("hosts", _smoothed("domains", overall, size), size)
-    declared, suffix = (_smoothed(name, overall, size) for name in ("declares", "suffixes"))
-    unless = lambda name, shares, i: F.when(F.col(name) == "", 0.0).otherwise(F.log(shares[i] / overall[i]))
-    return joined.select(
-        "declared", "suffix", "host",
-        F.array(*[
-            F.log(host[i]) + unless("declared", declared, i) + unless("suffix", suffix, i) for i in range(size)
-        ]).alias("prior"),
-    )
+    prior = F.transform(_smoothed("hosts", _smoothed("domains", overall)), lambda share: F.log(share))
+    for name, own in (("declared", "declares"), ("suffix", "suffixes")):
+        odds = F.zip_with(_smoothed(own, overall), overall, lambda share, usual: F.log(share / usual))
+        prior = F.when(F.col(name) == "", prior).otherwise(F.zip_with(prior, odds, lambda a, b: a + b))
+    return joined.select("declared", "suffix", "host", prior.alias("prior"))
 
 
 def identify_languages(

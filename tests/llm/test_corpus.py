@@ -48,6 +48,18 @@ def test_host_tips_the_balance(spark):
     assert {r.record.source: r.language for r in found.where("record.text = 'xq'").collect()} == {"a.example.de": "de", "b.example.com": "en"}
 
 
+def test_more_languages_than_a_few(spark):
+    """Forty made-up languages with words of their own; one has most of the records."""
+    rng, rows = random.Random(3), []
+    tags = [a + b for a in "abcdefgh" for b in "vwxyz"]
+    words = {t: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for t in tags}
+    for k in range(1600):
+        tag = tags[k % 40] if k < 400 else tags[0]
+        rows.append((" ".join(rng.choices(words[tag], k=30)), tag if k % 400 > 39 else None, "s", tag))
+    found = language_id.identify_languages(spark.createDataFrame(rows, "text string, lang string, source string, truth string"), training_rows=200)
+    assert found.where("language != record.truth OR rejected").count() == 0
+
+
 def test_without_declared_languages_all_are_rejected(docs):
     rows = language_id.identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
     assert all(r.rejected and r.language is None for r in rows)
