@@ -19,7 +19,10 @@ from streamtally.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; texts without letters go."""
+    """Documents in a language that can be told; texts without letters go.
+
+    If no document declares a language, none can be told, and all texts with letters stay.
+    """
     return identify_languages(docs).where("NOT rejected").select("record.*")
 
 

@@ -152,7 +152,7 @@ def identify_languages(
     alone, null without letters) and ``rejected``: true if no language reaches ``least_confidence``
     or the text has no letters.  Null or empty text, declared language or host
     is no evidence.  Without any declared language there is nothing to learn
-    from: every row is then rejected with a null language.
+    from: the language is then null, and only texts without letters are rejected.
     """
     ensure_importable(records.sparkSession)
     languages, model = train_text_model(records, text_col, declared_col, training_rows)
@@ -165,10 +165,11 @@ def identify_languages(
         F.regexp_extract(host, r"([^.]*\.)?[^.]*$", 0).alias("domain"),
         host.alias("host"),
     )
+    lettered = F.coalesce(F.col("content").rlike(r"\p{L}"), F.lit(False))
     if not languages:
         return rows.select(
             "record", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
-            F.lit(None).cast("string").alias("text_language"), F.lit(True).alias("rejected"),
+            F.lit(None).cast("string").alias("text_language"), (~lettered).alias("rejected"),
         )
     size = len(languages)
     scored = rows.withColumn("text", _text_evidence(model)("content"))
@@ -180,7 +181,6 @@ def identify_languages(
     )
     top = F.array_max("odds")
     confidence = 1 / F.aggregate("odds", F.lit(0.0), lambda a, b: a + F.exp(b - top))
-    lettered = F.coalesce(F.col("content").rlike(r"\p{L}"), F.lit(False))
     return fused.select(
         "record",
         best(F.col("odds")).alias("language"),

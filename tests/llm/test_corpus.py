@@ -60,9 +60,12 @@ def test_more_languages_than_a_few(spark):
     assert found.where("language != record.truth OR rejected").count() == 0
 
 
-def test_without_declared_languages_all_are_rejected(docs):
-    rows = language_id.identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
-    assert all(r.rejected and r.language is None for r in rows)
+def test_without_declared_languages_texts_stay(spark, docs):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    rows = language_id.identify_languages(bare).collect()
+    assert len(rows) == docs.count() and all(r.language is None for r in rows)
+    assert {r.record.doc_id for r in rows if r.rejected} == {600, 601, 602}
+    assert corpus_pipeline.identify_language(spark, bare, "").count() == docs.count() - 3
 
 
 def test_shards_are_equal_and_numbered(docs):
