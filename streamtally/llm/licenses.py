@@ -8,6 +8,7 @@ place is its coverage.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -106,17 +107,18 @@ class LicenseScanner:
     """
 
     def __init__(self, licenses: Mapping[str, str], least: float):
-        self.least, self.templates = least, []
+        self.templates = []
         for name, text in licenses.items():
             words = words_of(text)
             counts = Counter(words)
+            needed = math.ceil(least * len(words) - 1e-9)
             signs, held = set(), 0
             for word in sorted(counts, key=lambda w: (-len(w), w)):
-                if held > (1 - least) * len(words):
+                if held > len(words) - needed:
                     break
                 signs.add(word)
                 held += counts[word]
-            self.templates.append((name, words, {w: [k for k, x in enumerate(words) if x == w] for w in signs}))
+            self.templates.append((name, words, needed, {w: [k for k, x in enumerate(words) if x == w] for w in signs}))
         self.signs = sorted({w for *_, signs in self.templates for w in signs})
 
     def scan(self, text: str | None) -> list[dict]:
@@ -132,7 +134,7 @@ class LicenseScanner:
             if word in present:
                 places.setdefault(word, []).append(k)
         found = []
-        for name, template, signs in self.templates:
+        for name, template, needed, signs in self.templates:
             slack = len(template) // 4 + 1
             starts = sorted({max(0, p - k) for w, ks in signs.items() for p in places.get(w, ()) for k in ks})
             done = 0
@@ -141,7 +143,7 @@ class LicenseScanner:
                     continue
                 low = max(done, start - slack)
                 matched = align(words[low : start + len(template) + slack], template)
-                if len(matched) >= self.least * len(template):
+                if len(matched) >= needed:
                     first, done = low + matched[0][0], low + matched[-1][0] + 1
                     found.append((len(matched) / len(template), len(matched), spans[first][0], spans[done - 1][1], name))
         kept: list[dict] = []

@@ -202,6 +202,18 @@ def test_licenses_in_odd_places(spark):
     assert found == [(1, "MIT text"), (2, "CC-BY-NC-4.0"), (3, "MIT"), (3, "MIT"), (7, "MIT text")]
 
 
+def test_notices_with_a_word_changed():
+    scanner = licenses.LicenseScanner(licenses.LICENSES, 0.8)
+    texts = {
+        "Licensed under the MIT License": ["MIT"],
+        "Released under CC BY 4.0": ["CC-BY-4.0"],
+        "Released under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+    }
+    assert {t: [f["license"] for f in scanner.scan(f"some {t}, more")] for t in texts} == texts
+
+
 def test_pipeline_stages(spark, docs):
     columns, kept = docs.columns, docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
