@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import regex
@@ -53,6 +53,18 @@ LICENSES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+# What tells a notice from those of other licenses or versions: a passage without it is not one.
+NAMES = {
+    "Apache-2.0": ("apache license", "2.0"),
+    "Apache-2.0 notice": ("apache license", "2.0"),
+    "MIT": ("mit",),
+    "GPL-3.0": ("gnu general public license", "3"),
+    "GPL notice": ("gnu general public license",),
+    "CC-BY-4.0": ("cc by 4.0",),
+    "CC-BY-SA-4.0": ("cc by sa 4.0",),
+    "CC-BY-NC-4.0": ("cc by nc 4.0",),
+}
+
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
@@ -106,7 +118,7 @@ class LicenseScanner:
     that set; only passages around them are aligned.
     """
 
-    def __init__(self, licenses: Mapping[str, str], least: float):
+    def __init__(self, licenses: Mapping[str, str], least: float, names: Mapping[str, Sequence[str]] = NAMES):
         self.templates = []
         for name, text in licenses.items():
             words = words_of(text)
@@ -118,7 +130,8 @@ class LicenseScanner:
                     break
                 signs.add(word)
                 held += counts[word]
-            self.templates.append((name, words, needed, {w: [k for k, x in enumerate(words) if x == w] for w in signs}))
+            places = {w: [k for k, x in enumerate(words) if x == w] for w in signs}
+            self.templates.append((name, words, needed, [f" {part} " for part in names.get(name, ())], places))
         self.signs = sorted({w for *_, signs in self.templates for w in signs})
 
     def scan(self, text: str | None) -> list[dict]:
@@ -134,7 +147,7 @@ class LicenseScanner:
             if word in present:
                 places.setdefault(word, []).append(k)
         found = []
-        for name, template, needed, signs in self.templates:
+        for name, template, needed, parts, signs in self.templates:
             slack = len(template) // 4 + 1
             starts = sorted({max(0, p - k) for w, ks in signs.items() for p in places.get(w, ()) for k in ks})
             done = 0
@@ -143,8 +156,12 @@ class LicenseScanner:
                     continue
                 low = max(done, start - slack)
                 matched = align(words[low : start + len(template) + slack], template)
-                if len(matched) >= needed:
-                    first, done = low + matched[0][0], low + matched[-1][0] + 1
+                if len(matched) < needed:
+                    continue
+                first, end = low + matched[0][0], low + matched[-1][0] + 1
+                passage = f" {' '.join(words[first:end])} "
+                if all(part in passage for part in parts):
+                    done = end
                     found.append((len(matched) / len(template), len(matched), spans[first][0], spans[done - 1][1], name))
         kept: list[dict] = []
         for coverage, _, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
@@ -159,16 +176,18 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_coverage: float = LEAST_COVERAGE,
+    names: Mapping[str, Sequence[str]] = NAMES,
 ) -> DataFrame:
     """Every passage that covers a license text: one row each with ``doc_id``,
     ``license``, ``coverage`` and the characters from ``start`` to ``end``.
 
     Case, punctuation and line breaks do not matter.  A license that occurs
     twice in a document gives two rows.  Of licenses that fit the same words, the
-    one covered best is reported, then the longest.  Null and empty texts have none.
+    one covered best is reported, then the longest.  A passage must hold the
+    ``names`` of its license, word for word.  Null and empty texts have none.
     """
     ensure_importable(docs.sparkSession)
-    scanner = LicenseScanner(licenses, least_coverage)
+    scanner = LicenseScanner(licenses, least_coverage, names)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = StructType([docs.schema["doc_id"]]).add("license", "string").add("coverage", "double")
     schema = schema.add("start", "integer").add("end", "integer")

@@ -214,6 +214,20 @@ def test_notices_with_a_word_changed():
     assert {t: [f["license"] for f in scanner.scan(f"some {t}, more")] for t in texts} == texts
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Released under the BSD License",
+        "licensed under the GNU General Public License, version 2",
+        "licensed under the GNU Lesser General Public License, version 3",
+        "Licensed under CC BY-ND 4.0",
+        "Licensed under the Apache License, Version 1.1",
+    ],
+)
+def test_notices_of_other_licenses(text):
+    assert licenses.LicenseScanner(licenses.LICENSES, 0.8).scan(text) == []
+
+
 def test_pipeline_stages(spark, docs):
     columns, kept = docs.columns, docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
