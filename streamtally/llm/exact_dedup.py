@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from streamtally.llm.work import stored
 from streamtally.sources.tables import read_table
+from streamtally.workers import ensure_importable
 
 MEAN_CHUNK = 4096  # a cut falls on one position in so many; a power of two
 LEAST_CHUNK = 1024
@@ -115,6 +116,7 @@ def verified_digest(texts: DataFrame, digests: dict = DIGESTS) -> str:
     distinct (digest, content) pair is moved once, and a digest that stands
     for two contents disqualifies its function.
     """
+    ensure_importable(texts.sparkSession)
     for name, digest in digests.items():
         chunks = texts.mapInArrow(_distinct_chunks(digest), "chunk_id binary, content binary")
         clashes = chunks.distinct().groupBy("chunk_id").count().where("count > 1")
