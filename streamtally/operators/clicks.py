@@ -32,6 +32,7 @@ from streamtally.functions.logline import (
 )
 from streamtally.functions.text import utf8_text
 from streamtally.operators.evaluation import compute_once, evaluate_once
+from streamtally.operators.windows import pane_start, windows_of_panes
 from streamtally.sources.tables import RECORD_KEY
 
 # Reasons a line is rejected, in the order they are checked.
@@ -299,24 +300,16 @@ def late_click_summary(clicks: DataFrame, arrival_col: str = "timestamp") -> Dat
     )
 
 
-def windowed_course_counts(
-    clicks: DataFrame, length: str, slide: str | None = None
-) -> DataFrame:
-    """Clicks per (log-time window, course); windows are epoch-aligned, half-open."""
-    w = F.window(log_timestamp("millis"), length, slide) if slide else F.window(
-        log_timestamp("millis"), length
-    )
-    return (
-        clicks.select(w.alias("w"), "course_id")
-        .groupBy("w", "course_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "course_id",
-            "clicks",
-        )
-    )
+def windowed_course_counts(clicks: DataFrame, length: int, slide: int | None = None) -> DataFrame:
+    """Clicks per course and window of ``length`` seconds of log time, one every
+    ``slide`` seconds (back to back by default); epoch-aligned, half-open."""
+    slide = slide or length
+    panes = clicks.select(pane_start(log_timestamp("millis"), slide).alias("pane"), "course_id")
+    panes = panes.groupBy("pane", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+    if slide == length:
+        end = F.timestamp_seconds(F.unix_seconds("pane") + length)
+        return panes.select(F.col("pane").alias("window_start"), end.alias("window_end"), "course_id", "clicks")
+    return windows_of_panes(panes, ["course_id"], "clicks", length, slide)
 
 
 def daily_course_visitors(clicks: DataFrame, lg_nom_entries: int = 13) -> DataFrame:

@@ -15,14 +15,6 @@ from streamtally.sources.tables import RECORD_KEY
 INTERVALS_PER_ROW = 10_000
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset), for streams.
-
-    On a stream the state keeps one entry per record key, not the row.
-    """
-    return records.dropDuplicates(RECORD_KEY)
-
-
 def one_per_record(projected: DataFrame) -> DataFrame:
     """One row per record of a batch table, after projecting to the needed
     columns (which must include the record key).

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import word_tokens
+from streamtally.operators.windows import pane_start, windows_of_panes
 
 
 def explode_words(df: DataFrame, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -63,20 +64,11 @@ def words_per_interval(
 
 
 def words_per_sliding_window(
-    df: DataFrame, ts_col: str, length: str, slide: str, text_col: str = "value"
+    df: DataFrame, ts_col: str, length: int, slide: int, text_col: str = "value"
 ) -> DataFrame:
-    """Word counts per sliding window (each row falls in length/slide windows)."""
-    w = F.window(ts_col, length, slide)
-    tokens = words(df.select(w.alias("w"), text_col), text_col, ["w"])
-    return (
-        count_words(tokens, ["w"])
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "word",
-            "total",
-        )
-    )
+    """Word counts per window of ``length`` seconds, one every ``slide`` seconds."""
+    panes = words(df.select(pane_start(ts_col, slide).alias("pane"), text_col), text_col, ["pane"])
+    return windows_of_panes(count_words(panes, ["pane"]), ["word"], "total", length, slide)
 
 
 def top_k(

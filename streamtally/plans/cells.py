@@ -20,12 +20,13 @@ def cell_upsert_current(spark: SparkSession, folder: str, batch_id: int = 0) ->
     return store.current()
 
 
-def import_counter_cells(cells: DataFrame, tables: dict[str, CounterTable], rejected_path: str) -> None:
-    """Replace totals of the ``course`` and ``search`` counter ``tables`` by
-    those that current ``cells`` hold; totals without a cell stay.
+def import_counter_cells(
+    cells: DataFrame, totals: dict[str, DataFrame], tables: dict[str, CounterTable], rejected_path: str
+) -> None:
+    """Start the new ``course`` and ``search`` counter ``tables`` with ``totals``,
+    replaced by those that current ``cells`` hold; totals without a cell stay.
 
     Cells whose value is no count are written to ``rejected_path`` with it.
-    Importing the same cells again changes nothing.
     """
     found = counter_cells(cells).persist()
     try:
@@ -33,7 +34,7 @@ def import_counter_cells(cells: DataFrame, tables: dict[str, CounterTable], reje
         rejected.write.mode("overwrite").parquet(rejected_path)
         for counter, table in tables.items():
             valid = found.where((F.col("counter") == counter) & F.col("click_count").isNotNull())
-            table.replace(replaced_counts(table.totals(), valid))
+            table.seed(replaced_counts(totals[counter], valid))
     finally:
         found.unpersist()
 
@@ -42,8 +43,7 @@ def counter_cell_import(spark: SparkSession, folder: str) -> DataFrame:
     """Both counter tables after importing the counters kept as text cells."""
     root = new_job_dir(spark, "counter_cell_import")
     tables = {name: CounterTable(spark, f"{root}/{name}") for name in ("course", "search")}
-    tables["course"].seed(read_table(spark, folder, "course_counts"))
-    tables["search"].seed(read_table(spark, folder, "referral_counts"))
-    import_counter_cells(cell_upsert_current(spark, folder), tables, f"{root}/rejected")
+    stored = {"course": read_table(spark, folder, "course_counts"), "search": read_table(spark, folder, "referral_counts")}
+    import_counter_cells(cell_upsert_current(spark, folder), stored, tables, f"{root}/rejected")
     course, search = (t.totals().select(F.lit(name).alias("counter"), "*") for name, t in tables.items())
     return course.unionByName(search)

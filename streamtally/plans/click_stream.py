@@ -6,7 +6,7 @@
    message table replayed as a stream);
 2. parse each line and keep the few fields that the counts need (the line
    itself only if it is malformed);
-3. drop redelivered records (state keyed by topic, partition and offset);
+3. drop redelivered records (state: ranges of offsets per topic partition);
 4. per micro-batch: send malformed lines to a quarantine table, and add the
    batch's click counts per day and course, and per day, referring host and
    course, to two counter tables.
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import clicks as ops
-from streamtally.operators.messages import distinct_records
 from streamtally.sources.streams import message_stream
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_table, table_glob
 from streamtally.streaming.counters import NO_STREAM, CounterTable
+from streamtally.streaming.deliveries import first_deliveries
 from streamtally.streaming.jobs import (
     REPLAY,
     console_preview,
@@ -46,8 +46,9 @@ from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, wr
 BATCH_SECONDS = 60
 # Bytes that one micro-batch takes of a landed backlog.
 BACKLOG_PER_BATCH = 256 << 30
-# Fold counter deltas into a snapshot once a day of one-minute batches.
-COMPACT_EVERY = 1440
+# Sliding window of the windowed click counts: 30 s long, every 10 s.
+WINDOW_SECONDS = 30
+SLIDE_SECONDS = 10
 
 QUARANTINE_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, line STRING, reason STRING"
@@ -59,10 +60,11 @@ class ClickJobTables:
     """Where one click job keeps its checkpoint and tables."""
 
     root: str
+    job: str | None = None  # folder of the checkpoint, if it is another one
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+        return f"{self.job or self.root}/checkpoint"
 
     @property
     def quarantine(self) -> str:
@@ -86,7 +88,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
     """Access-log records parsed and slimmed, one row per record."""
     line = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
     parsed = ops.with_host(ops.parse_access_log(records, keep=[*RECORD_KEY, "timestamp"]))
-    return distinct_records(
+    return first_deliveries(
         parsed.select(*RECORD_KEY, "timestamp", "time", "course_id", "host", "error", line)
     )
 
@@ -95,13 +97,11 @@ def click_batch_handler(
     spark: SparkSession,
     tables: ClickJobTables,
     preview_rows: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
 ):
     """The per-batch step of the click job, over :func:`parsed_records`.
 
     Both counters derive from one small aggregate per (broker minute, day,
-    host, course).  Every ``compact_every`` batches the counter tables fold
-    their deltas into a snapshot.
+    host, course).
     """
     course = tables.counter(spark, "course")
     search = tables.counter(spark, "search")
@@ -135,9 +135,6 @@ def click_batch_handler(
             parsed.unpersist()
             if fine is not None:
                 fine.unpersist()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            course.compact(batch_id)
-            search.compact(batch_id)
 
     return handle
 
@@ -151,7 +148,6 @@ def click_stats_job(
     stored_search: DataFrame | None = None,
     trigger: dict | None = None,
     preview_rows: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
 ):
     """Run the click job over the stream ``records`` (broker schema).
 
@@ -164,31 +160,29 @@ def click_stats_job(
         tables.counter(spark, "search").seed(stored_search)
     return run_batches(
         parsed_records(records.where(F.col("topic").isin(list(WEBLOG_TOPICS)))),
-        click_batch_handler(spark, tables, preview_rows, compact_every),
+        click_batch_handler(spark, tables, preview_rows),
         checkpoint=tables.checkpoint,
         trigger=trigger or REPLAY,
     )
 
 
-def compact_counters(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
-    """Fold all deltas of both counter tables into new snapshots and return
-    these, tagged ``course`` and ``search``.  Fails if any total has changed."""
-    out = []
+def fold_click_counters(spark: SparkSession, tables: ClickJobTables, root: str, finished: bool = False) -> ClickJobTables:
+    """Start new counter tables under ``root`` with the totals of ``tables``.
+
+    The stopped job goes on from its checkpoint with the tables returned, and
+    then has few deltas to read; see :meth:`CounterTable.fold_into`.
+    """
+    successor = ClickJobTables(root, tables.job or tables.root)
     for name in ("course", "search"):
-        table = tables.counter(spark, name)
-        before = table.totals()
-        table.compact()
-        after = table.snapshot()
-        if not before.exceptAll(after).isEmpty() or not after.exceptAll(before).isEmpty():
-            raise RuntimeError(f"compaction changed totals of the {name} counter")
-        out.append(after.select(F.lit(name).alias("counter"), "row_key", "click_count"))
-    return out[0].unionByName(out[1])
+        tables.counter(spark, name).fold_into(successor.counter(spark, name), finished)
+    return successor
 
 
 def counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the click job over the landed log, then fold its counter deltas
-    into new snapshots."""
-    return compact_counters(spark, _replay_click_job(spark, folder, "counter_compaction"))
+    """Run the click job over the landed log to its end, then start new counter
+    tables with its totals; the contents of these."""
+    tables = _replay_click_job(spark, folder, "counter_compaction")
+    return counter_contents(spark, fold_click_counters(spark, tables, new_job_dir(spark, "folded_counters"), finished=True))
 
 
 def counter_contents(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
@@ -254,13 +248,10 @@ def quarantined_lines(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
 
 
 def click_rows_stream(records: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every click (course not 0) once, from weblog records.
-
-    Only clicks, with these columns, reach the de-duplication state.
-    """
+    """``columns`` of every click (course not 0) once, from weblog records."""
     weblog = records.where(F.col("topic").isin(list(WEBLOG_TOPICS)))
-    clicks = ops.course_clicks(ops.parse_access_log(weblog))
-    return distinct_records(clicks.select(*RECORD_KEY, *columns)).select(*columns)
+    needed = [*RECORD_KEY, "error", "course_id", *(c for c in columns if c != "course_id")]
+    return ops.course_clicks(first_deliveries(ops.parse_access_log(weblog).select(*needed))).select(*columns)
 
 
 def running_clicks_job(records: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
@@ -295,7 +286,8 @@ def sliding_clicks_job(records: DataFrame, root: str, *, trigger: dict | None =
     a window's count is the sum over batches."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(ops.windowed_course_counts(df, "30 seconds", "10 seconds"), f"{root}/windows", batch_id)
+        windows = ops.windowed_course_counts(df, WINDOW_SECONDS, SLIDE_SECONDS)
+        write_batch(windows, f"{root}/windows", batch_id)
 
     clicks = click_rows_stream(records, ["millis", "course_id"])
     return run_batches(clicks, handle, checkpoint=f"{root}/checkpoint", trigger=trigger)
@@ -320,7 +312,7 @@ def dedup_records_job(records: DataFrame, root: str, *, trigger: dict | None = N
     table see committed batches only.
     """
     writer = (
-        distinct_records(records).writeStream.format("parquet")
+        first_deliveries(records).writeStream.format("parquet")
         .option("path", f"{root}/records")
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")

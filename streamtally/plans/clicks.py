@@ -197,7 +197,7 @@ def late_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 def course_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per course in epoch-aligned one-minute intervals of log time."""
     clicks = distinct_clicks(spark, folder, "millis", "course_id")
-    return ops.windowed_course_counts(clicks, "1 minute").select(
+    return ops.windowed_course_counts(clicks, 60).select(
         F.col("window_start").alias("minute_start"), "course_id", "clicks"
     )
 

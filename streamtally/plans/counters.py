@@ -35,12 +35,11 @@ def merge_into_counter(
     table: CounterTable, stored: DataFrame | None, deltas: DataFrame, batch_id: int
 ) -> DataFrame:
     """Seed ``table`` with ``stored`` (when given), add one batch of deltas
-    (``row_key``, ``delta``), write the merged table as the snapshot of that
-    batch and return it.  Repeating the same batch id changes nothing."""
+    (``row_key``, ``delta``) and return the totals.  Repeating the same batch id
+    changes nothing."""
     if stored is not None:
         table.seed(stored)
     table.add(deltas, batch_id)
-    table.compact(batch_id)
     return table.totals()
 
 
@@ -63,8 +62,7 @@ def rebuild_click_counters(spark: SparkSession, folder: str) -> DataFrame:
 
     The clicks are de-duplicated and aggregated once per (day, host,
     course); that small aggregate is kept in memory while both tables are
-    written from it.  The new tables replace the contents of the job's
-    counter tables; the result lists both, tagged ``course`` and ``search``.
+    written from it.  The result lists both, tagged ``course`` and ``search``.
     """
     root = new_job_dir(spark, "rebuild_click_counters")
     fine = ops.daily_host_course_counts(C.distinct_clicks(spark, folder, "time", "course_id", "host"))
@@ -76,7 +74,7 @@ def rebuild_click_counters(spark: SparkSession, folder: str) -> DataFrame:
             ("search", ops.search_counts_of(fine)),
         ):
             table = CounterTable(spark, f"{root}/{counter}")
-            table.replace(counts.select("row_key", F.col("clicks").alias("click_count")))
+            table.seed(counts.select("row_key", F.col("clicks").alias("click_count")))
             out.append(table.totals().select(F.lit(counter).alias("counter"), "row_key", "click_count"))
     finally:
         fine.unpersist()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import strip_controls, utf8_text
 from streamtally.operators import words as W
-from streamtally.operators.messages import distinct_records, fill_idle_intervals
+from streamtally.operators.messages import fill_idle_intervals
 from streamtally.sources.streams import landed_stream, message_stream
 from streamtally.sources.tables import (
     AGENT_EVENT_SCHEMA,
@@ -32,6 +32,7 @@ from streamtally.sources.tables import (
     table_glob,
     unique_topics,
 )
+from streamtally.streaming.deliveries import first_deliveries
 from streamtally.streaming.jobs import (
     BatchHandler,
     console_preview,
@@ -53,8 +54,8 @@ from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, wr
 # Length of one word-count batch in seconds.
 BATCH_SECONDS = 5
 # Sliding window of the windowed word count: 30 s long, every 10 s.
-WINDOW_LENGTH = "30 seconds"
-WINDOW_SLIDE = "10 seconds"
+WINDOW_LENGTH = 30
+WINDOW_SLIDE = 10
 # Rows printed per batch: the plain preview and the SQL result table.
 PREVIEW_ROWS = 10
 SQL_PREVIEW_ROWS = 20
@@ -230,7 +231,8 @@ def agent_pull_word_count(
 
 def message_texts(records: DataFrame, column: str) -> DataFrame:
     """Broker records, each once, with ``column`` decoded as ``text``."""
-    return distinct_records(records).select("timestamp", utf8_text(column).alias("text"))
+    texts = records.select(*RECORD_KEY, "timestamp", utf8_text(column).alias("text"))
+    return first_deliveries(texts).select("timestamp", "text")
 
 
 def topic_word_count_job(
@@ -291,7 +293,7 @@ def message_count_job(
         finally:
             counts.unpersist()
 
-    records = distinct_records(records).select("timestamp")
+    records = first_deliveries(records.select(*RECORD_KEY, "timestamp")).select("timestamp")
     return run_batches(records, handle, checkpoint=f"{root}/checkpoint", trigger=trigger)
 
 
@@ -360,7 +362,7 @@ def word_state_job(
     their record, and the groups' states are added on read.  Raise the number
     if a few words hold much of the text; a job keeps the one it started with.
     """
-    texts = distinct_records(records).select(*RECORD_KEY, utf8_text("value").alias("text"))
+    texts = first_deliveries(records.select(*RECORD_KEY, utf8_text("value").alias("text")))
     counts = W.words_per_line(texts, "text", RECORD_KEY).select(
         "word", "n", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(groups_per_word)).alias("salt")
     )

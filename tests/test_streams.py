@@ -15,8 +15,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from streamtally.plans import click_stream as CS
@@ -86,61 +84,39 @@ def test_click_batch_replay_and_torn_write(spark, tiny, scratch):
     assert rows_of_spark(CS.counter_contents(spark, tables)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
 
 
-def test_counter_compaction_keeps_totals(spark, scratch):
+def test_counter_takes_replayed_and_late_batches(spark, scratch):
     table = CS.ClickJobTables(scratch).counter(spark, "course")
     table.seed(spark.createDataFrame([("k1", 5), ("k2", 31)], "row_key string, click_count bigint"))
     delta = spark.createDataFrame([("k1", 2), ("k3", 70)], "row_key string, delta bigint")
-    table.add(delta, 0)
-    table.add(delta, 0)
-    assert dict(table.totals().collect()) == {"k1": 7, "k2": 31, "k3": 70}
-    assert table.compact(0) == 0
-    assert table.compact(0) == 0
-    table.add(delta, 1)
-    assert dict(table.totals().collect()) == {"k1": 9, "k2": 31, "k3": 140}
-    # A replay of a batch already folded into the snapshot changes nothing.
-    table.add(delta, 0)
-    assert dict(table.totals().collect()) == {"k1": 9, "k2": 31, "k3": 140}
-
-
-def test_counter_takes_late_batches_and_new_checkpoints(spark, scratch):
-    table = CS.ClickJobTables(scratch).counter(spark, "course")
-    delta = spark.createDataFrame([("k", 1)], "row_key string, delta bigint")
     table.add(delta, 5)
-    table.compact(5)
+    table.add(delta, 5)  # a replay
+    assert dict(table.totals().collect()) == {"k1": 7, "k2": 31, "k3": 70}
     table.add(delta, 3)  # an earlier batch that commits later
     table.add(delta, 5, "another checkpoint")
-    assert dict(table.totals().collect()) == {"k": 3}
-    table.compact()
-    assert dict(table.totals().collect()) == dict(table.snapshot().collect()) == {"k": 3}
-    table.replace(spark.createDataFrame([("new", 4)], "row_key string, click_count bigint"))
-    assert dict(table.totals().collect()) == {"new": 4}
-    table.add(delta, 6)
-    assert dict(table.totals().collect()) == {"new": 4, "k": 1}
-
+    table.seed(spark.createDataFrame([("k9", 9)], "row_key string, click_count bigint"))  # too late
+    assert dict(table.totals().collect()) == {"k1": 11, "k2": 31, "k3": 210}
+    new = CS.ClickJobTables(f"{scratch}/new").counter(spark, "course")
+    table.fold_into(new)
+    assert dict(new.totals().collect()) == dict(table.totals().collect())
+    new.add(delta, 5)  # the newest batch may be replayed after the fold
+    new.add(delta, 4)
+    assert dict(new.totals().collect()) == {"k1": 13, "k2": 31, "k3": 280}
 
-def test_a_lost_snapshot_is_an_error(spark, scratch):
-    tables = CS.ClickJobTables(scratch)
-    table = tables.counter(spark, "course")
-    table.seed(spark.createDataFrame([("k", 1)], "row_key string, click_count bigint"))
-    os.rename(f"{table.path}/snapshot", f"{table.path}/elsewhere")
-    with pytest.raises(AnalysisException):
-        table.totals().collect()
 
-
-def test_click_job_compacts_and_stays_exact(spark, tiny, scratch):
+def test_click_job_goes_on_with_folded_counters(spark, tiny, scratch):
     landing = os.path.join(scratch, "log_messages")
-    land_parts(tiny, "log_messages", landing, 5)
+    land_parts(tiny, "log_messages", landing, 4, stop=3)
     tables = CS.ClickJobTables(os.path.join(scratch, "job"))
     CS.click_stats_job(
         spark, message_stream(spark, landing, max_files_per_trigger=1), tables,
         stored_course=read_table(spark, tiny, "course_counts"),
         stored_search=read_table(spark, tiny, "referral_counts"),
-        compact_every=2,
     )
-    course = tables.counter(spark, "course")
-    assert course.latest_version() == 1  # folded after batches 2 and 4
-    assert rows_of_spark(course.snapshot()) == rows_of_spark(course.totals())
-    assert rows_of_spark(CS.counter_contents(spark, tables)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
+    folded = CS.fold_click_counters(spark, tables, os.path.join(scratch, "folded"))
+    assert folded.counter(spark, "course").deltas().select("batch_id").distinct().count() == 1
+    land_parts(tiny, "log_messages", landing, 4, start=3)
+    CS.click_stats_job(spark, message_stream(spark, landing, max_files_per_trigger=1), folded)
+    assert rows_of_spark(CS.counter_contents(spark, folded)) == rows_of_sql(tiny, counters_sql.CLICK_STATS_STREAM)
 
 
 def test_stateful_word_count_resumes(spark, tiny, scratch):
