@@ -42,6 +42,7 @@ from streamtally.streaming.jobs import (
     run_batches,
     summed_partials,
 )
+from streamtally.streaming.landing import land_in_order
 from streamtally.streaming.sinks import PartitionWriter, jdbc_append, write_partitions
 from streamtally.streaming.state import (
     folded_state_job,
@@ -216,14 +217,13 @@ def agent_pull_word_count(
 ) -> DataFrame:
     """Word totals over landed agent events, pulled a few files at a time.
 
-    The landed table is first rolled into files of ``events_per_file`` events,
-    as an agent leaves them in its directory.  Size both numbers to the
-    cluster: a batch takes their product.
+    The landed table is first rolled into files of ``events_per_file`` events in
+    landing order, as an agent leaves them in its directory.  Size both numbers
+    to the cluster: no batch takes more than their product.
     """
     root = new_job_dir(spark, "agent_pull_word_count")
     events = read_table(spark, folder, "agent_events")
-    files = max(1, -(-events.count() // events_per_file))
-    events.repartitionByRange(files, "landed_at").write.parquet(f"{root}/landing")
+    land_in_order(events, f"{root}/landing", ["landed_at"], events_per_file, files_per_batch)
     return agent_pull_word_count_job(
         spark, f"{root}/landing", f"{root}/job", max_files_per_trigger=files_per_batch
     )

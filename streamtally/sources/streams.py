@@ -52,6 +52,7 @@ def kafka_message_stream(
     group: str | None = None,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    source: str = "kafka",
 ) -> DataFrame:
     """Broker records of a de-duplicated topic set, read by offset ranges.
 
@@ -62,9 +63,12 @@ def kafka_message_stream(
     without it Spark generates a unique group per query.  Either way the
     offsets a job has processed are tracked in its checkpoint, so a restart
     resumes where the last committed batch ended.
+
+    ``source`` is the data source to read with: Spark's own, or another that
+    takes the same options and gives the same columns.
     """
     reader = (
-        spark.readStream.format("kafka")
+        spark.readStream.format(source)
         .options(**dict(options))
         .option("subscribe", ",".join(unique_topics(topics)))
         .option("startingOffsets", starting_offsets)

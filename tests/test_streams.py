@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from streamtally.plans import visit_stream as VS
 from streamtally.plans import word_streams as WS
 from streamtally.sources.streams import message_stream, text_dir_stream
 from streamtally.sources.tables import MESSAGE_SCHEMA, read_table
+from streamtally.streaming.landing import land_in_order
 from streamtally.streaming.sinks import jdbc_append
 from tests.oracle import rows_of_spark, rows_of_sql
 
@@ -178,6 +180,22 @@ def test_pull_job_takes_one_file_per_batch_and_resumes(spark, tiny, scratch):
     assert rows_of_spark(got) == rows_of_spark(push)
 
 
+def test_pulled_batches_are_bounded_and_follow_the_landing_order(spark, odd, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    events = read_table(spark, odd, "agent_events")
+    land_in_order(events.repartition(7), landing, ["landed_at"], 100, 4)
+    WS.agent_pull_word_count_job(spark, landing, root, max_files_per_trigger=4)
+    batches = defaultdict(set)  # files of each batch, from the stream's own log
+    for name in os.listdir(f"{root}/checkpoint/sources/0"):
+        if not name.startswith("."):
+            for line in open(f"{root}/checkpoint/sources/0/{name}").read().splitlines()[1:]:
+                entry = json.loads(line)
+                batches[entry["batchId"]].add(entry["path"])
+    taken = [spark.read.parquet(*batches[b]).select("landed_at").toPandas()["landed_at"] for b in sorted(batches)]
+    assert [len(t) for t in taken[:-1]] == [400] * (len(taken) - 1) and len(taken) == -(-events.count() // 400)
+    assert all(a.max() <= b.min() for a, b in zip(taken, taken[1:]))
+
+
 def test_directory_stream_skips_files_present_at_start(spark, scratch):
     d = os.path.join(scratch, "incoming")
     os.makedirs(d)
