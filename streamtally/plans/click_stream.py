@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.operators import clicks as ops
 from streamtally.sources.streams import message_stream
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_table, table_glob
-from streamtally.streaming.counters import NO_STREAM, CounterTable
+from streamtally.streaming.counters import CounterTable
 from streamtally.streaming.deliveries import first_deliveries
 from streamtally.streaming.jobs import (
     REPLAY,
@@ -37,6 +37,7 @@ from streamtally.streaming.jobs import (
     latest_versions,
     rocksdb_state,
     run_batches,
+    stream_id,
     summed_partials,
 )
 from streamtally.streaming.state import running_count_job
@@ -79,11 +80,6 @@ def batch_minute(ts: str = "timestamp"):
     return F.window(F.col(ts), f"{BATCH_SECONDS} seconds").start
 
 
-def stream_id(spark: SparkSession) -> str:
-    """Name of the checkpoint whose batch is being processed."""
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or NO_STREAM
-
-
 def parsed_records(records: DataFrame) -> DataFrame:
     """Access-log records parsed and slimmed, one row per record."""
     line = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from datetime import datetime, timezone
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +42,11 @@ from streamtally.streaming.jobs import (
     interval_word_counts,
     preview_intervals,
     run_batches,
+    stream_id,
     summed_partials,
 )
 from streamtally.streaming.landing import land_in_order
-from streamtally.streaming.sinks import PartitionWriter, jdbc_append, write_partitions
+from streamtally.streaming.sinks import PartitionWriter, jdbc_append_batch, write_partitions
 from streamtally.streaming.state import (
     folded_state_job,
     folded_states,
@@ -383,15 +386,23 @@ def custom_state_update(spark: SparkSession, folder: str, groups_per_word: int =
 
 def jdbc_word_count_job(
     lines: DataFrame, url: str, table: str, checkpoint: str, *,
-    properties: dict | None = None, trigger: dict | None = None,
+    properties: dict | None = None, trigger: dict | None = None, seconds: int | None = None,
 ) -> StreamingQuery:
     """Append the word counts of every micro-batch to a relational table: one
-    row (word, wordcount) for each word in the batch.  A failed write fails
-    the batch."""
+    row (word, wordcount) for each word in the batch.  A failed write fails the
+    batch, and a replayed batch adds nothing twice.
+
+    With ``seconds``, micro-batches hold whole intervals of that length, each
+    counted as a batch of its own.
+    """
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        counts = W.count_words(W.words(df, "value"), total="wordcount")
-        jdbc_append(counts, url, table, properties)
+        if seconds:
+            counts = W.words_per_interval(df, "arrived_at", seconds)
+        else:
+            counts = W.count_words(W.words(df, "value"))
+        counts = counts.select("word", F.col("total").alias("wordcount"))
+        jdbc_append_batch(counts, url, table, stream_id(df.sparkSession), batch_id, properties)
 
     return run_batches(lines, handle, checkpoint=checkpoint, trigger=trigger)
 
@@ -403,24 +414,26 @@ def jdbc_word_count(
     table: str = "wordcount",
     properties: dict | None = None,
     read_parts: list[str] | None = None,
+    files_per_batch: int = 64,
 ) -> DataFrame:
     """Append each 5-second batch's word counts to a relational table, one
     row (word, wordcount) per word and batch, and read the table back.
 
-    A replayed batch may be spread over micro-batches, so rows are appended
-    once the counts of all are complete.  ``read_parts`` are SQL conditions that
-    part the table, each read by a task of its own.  Without ``url`` an embedded
-    in-memory database private to this process is used, which suits a single
-    machine only.
+    The landed lines are first written as files that hold whole batches, and
+    replayed ``files_per_batch`` at a time.  ``read_parts`` are SQL conditions
+    that part the table, each read by a task of its own.  Without ``url`` an
+    embedded in-memory database private to this process is used, which suits a
+    single machine only.
     """
     props = dict(properties or {})
     if url is None:
         url = f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex};create=true"
         props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
-    counts = _word_count_replay(
-        spark, "jdbc_word_count", socket_lines(spark, folder), "arrived_at", "value", None
-    )
-    jdbc_append(counts.select("word", F.col("total").alias("wordcount")), url, table, props)
+    root = new_job_dir(spark, "jdbc_word_count")
+    lines = read_table(spark, folder, "text_lines").where(F.col("origin").startswith("socket:"))
+    lines.repartitionByRange(W.interval_start("arrived_at", BATCH_SECONDS)).write.parquet(f"{root}/landing")
+    stream = landed_stream(spark, f"{root}/landing", TEXT_LINE_SCHEMA, max_files_per_trigger=files_per_batch)
+    jdbc_word_count_job(stream, url, table, f"{root}/checkpoint", properties=props, seconds=BATCH_SECONDS)
     back = spark.read.jdbc(url, table, predicates=read_parts, properties=props)
     return back.select("word", F.col("wordcount").cast("bigint").alias("wordcount"))
 
@@ -428,81 +441,52 @@ def jdbc_word_count(
 class ParquetFileWriter(PartitionWriter):
     """Example user writer: one Parquet file per partition and batch.
 
-    Set-up (opening the file system and the writer) happens once per
-    partition; rows are buffered into Arrow batches.  Each run of a batch
-    writes to a folder of its own, named by ``attempt``, where a retried task
-    replaces its own file.
+    Tasks write files that readers do not see.  The commit moves them into place
+    over those of an earlier run of the batch, and empties what that run had more.
     """
 
-    def __init__(self, directory: str, schema: str, attempt: str, rows_per_batch: int = 10_000):
-        self.attempt = attempt
-        self.directory = directory.rstrip("/")
-        self.schema = schema
-        self.rows_per_batch = rows_per_batch
-
-    def _arrow_schema(self):
-        import pyarrow as pa
-
-        mapping = {"STRING": pa.string(), "BIGINT": pa.int64(), "TIMESTAMP": pa.timestamp("us", tz="UTC")}
-        fields = [part.strip().split(" ", 1) for part in self.schema.split(",")]
-        return pa.schema([(name, mapping[kind.strip().upper()]) for name, kind in fields])
-
-    def open(self, partition_id: int, batch_id: int):
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        uri = self.directory
-        if uri.startswith("file:"):
-            uri = "/" + uri[len("file:"):].lstrip("/")
-        fs, base = pafs.FileSystem.from_uri(uri)
-        folder = f"{base}/batch_id={batch_id}/attempt={self.attempt}"
-        fs.create_dir(folder, recursive=True)
-        schema = self._arrow_schema()
-        sink = fs.open_output_stream(f"{folder}/part-{partition_id:05d}.parquet")
-        return {"sink": sink, "writer": pq.ParquetWriter(sink, schema), "schema": schema, "rows": []}
-
-    def _flush(self, h) -> None:
-        import pyarrow as pa
-
-        if h["rows"]:
-            cols = list(zip(*h["rows"]))
-            h["writer"].write_table(pa.table(list(cols), schema=h["schema"]))
-            h["rows"] = []
-
-    def write(self, handle, row) -> None:
-        # Spark hands timestamps over as naive local times; make them instants.
-        handle["rows"].append(
-            tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row)
-        )
-        if len(handle["rows"]) >= self.rows_per_batch:
-            self._flush(handle)
-
-    def close(self, handle, error) -> None:
-        if error is None:
-            self._flush(handle)
-        handle["writer"].close()
-        handle["sink"].close()
+    def __init__(self, directory: str):
+        self.directory = directory if "://" in directory else "/" + directory.removeprefix("file:").lstrip("/")
 
+    def _folder(self, batch_id: int) -> tuple[pafs.FileSystem, str]:
+        files, base = pafs.FileSystem.from_uri(self.directory)
+        return files, f"{base}/batch_id={batch_id}"
 
-WRITTEN_SCHEMA = "batch_start TIMESTAMP, word STRING, total BIGINT"
+    def open(self, partition_id: int, batch_id: int) -> dict:
+        files, folder = self._folder(batch_id)
+        files.create_dir(folder, recursive=True)
+        return {"files": files, "path": f"{folder}/.{uuid.uuid4().hex}.parquet", "writer": None}
 
+    def write(self, handle: dict, rows: pa.RecordBatch) -> None:
+        if handle["writer"] is None:
+            handle["writer"] = pq.ParquetWriter(handle["path"], rows.schema, filesystem=handle["files"])
+        handle["writer"].write_batch(rows)
 
-def write_partition_files(counts: DataFrame, batch_id: int, root: str) -> None:
-    """Write a batch of word counts with :class:`ParquetFileWriter`, then name
-    this run as the one that counts, so files of earlier runs are ignored."""
-    attempt = f"run-{uuid.uuid4().hex}"
-    write_partitions(counts, ParquetFileWriter(f"{root}/files", WRITTEN_SCHEMA, attempt), batch_id)
-    done = counts.sparkSession.createDataFrame([(attempt,)], "attempt STRING")
-    write_batch(done, f"{root}/finished", batch_id)
+    def close(self, handle: dict, error: BaseException | None) -> str | None:
+        if handle["writer"] is None:
+            return None
+        handle["writer"].close()
+        if error:
+            handle["files"].delete_file(handle["path"])
+        return handle["path"]
+
+    def commit(self, batch_id: int, closed: list[str | None]) -> None:
+        files, folder = self._folder(batch_id)
+        earlier = {f.path for f in files.get_file_info(pafs.FileSelector(folder, allow_not_found=True)) if f.base_name.startswith("part-")}
+        for number, path in enumerate(filter(None, closed)):
+            target = f"{folder}/part-{number:05d}.parquet"
+            files.move(path, target)
+            earlier.discard(target)
+        for path in earlier:
+            pq.write_table(pq.read_schema(path, filesystem=files).empty_table(), path, filesystem=files)
+
+    def abort(self, batch_id: int, closed: list[str | None]) -> None:
+        files, _ = self._folder(batch_id)
+        for path in filter(None, closed):
+            files.delete_file(path)
 
 
-def read_partition_files(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of every batch's last finished run."""
-    written = read_parquet_or_empty(spark, f"{root}/files", WRITTEN_SCHEMA + ", batch_id BIGINT, attempt STRING")
-    finished = read_parquet_or_empty(spark, f"{root}/finished", "attempt STRING, batch_id BIGINT")
-    return written.join(finished, ["batch_id", "attempt"], "left_semi").select(
-        "batch_start", "word", "total", "batch_id"
-    )
+WRITTEN_SCHEMA = "batch_start TIMESTAMP, word STRING, total BIGINT"
 
 
 def batch_partition_writer(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,10 +495,10 @@ def batch_partition_writer(spark: SparkSession, folder: str) -> DataFrame:
     root = new_job_dir(spark, "batch_partition_writer")
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        write_partition_files(counts, batch_id, f"{root}/written")
+        write_partitions(counts, ParquetFileWriter(f"{root}/written"), batch_id)
 
     interval_word_count_job(
         socket_lines(spark, folder), ts_col="arrived_at", text_col="value", seconds=BATCH_SECONDS,
         out=f"{root}/counts", checkpoint=f"{root}/checkpoint", preview_rows=None, on_counts=write,
     )
-    return read_partition_files(spark, f"{root}/written")
+    return read_parquet_or_empty(spark, f"{root}/written", WRITTEN_SCHEMA + ", batch_id BIGINT")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators.words import interval_start, top_k, words, words_per_interval
+from streamtally.streaming.counters import NO_STREAM
 from streamtally.streaming.storage import read_parquet_or_empty, write_batch
 
 # Process everything available now, in as many micro-batches as the source
@@ -60,6 +61,11 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(STATE_STORE)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Name of the checkpoint whose batch is being processed."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or NO_STREAM
+
+
 def start_batches(
     stream: DataFrame,
     handler: BatchHandler,

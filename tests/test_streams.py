@@ -12,20 +12,22 @@ import io
 import json
 import os
 import time
+import uuid
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.plans import click_stream as CS
 from streamtally.plans import counters_sql, visits_sql, word_streams_sql
 from streamtally.plans import visit_stream as VS
 from streamtally.plans import word_streams as WS
-from streamtally.sources.streams import message_stream, text_dir_stream
+from streamtally.sources.streams import landed_stream, message_stream, text_dir_stream
 from streamtally.sources.tables import MESSAGE_SCHEMA, read_table
 from streamtally.streaming.landing import land_in_order
-from streamtally.streaming.sinks import jdbc_append
+from streamtally.streaming.sinks import jdbc_append_batch, write_partitions
 from tests.oracle import rows_of_spark, rows_of_sql
 
 _mtime = [time.time() - 100_000]
@@ -223,17 +225,39 @@ def test_directory_stream_skips_files_present_at_start(spark, scratch):
     assert got == {"a": 2, "b": 2, "c": 1, "late.txt": 1, "dated.txt": 1}
 
 
-def test_jdbc_round_trip_keeps_quotes_and_unicode(spark):
-    import uuid
+def _memory_table():
+    return f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
 
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+def test_jdbc_round_trip_keeps_quotes_and_unicode(spark):
+    url, props = _memory_table()
     rows = [("it's", 2), ("实战", 1), ("", 3), ('say "hi"', 1)]
-    jdbc_append(spark.createDataFrame(rows, "word string, wordcount bigint"), url, "wordcount", props)
+    jdbc_append_batch(spark.createDataFrame(rows, "word string, wordcount bigint"), url, "wordcount", "j", 0, props)
     back = spark.read.jdbc(url, "wordcount", properties=props).collect()
     assert sorted((r[0], r[1]) for r in back) == sorted(rows)
 
 
+def test_a_batch_that_fails_halfway_is_added_once(spark, scratch):
+    """One task of the first attempt fails after others have written their rows."""
+    url, props = _memory_table()
+    lines = os.path.join(scratch, "lines")
+    spark.range(400).selectExpr("CAST(id % 100 AS STRING) AS value").repartition(4).write.parquet(lines)
+    fails = F.when(F.col("value") == "7", F.raise_error(F.lit("lost")))
+    run = lambda stream: WS.jdbc_word_count_job(stream, url, "words", f"{scratch}/cp", properties=props)
+    stream = landed_stream(spark, lines, "value STRING")
+    with pytest.raises(Exception, match="lost"):
+        run(stream.select(F.coalesce(fails.cast("string"), "value").alias("value")))
+    rows = lambda: sorted(map(tuple, spark.read.jdbc(url, "words", properties=props).collect()))
+    assert rows() == []
+    run(stream)
+    want = sorted((str(k), 4) for k in range(100))
+    assert rows() == want
+    counts = spark.createDataFrame(want, "word string, wordcount bigint")
+    for _ in range(2):  # replays of a batch that is there
+        jdbc_append_batch(counts, url, "words", "another job", 0, props)
+    assert rows() == sorted(want * 2)
+
+
 def test_blocklist_filter_stream_matches_reference(spark, tiny, scratch):
     folder = os.path.join(scratch, "tables")
     land_parts(tiny, "visit_lines", os.path.join(folder, "visit_lines.parquet"), 3)
@@ -304,16 +328,11 @@ def test_one_row_per_word_and_interval_over_several_batches(spark, tiny, scratch
 
 
 def test_live_jobs_over_lines_append_and_query_each_batch(spark, scratch):
-    import uuid
-
-    from streamtally.sources.streams import landed_stream
-
     lines = os.path.join(scratch, "lines")
     for text in ("a b a", "a c"):  # one batch each
         spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").parquet(lines)
     stream = landed_stream(spark, lines, "value STRING", max_files_per_trigger=1)
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url, props = _memory_table()
     WS.jdbc_word_count_job(stream, url, "words", f"{scratch}/cp1", properties=props)
     back = spark.read.jdbc(url, "words", properties=props).collect()
     assert sorted(map(tuple, back)) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
@@ -326,11 +345,19 @@ def test_live_jobs_over_lines_append_and_query_each_batch(spark, scratch):
 
 
 def test_rerun_batch_leaves_no_stale_partition_files(spark, scratch):
-    root, now = os.path.join(scratch, "written"), F.timestamp_seconds(F.lit(0)).alias("batch_start")
-    rows = spark.range(100).select(now, F.col("id").cast("string").alias("word"), F.lit(1).cast("long").alias("total"))
-    for parts in (8, 2):
-        WS.write_partition_files(rows.repartition(parts), 0, root)
-    assert WS.read_partition_files(spark, root).count() == 100
+    root, rows = os.path.join(scratch, "written"), spark.range(100)
+    for parts in (8, 2, 5):
+        write_partitions(rows.repartition(parts), WS.ParquetFileWriter(root), 0)
+        assert spark.read.parquet(root).distinct().count() == spark.read.parquet(root).count() == 100
+
+
+def test_a_failed_partition_writes_nothing(spark, scratch):
+    root, rows = os.path.join(scratch, "written"), spark.range(100).repartition(4)
+    write_partitions(rows, WS.ParquetFileWriter(root), 0)
+    with pytest.raises(Exception, match="lost"):
+        lost = F.when(F.col("id") == 70, F.raise_error(F.lit("lost"))).cast("long")
+        write_partitions(rows.select(F.coalesce(lost, F.col("id") + 100).alias("id")), WS.ParquetFileWriter(root), 0)
+    assert spark.read.parquet(root).agg(F.max("id"), F.count("id")).first() == (99, 100)
 
 
 def test_previews_are_labelled_with_the_batch_time(spark, tiny, capsys):
