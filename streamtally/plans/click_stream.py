@@ -29,7 +29,7 @@ from streamtally.operators import clicks as ops
 from streamtally.sources.streams import message_stream
 from streamtally.sources.tables import RECORD_KEY, WEBLOG_TOPICS, read_table, table_glob
 from streamtally.streaming.counters import CounterTable
-from streamtally.streaming.deliveries import first_deliveries
+from streamtally.streaming.deliveries import first_deliveries, seen_offsets
 from streamtally.streaming.jobs import (
     REPLAY,
     console_preview,
@@ -40,6 +40,7 @@ from streamtally.streaming.jobs import (
     stream_id,
     summed_partials,
 )
+from streamtally.streaming.restart import running_totals
 from streamtally.streaming.state import running_count_job
 from streamtally.streaming.storage import new_job_dir, read_parquet_or_empty, write_batch
 
@@ -243,18 +244,25 @@ def quarantined_lines(spark: SparkSession, tables: ClickJobTables) -> DataFrame:
     return read_parquet_or_empty(spark, tables.quarantine, QUARANTINE_SCHEMA + ", batch_id BIGINT")
 
 
-def click_rows_stream(records: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every click (course not 0) once, from weblog records."""
+def click_rows_stream(records: DataFrame, columns: list[str], seen: DataFrame | None = None) -> DataFrame:
+    """``columns`` of every click (course not 0) once, from weblog records;
+    ``seen`` is as in :func:`first_deliveries`."""
     weblog = records.where(F.col("topic").isin(list(WEBLOG_TOPICS)))
     needed = [*RECORD_KEY, "error", "course_id", *(c for c in columns if c != "course_id")]
-    return ops.course_clicks(first_deliveries(ops.parse_access_log(weblog).select(*needed))).select(*columns)
+    return ops.course_clicks(first_deliveries(ops.parse_access_log(weblog).select(*needed), seen)).select(*columns)
 
 
-def running_clicks_job(records: DataFrame, root: str, *, trigger: dict | None = None) -> StreamingQuery:
+def running_clicks_job(
+    records: DataFrame, root: str, *, trigger: dict | None = None, carried: str | None = None
+) -> StreamingQuery:
     """Keep running clicks per course over the stream ``records``: each batch
-    writes the totals it changed under ``root``."""
+    writes the totals it changed under ``root``.
+
+    ``carried`` names what :func:`carry_running_clicks` wrote of an earlier job.
+    """
+    seen = records.sparkSession.read.parquet(f"{carried}/seen") if carried else None
     return running_count_job(
-        click_rows_stream(records, ["course_id"]),
+        click_rows_stream(records, ["course_id"], seen),
         ["course_id"],
         out=root,
         checkpoint=f"{root}/checkpoint",
@@ -262,9 +270,18 @@ def running_clicks_job(records: DataFrame, root: str, *, trigger: dict | None =
         count_col="clicks",
         trigger=trigger,
         preview_rows=None,
+        carried=f"{carried}/totals" if carried else None,
     )
 
 
+def carry_running_clicks(spark: SparkSession, root: str, carried: str) -> None:
+    """Write the state of the stopped job under ``root`` to the folder
+    ``carried``, for a job with another number of partitions to go on from."""
+    totals = running_totals(spark, f"{root}/checkpoint", ["course_id"], "clicks")
+    totals.write.parquet(f"{carried}/totals")
+    seen_offsets(spark, f"{root}/checkpoint", operator=1).write.parquet(f"{carried}/seen")
+
+
 def running_course_clicks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running clicks per course since the stream started (update mode,
     totals kept in the state store, resumable from the checkpoint in

@@ -46,6 +46,7 @@ from streamtally.streaming.jobs import (
     summed_partials,
 )
 from streamtally.streaming.landing import land_in_order
+from streamtally.streaming.restart import files_read, running_totals, without_files
 from streamtally.streaming.sinks import PartitionWriter, jdbc_append_batch, write_partitions
 from streamtally.streaming.state import (
     folded_state_job,
@@ -314,13 +315,29 @@ def topic_message_count(
     return fill_idle_intervals(totals, "batch_start", BATCH_SECONDS, "messages")
 
 
-def stateful_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def carry_running_words(spark: SparkSession, root: str, carried: str) -> None:
+    """Write the totals of the stopped job under ``root``, and the names of the
+    files it has read, to the folder ``carried``, for a job with another number
+    of partitions to go on from."""
+    running_totals(spark, f"{root}/checkpoint", ["word"]).write.parquet(f"{carried}/totals")
+    files_read(spark, f"{root}/checkpoint").write.parquet(f"{carried}/files")
+
+
+def stateful_word_count(
+    spark: SparkSession, folder: str, root: str | None = None, carried: str | None = None
+) -> DataFrame:
     """Running word totals since the first start; every total is emitted
-    each batch and the state resumes from the checkpoint."""
+    each batch and the state resumes from the checkpoint.
+
+    ``carried`` names what :func:`carry_running_words` wrote of an earlier job.
+    """
     root = root or new_job_dir(spark, "stateful_word_count")
-    tokens = W.words(socket_lines(spark, folder), "value")
+    lines = socket_lines(spark, folder)
+    if carried:
+        lines = without_files(lines, spark.read.parquet(f"{carried}/files"))
     running_count_job(
-        tokens, ["word"], out=root, checkpoint=f"{root}/checkpoint", mode="complete", preview_rows=10
+        W.words(lines, "value"), ["word"], out=root, checkpoint=f"{root}/checkpoint", mode="complete",
+        preview_rows=10, carried=f"{carried}/totals" if carried else None,
     )
     return read_parquet_or_empty(spark, f"{root}/current", "word STRING, total BIGINT")
 

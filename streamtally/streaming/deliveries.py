@@ -60,6 +60,10 @@ class SeenOffsets(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>")
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for starts, ends in zip(initialState["starts"], initialState["ends"]):
+            self.seen.update((list(map(int, starts)), list(map(int, ends))))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         before = self.seen.get() if self.seen.exists() else ((), ())
         seen = tuple(np.array(side, np.int64) for side in before)
@@ -86,7 +90,7 @@ def _from_text(field: StructField) -> Column:
     return (F.timestamp_micros(number) if isinstance(field.dataType, TimestampType) else number).alias(field.name)
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
+def first_deliveries(records: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Each broker record (topic, partition, offset) once, whatever the
     redeliveries; works on streams and on tables.
 
@@ -94,6 +98,10 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     filter afterwards: every record left out, like every offset that a compacted
     topic lacks, splits a range.  Late records are never dropped.  A stream needs
     the RocksDB state store.
+
+    ``seen`` is what an earlier job has seen, from :func:`seen_offsets`.  A job
+    with a new checkpoint then counts none of it again, even if it reads the
+    topics from their beginning; pass it at every start.
     """
     if not records.isStreaming:
         return records.dropDuplicates(RECORD_KEY)
@@ -103,16 +111,17 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     lane = F.pmod(F.floor(F.col("offset") / RUN), F.lit(LANES)).cast("int")
     rows = records.select(*[_as_text(exact[c]) if c in exact else c for c in records.columns], lane.alias("lane"))
     once = rows.groupBy("topic", "partition", "lane").transformWithStateInPandas(
-        SeenOffsets(records.columns), schema, outputMode="append", timeMode="none"
+        SeenOffsets(records.columns), schema, outputMode="append", timeMode="none",
+        initialState=seen.groupBy("topic", "partition", "lane") if seen is not None else None,
     )
     return once.select(*[_from_text(exact[c]) if c in exact else c for c in records.columns])
 
 
-def seen_ranges(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame:
-    """What a stopped or running job has seen: ``topic``, ``partition``,
-    ``lane`` and the number of offset ``ranges`` kept.
+def seen_offsets(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame:
+    """What a job has seen: for each ``topic``, ``partition`` and ``lane`` the
+    ``starts`` and ``ends`` of ranges of places.
 
     ``operator`` is the number of the stateful step within the query.
     """
     state = spark.read.format("statestore").option("path", checkpoint).option("operatorId", operator)
-    return state.option("stateVarName", "seen").load().select("key.*", F.size("value.starts").alias("ranges"))
+    return state.option("stateVarName", "seen").load().select("key.*", "value.*")

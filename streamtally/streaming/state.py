@@ -10,9 +10,9 @@
   batches, so a hot key is folded chunk by chunk rather than held whole.
 
 The state lives in the checkpoint, so a restart resumes the totals.  A
-stateful query's shuffle partition count is fixed by its first checkpoint;
-set ``spark.sql.shuffle.partitions`` for the target size before the first
-start.  State is kept in RocksDB unless the session names another store.
+stateful query's shuffle partition count is fixed by its first checkpoint; set
+``spark.sql.shuffle.partitions`` before the first start, or move the job later
+with :mod:`streamtally.streaming.restart`.  State is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamtally.sources.streams import ANY_AGE
 from streamtally.streaming.jobs import console_preview, run_batches
 from streamtally.streaming.storage import read_parquet_or_empty, write_batch
 from streamtally.workers import ensure_importable
@@ -38,11 +39,24 @@ def running_count_job(
     count_col: str = "total",
     trigger: dict | None = None,
     preview_rows: int | None = 10,
+    carried: str | None = None,
 ) -> StreamingQuery:
-    """Running count per ``keys``; see the module docstring for the modes."""
+    """Running count per ``keys``; see the module docstring for the modes.
+
+    ``carried`` is a Parquet folder with the totals (``keys`` and ``count_col``)
+    of an earlier job that this one takes over.  They enter the state with the
+    first batch; pass the folder at every start.
+    """
     if mode not in ("complete", "update"):
         raise ValueError("mode must be complete or update")
-    totals = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    if carried:
+        spark = stream.sparkSession
+        counted = stream.select(*keys, F.lit(1).cast("bigint").alias(count_col))
+        before = spark.readStream.schema(counted.schema).option("maxFileAge", ANY_AGE).parquet(carried)
+        total = F.sum(count_col).cast("bigint")
+        totals = counted.unionByName(before).groupBy(*keys).agg(total.alias(count_col))
+    else:
+        totals = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         if mode == "complete":

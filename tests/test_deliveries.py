@@ -56,9 +56,9 @@ def test_state_holds_a_range_for_each_partition(spark, tiny, scratch):
     got = CS.dedup_message_records(spark, folder, root=root)
     table = spark.read.parquet(os.path.join(tiny, "log_messages.parquet"))
     assert rows_of_spark(got) == rows_of_spark(table.distinct())
-    kept = D.seen_ranges(spark, f"{root}/checkpoint").collect()
+    kept = D.seen_offsets(spark, f"{root}/checkpoint").collect()
     assert len(kept) == table.select("topic", "partition").distinct().count()
-    assert {r["ranges"] for r in kept} == {1}
+    assert {len(r["starts"]) for r in kept} == {1}
 
 
 def test_nulls_and_long_numbers_pass_unchanged(spark, scratch):
