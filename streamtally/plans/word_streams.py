@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.text import strip_controls, utf8_text
 from streamtally.operators import words as W
 from streamtally.operators.messages import fill_idle_intervals
-from streamtally.sources.streams import landed_stream, message_stream
+from streamtally.sources.streams import landed_stream, message_stream, stamp_lines, text_dir_stream
 from streamtally.sources.tables import (
     AGENT_EVENT_SCHEMA,
     ALL_TOPICS,
@@ -36,6 +36,7 @@ from streamtally.sources.tables import (
 )
 from streamtally.streaming.deliveries import first_deliveries
 from streamtally.streaming.jobs import (
+    EVERY_5_SECONDS,
     BatchHandler,
     console_preview,
     interval_word_count_job,
@@ -108,17 +109,30 @@ def socket_word_count(
 
 
 def file_word_count(
-    spark: SparkSession, folder: str, preview_rows: int | None = PREVIEW_ROWS
+    spark: SparkSession, folder: str, preview_rows: int | None = PREVIEW_ROWS, steps: int = 3
 ) -> DataFrame:
-    """Word counts per 5-second batch of lines from landed files.
+    """Word counts per 5-second batch of lines from files that land in a directory.
 
-    A live job reads a directory with
-    :func:`streamtally.sources.streams.text_dir_stream`, which skips files
-    present before the start.
+    The landed lines are dropped into the directory as text files, ``steps``
+    times, while the job watches it every five seconds.
     """
-    return _word_count_replay(
-        spark, "file_word_count", socket_lines(spark, folder, "file:"), "arrived_at", "value", preview_rows
+    root = new_job_dir(spark, "file_word_count")
+    incoming = f"{root}/incoming"
+    lines = read_table(spark, folder, "text_lines").where(F.col("origin").startswith("file:"))
+    stamp_lines(lines.limit(0)).write.text(incoming)
+    query = interval_word_count_job(
+        text_dir_stream(spark, incoming, job=root, stamped=True), ts_col="arrived_at", text_col="value",
+        seconds=BATCH_SECONDS, out=f"{root}/counts", checkpoint=f"{root}/checkpoint", preview_rows=preview_rows,
+        trigger=EVERY_5_SECONDS,
     )
+    try:
+        for step in range(steps):
+            own = F.pmod(F.xxhash64("origin"), F.lit(steps)) == step  # a file's lines land together
+            stamp_lines(lines.where(own)).write.mode("append").text(incoming)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return interval_word_counts(spark, f"{root}/counts")
 
 
 def sql_word_count(

@@ -124,12 +124,20 @@ def _present_at_first_start(spark: SparkSession, directory: str, job: str) -> Da
     return spark.read.schema("origin STRING").parquet(f"{path}/files")
 
 
+def stamp_lines(lines: DataFrame) -> DataFrame:
+    """``arrived_at`` and ``value`` as one text column: the time, a tab, the line.
+    Missing lines are left out."""
+    stamp = F.date_format("arrived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return lines.where("value IS NOT NULL").select(F.concat(stamp, F.lit("\t"), "value").alias("value"))
+
+
 def text_dir_stream(
     spark: SparkSession,
     directory: str,
     *,
     job: str | None = None,
     max_files_per_trigger: int | None = None,
+    stamped: bool = False,
 ) -> DataFrame:
     """Lines of text files landing in ``directory``.
 
@@ -137,16 +145,23 @@ def text_dir_stream(
     job's first start are skipped, like a directory watcher.  Their names are
     kept in the folder, so files that land while the job is down are read at
     its next start, whatever their date.  A file's modification time is the
-    arrival time of its lines.
+    arrival time of its lines, unless they are ``stamped``: collectors then put
+    the time at which each line arrived before it (:func:`stamp_lines`).
     """
     reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if stamped:
+        reader = reader.option("lineSep", "\n")
     df = reader.load(directory).select(
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.concat(F.lit("file:"), F.col("_metadata.file_path")).alias("origin"),
         F.col("value"),
     )
+    if stamped:
+        stamp = F.substring_index("value", "\t", 1).try_cast("timestamp")
+        line = F.when(stamp.isNull(), F.col("value")).otherwise(F.expr(r"substring(value, instr(value, '\t') + 1)"))
+        df = df.select(F.coalesce(stamp, "arrived_at").alias("arrived_at"), "origin", line.alias("value"))
     if job is not None:
         df = df.join(_present_at_first_start(spark, directory, job), "origin", "left_anti")
         df = df.select("arrived_at", "origin", "value")

@@ -8,6 +8,7 @@ different batches.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import json
 import os
@@ -24,8 +25,9 @@ from streamtally.plans import click_stream as CS
 from streamtally.plans import counters_sql, visits_sql, word_streams_sql
 from streamtally.plans import visit_stream as VS
 from streamtally.plans import word_streams as WS
-from streamtally.sources.streams import landed_stream, message_stream, text_dir_stream
+from streamtally.sources.streams import landed_stream, message_stream, stamp_lines, text_dir_stream
 from streamtally.sources.tables import MESSAGE_SCHEMA, read_table
+from streamtally.streaming.jobs import run_batches
 from streamtally.streaming.landing import land_in_order
 from streamtally.streaming.sinks import jdbc_append_batch, write_partitions
 from tests.oracle import rows_of_spark, rows_of_sql
@@ -225,6 +227,23 @@ def test_directory_stream_skips_files_present_at_start(spark, scratch):
     assert got == {"a": 2, "b": 2, "c": 1, "late.txt": 1, "dated.txt": 1}
 
 
+def test_stamped_lines_keep_their_time(spark, scratch):
+    at = dt.datetime(2025, 6, 1, 3, 24, 2, 558091)
+    rows = [(at, "a\tb  c\r"), (at, ""), (at, None), (at, " ")]
+    stamp_lines(spark.createDataFrame(rows, "arrived_at timestamp, value string")).write.text(f"{scratch}/in")
+    spark.createDataFrame([("no\tstamp",)], "value string").write.mode("append").text(f"{scratch}/in")
+    run_batches(text_dir_stream(spark, f"{scratch}/in", stamped=True), lambda df, n: df.write.parquet(f"{scratch}/out"), checkpoint=f"{scratch}/cp")
+    got = {r["value"]: r["arrived_at"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got.pop("no\tstamp").year > 2025
+    assert got == {"a\tb  c\r": at, "": at, " ": at}
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_files_landing_while_the_job_runs(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert rows_of_spark(quiet(WS.file_word_count, spark, folder)) == rows_of_sql(folder, word_streams_sql.FILE_WORD_COUNT)
+
+
 def _memory_table():
     return f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
