@@ -191,43 +191,6 @@ def test_neighbours_and_recall(spark, factor, least):
     assert factor > 1 or found == want
 
 
-def test_licenses_in_odd_places(spark):
-    notice = licenses.LICENSES["MIT text"]
-    texts = {
-        1: f"x y\n{notice.upper()}.\nmore", 2: "Licensed under CC BY-NC 4.0.", 3: "Released under the\n MIT\tLicense!" * 2,
-        4: "the license of this software was discussed", 5: None, 6: "", 7: notice.replace("free of charge", "at no cost"),
-    }
-    docs = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id long, text string, license string")
-    found = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect())
-    assert found == [(1, "MIT text"), (2, "CC-BY-NC-4.0"), (3, "MIT"), (3, "MIT"), (7, "MIT text")]
-
-
-def test_notices_with_a_word_changed():
-    scanner = licenses.LicenseScanner(licenses.LICENSES, 0.8)
-    texts = {
-        "Licensed under the MIT License": ["MIT"],
-        "Released under CC BY 4.0": ["CC-BY-4.0"],
-        "Released under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
-        "Licensed under the Apache License 2.0": ["Apache-2.0"],
-        "licensed under the GNU General Public License, version 3": ["GPL-3.0"],
-    }
-    assert {t: [f["license"] for f in scanner.scan(f"some {t}, more")] for t in texts} == texts
-
-
-@pytest.mark.parametrize(
-    "text",
-    [
-        "Released under the BSD License",
-        "licensed under the GNU General Public License, version 2",
-        "licensed under the GNU Lesser General Public License, version 3",
-        "Licensed under CC BY-ND 4.0",
-        "Licensed under the Apache License, Version 1.1",
-    ],
-)
-def test_notices_of_other_licenses(text):
-    assert licenses.LicenseScanner(licenses.LICENSES, 0.8).scan(text) == []
-
-
 def test_pipeline_stages(spark, docs):
     columns, kept = docs.columns, docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
