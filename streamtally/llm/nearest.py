@@ -7,6 +7,7 @@ the triangle inequality puts them further off than what has been found.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from streamtally.sources.tables import read_table
 from streamtally.workers import ensure_importable
 
 NEIGHBOURS = 20
-SHARD_ROWS = 8192
+SHARD_NUMBERS = 1 << 21  # vector components of a shard
 QUERY_ROWS = 2048  # queries that search a shard together
 LEAF_ROWS = 256
 SLACK = 1e-9  # rounding allowed for before a candidate or branch is given up
@@ -115,20 +116,36 @@ class ShardSearch:
         self.found = tuple(np.concatenate([old[~own], new[best]]) for old, new in zip(self.found, (q, r, s)))
 
 
-def _search_shard(neighbours: int, factor: float):
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _search_shards(neighbours: int, factor: float):
+    """Searches the vectors of a shard for the queries that follow them."""
+
+    def matrix(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        table = pa.Table.from_batches(rows)
         vectors = table["vector"].combine_chunks()
-        flat = vectors.flatten().to_numpy(zero_copy_only=False)
-        return table["id"].to_numpy(), flat.reshape(len(vectors), -1)
-
-    def run(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        empty = {"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())}
-        if not shard.num_rows or not queries.num_rows:
-            return pa.table(empty)
-        ids, vectors = matrix(shard)
-        query_ids, asked = matrix(queries)
-        q, r, s = ShardSearch(ids, vectors, neighbours, factor).search(query_ids, asked)
-        return pa.table({"query_id": query_ids[q], "vec_id": ids[r], "score": s})
+        return table["id"].to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors: list[pa.RecordBatch] = []
+        shard, search = None, None
+        for batch in batches:
+            keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(int) for c in ("shard", "asks")])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                own, asks = keys[start]
+                if own != shard:
+                    shard, search, vectors = own, None, []
+                if not asks:
+                    vectors.append(batch.slice(start, stop - start))
+                    continue
+                if search is None and vectors:
+                    search, vectors = ShardSearch(*matrix(vectors), neighbours, factor), []
+                for k in range(start, stop if search else start, QUERY_ROWS):
+                    query_ids, asked = matrix([batch.slice(k, min(QUERY_ROWS, stop - k))])
+                    q, r, scores = search.search(query_ids, asked)
+                    columns = [pa.array(query_ids[q]), pa.array(search.ids[r]), pa.array(scores)]
+                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
     return run
 
@@ -151,29 +168,33 @@ def nearest_neighbours(
 
     ``queries`` has the same columns as ``vectors``; a vector is no neighbour
     of a query with its own id.  Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; equal scores rank by id.  All vectors must have
-    one length; null, zero and non-finite ones take no part.
+    ``vec_id`` and ``score``; equal scores rank by id.  Null, zero and non-finite
+    vectors take no part, nor do rows without an id and vectors whose length is
+    not the commonest.  Without vectors or queries the result is empty.
 
     Branches are skipped if ``factor`` times their least possible distance
-    exceeds the worst one kept: 1 gives exact results, more skips more.  Each
-    block of queries searches each shard once, in tasks of bounded size.
+    exceeds the worst one kept: 1 gives exact results, more skips more.  Vectors
+    move once, to shards of bounded size; queries go to every shard and stream
+    past its tree.
     """
     ensure_importable(vectors.sparkSession)
 
     def read(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
-        return rows.where(usable(vector)).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+        rows = rows.where(usable(vector)).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+        return rows.where("id IS NOT NULL")
 
     rows, asked = stored(read(vectors), "vectors"), stored(read(queries), "vector-queries")
-    shards = max(1, -(-rows.count() // SHARD_ROWS))
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    sharded = rows.select("id", "vector", part(shards).alias("shard"), every(blocks).alias("block"))
-    asking = asked.select("id", "vector", part(blocks).alias("block"), every(shards).alias("shard"))
-    found = sharded.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInArrow(
-        _search_shard(neighbours, factor), "query_id long, vec_id long, score double"
+    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size, count = common or (1, 0)
+    shards = max(1, -(-count * size // SHARD_NUMBERS))
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    both = rows.select("id", "vector", shard.alias("shard"), F.lit(False).alias("asks")).unionByName(
+        asked.select("id", "vector", every.alias("shard"), F.lit(True).alias("asks"))
     )
+    both = both.where(F.size("vector") == size).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = both.mapInArrow(_search_shards(neighbours, factor), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).select(
         "query_id", "rank", "vec_id", "score"

@@ -174,13 +174,15 @@ def brute_force(vectors, query, own):
 
 
 @pytest.mark.parametrize("factor, least", [(1.0, 1.0), (1.2, 0.9)])
-def test_neighbours_and_recall(spark, factor, least):
+def test_neighbours_and_recall(spark, factor, least, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_NUMBERS", 4000)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8))
     vectors = [(k, (centres[k % 12] + rng.normal(size=8) * 0.2).tolist()) for k in range(1500)]
     vectors += [(2000 + k, vectors[0][1]) for k in range(400)]  # equal vectors rank by id
     vectors += [(3000, None), (3001, [0.0] * 8), (3002, [float("nan")] * 8), (3020, [None] * 8)]
-    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    odd = [(None, vectors[0][1]), (3040, [9.0] * 7)]
+    frame = spark.createDataFrame([*vectors, *odd], "vec_id long, embedding array<double>")
     found: dict[int, list] = {}
     for r in nearest.nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), factor=factor).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
