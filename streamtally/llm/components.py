@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.work import stored
+from streamtally.llm.work import stored, with_group_values
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m"))
     return (
-        both.join(least, "a")
+        with_group_values(both, "a", {"m": (F.min("b"), F.min)})
         .where("b > a")
         .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
     )
@@ -21,9 +20,10 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+    links = with_group_values(links, "a", {"m": (F.min("b"), F.min)})
+    moved = F.when(F.col("b") > F.col("m"), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+    own = F.struct("a", F.col("m").alias("b"))
+    return links.select(F.explode(F.array_compact(F.array(moved, own))).alias("link")).select("link.*").distinct()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

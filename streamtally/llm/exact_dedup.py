@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamtally.llm.work import stored
+from streamtally.llm.work import stored, with_group_values
 from streamtally.sources.tables import read_table
 from streamtally.workers import ensure_importable
 
@@ -141,10 +141,8 @@ def find_copies(
     schema = StructType([docs.schema["doc_id"]]).add("recipe", "binary").add("text_sha256", "string")
     recipes = docs.mapInArrow(_recipes(digest), schema)
     recipes = stored(recipes.withColumn("row", F.monotonically_increasing_id()), "recipes")
-    groups = recipes.groupBy("recipe").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")
-    )
-    return recipes.join(groups, "recipe").select(
+    of_group = {"keep": (F.max(F.struct("doc_id", "row")), F.max), "group_size": (F.count("*"), F.sum)}
+    return with_group_values(recipes, "recipe", of_group).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",

@@ -28,6 +28,8 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3  # linked fingerprints differ in at most so many bits
 SEED = 42
 PIVOTS = 32
+PAIRS_AT_A_TIME = 1 << 18
+CROWDED = 1024  # fingerprints with one key, from which on it is split again
 WORDS_AT_A_TIME = 200_000
 
 
@@ -118,26 +120,61 @@ def spanning_links(marks: np.ndarray, table: np.ndarray, most_bits: int) -> list
     return links
 
 
-def _links_within_bands(most_bits: int):
+def split_again(marks: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands, keys and fingerprints of a crowded key, sorted by band and key.
+
+    The bands are cut from those bits that are not the same in all fingerprints,
+    so the groups are far smaller, and pairs within ``most_bits`` still meet.
+    """
+    varying = int(np.bitwise_or.reduce(marks) & ~np.bitwise_and.reduce(marks))
+    places = [k for k in range(64) if varying >> k & 1]
+    blocks = 2 * max(1, most_bits)
+    masks = [sum(1 << k for k in part.tolist()) for part in np.array_split(np.array(places, int), blocks)]
+    chosen = [np.uint64(sum(c)) for c in combinations(masks, blocks - max(1, most_bits))]
+    band = np.repeat(np.arange(len(chosen), dtype=np.int16), len(marks))
+    key = np.concatenate([marks & mask for mask in chosen])
+    order = np.lexsort((key, band))
+    return band[order], key[order], np.tile(marks, len(chosen))[order]
+
+
+def _links_within_bands(most_bits: int, crowded: int = CROWDED):
     pivots = pivot_marks()
 
-    def of(band: np.ndarray, key: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    def close(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs that are within ``most_bits``."""
+        kept = []
+        for k in range(0, len(a), PAIRS_AT_A_TIME):
+            x, y = a[k : k + PAIRS_AT_A_TIME], b[k : k + PAIRS_AT_A_TIME]
+            likely = np.abs(pivot_table(x, pivots) - pivot_table(y, pivots)).max(axis=1, initial=0) <= most_bits
+            x, y = x[likely], y[likely]
+            near = np.bitwise_count(x ^ y) <= most_bits
+            kept.append((x[near], y[near]))
+        return tuple(np.concatenate(side) for side in zip(*kept)) if kept else (a, b)
+
+    def pairs_of(band: np.ndarray, key: np.ndarray, marks: np.ndarray, split: bool) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (band[1:] != band[:-1])])
         sizes = np.diff(np.r_[starts, len(key)])
-        first = starts[sizes == 2]
-        table = [pivot_table(marks[first + k], pivots) for k in (0, 1)]
-        first = first[np.abs(table[0] - table[1]).max(axis=1, initial=0) <= most_bits]
-        first = first[np.bitwise_count(marks[first] ^ marks[first + 1]) <= most_bits]
-        a, b = [marks[first]], [marks[first + 1]]
-        for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+        small = 2 if split else 24  # groups up to this size are compared pair by pair, all at once
+        left = np.repeat(np.where(sizes <= small, starts + sizes, 0), sizes) - np.arange(len(key))
+        a, b = [], []
+        for step in range(1, small):
+            first = np.flatnonzero(left > step)
+            for side, found in zip((a, b), close(marks[first], marks[first + step])):
+                side.append(found)
+        for start, size in zip(starts[sizes > small].tolist(), sizes[sizes > small].tolist()):
             own = marks[start : start + size]
-            if links := spanning_links(own, pivot_table(own, pivots), most_bits):
+            if split and size > crowded:
+                for side, found in zip((a, b), pairs_of(*split_again(own, most_bits), split=False)):
+                    side.append(found)
+            elif links := spanning_links(own, pivot_table(own, pivots), most_bits):
                 pairs = own[np.array(links)]
                 a.append(pairs[:, 0])
                 b.append(pairs[:, 1])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], ["a", "b"]
-        )
+        return np.concatenate(a), np.concatenate(b)
+
+    def of(band: np.ndarray, key: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+        found = pairs_of(band, key, marks, split=True)
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["a", "b"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = [np.empty(0, np.int16), np.empty(0, np.int64), np.empty(0, np.uint64)]

@@ -10,6 +10,7 @@ variance one.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -41,7 +42,8 @@ def _centred(rows: DataFrame, mean: np.ndarray) -> BlockMatrix:
     centre = F.array(*[F.lit(float(m)) for m in mean])
     vector = array_to_vector(F.zip_with("x", centre, lambda x, m: x.cast("double") - m))
     rows = MLUtils.convertVectorColumnsFromML(rows.select("index", vector.alias("vector")), "vector")
-    return IndexedRowMatrix(rows).toBlockMatrix(BLOCK_ROWS, len(mean))
+    # a product reads its factors several times
+    return IndexedRowMatrix(rows).toBlockMatrix(BLOCK_ROWS, len(mean)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:

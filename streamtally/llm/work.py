@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.streaming.storage import new_job_dir
 from streamtally.workers import ensure_importable
 
+SPREAD = 64  # tasks that the rows of one key may be spread over
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
@@ -51,6 +55,20 @@ def with_places(docs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(files), "file").select("record.*", (F.col("first") + F.col("at")).alias("place"))
 
 
+def with_group_values(rows: DataFrame, key: str, values: Mapping[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
+    """Adds to each row what is aggregated over all rows with its ``key``.
+
+    ``values`` names, for each new column, its aggregate over rows and the one
+    that combines such aggregates.  Rows of a key are spread over SPREAD tasks,
+    each of which is sent the result once, however many rows the key has.  Read
+    ``rows`` from files, as they are read twice.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)))
+    parts = rows.groupBy(key, "_part").agg(*[of_rows.alias(name) for name, (of_rows, _) in values.items()])
+    groups = parts.groupBy(key).agg(*[combine(name).alias(name) for name, (_, combine) in values.items()])
+    return rows.join(parts.select(key, "_part").join(groups, key), [key, "_part"]).drop("_part")
+
+
 def with_row_keys(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Each row of ``docs`` as ``record``, beside a ``key`` that no other row has.
 

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -86,8 +87,28 @@ def test_near_copies_match_brute_force(docs):
     assert sorted(((r.doc_id, r.fingerprint, r.component_id) for r in got), key=str) == want
 
 
-def test_links_connect_what_close_pairs_connect(spark):
+def test_a_crowded_key_is_split_again():
+    """Many unlike fingerprints with one key hide a few close pairs."""
+    rng = np.random.default_rng(6)
+    high = np.unique(rng.integers(0, 1 << 32, 200_000, np.uint64))
+    near = high[:50] ^ np.uint64(0b10000100000000000001000000000000)
+    marks = np.unique(np.concatenate([high, near])) << np.uint64(32) | np.uint64(12345)
+    columns = [pa.array(np.zeros(len(marks), np.int16)), pa.array(np.full(len(marks), 12345)), pa.array(marks.view(np.int64))]
+    batches = simhash._links_within_bands(3)([pa.RecordBatch.from_arrays(columns, ["band", "key", "mark"])])
+    links = {frozenset(pair) for b in batches for pair in zip(*(c.to_numpy().view(np.uint64).tolist() for c in b.columns))}
+    planted = {frozenset((int(x), int(y))) for x, y in zip(high[:50] << np.uint64(32) | np.uint64(12345), near << np.uint64(32) | np.uint64(12345))}
+    group = {}
+    for a, b in map(sorted, links):  # links join what close pairs join
+        both = group.get(a, {a}) | group.get(b, {b})
+        group.update(dict.fromkeys(both, both))
+    assert all(b in group[a] for a, b in map(tuple, planted))
+
+
+@pytest.mark.parametrize("crowded", [1024, 4])
+def test_links_connect_what_close_pairs_connect(spark, monkeypatch, crowded):
     """Fingerprints in clusters, in chains and alone."""
+    of_bands = simhash._links_within_bands
+    monkeypatch.setattr(simhash, "_links_within_bands", lambda bits: of_bands(bits, crowded))
     rng = random.Random(3)
     marks = {rng.getrandbits(64) for _ in range(300)}
     for _ in range(6):
