@@ -21,7 +21,6 @@ from streamtally.workers import ensure_importable
 
 TRAINING_ROWS = 20_000  # labelled records the text model is fitted on, about
 LEAST_EXAMPLES = 500  # labelled records drawn of each language, if it has them, however many languages there are
-LEAST_DECLARED = 3  # a tag seen less often is taken for a slip
 GRAM_BITS = 14
 GRAMS_COUNTED = 60  # evidence of a text, in independent trigrams, at most
 PRIOR_ROWS = 20.0  # records of a parent that weigh as much as a group's own
@@ -64,14 +63,15 @@ def train_text_model(
 ) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram (row) in each (column).
 
-    Every language that LEAST_DECLARED records declare is known.  Fitted on
+    Every language that a record declares is known, however rare: the priors deal
+    with slips.  Fitted on
     about ``training_rows`` records with an equal part for each language, so
     that rare ones have examples, too.
     """
     labelled = records.select(
         declared_language(F.col(declared_col)).alias("language"), F.col(text_col).alias("text")
     ).where("language IS NOT NULL AND text IS NOT NULL")
-    by_language = labelled.groupBy("language").count().where(F.col("count") >= LEAST_DECLARED)
+    by_language = labelled.groupBy("language").count()
     known = {r.language: r["count"] for r in by_language.collect()}
     if not known:
         return [], np.zeros((1 << GRAM_BITS, 0))

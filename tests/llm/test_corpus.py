@@ -60,6 +60,13 @@ def test_more_languages_than_a_few(spark):
     assert found.where("language != record.truth OR rejected").count() == 0
 
 
+def test_a_language_declared_once_is_kept(spark, docs):
+    """The words are made up, and no other record has them."""
+    rare = spark.createDataFrame([(700, "qamiz wolko tirep zunav " * 6, "eo", "s0", 1, "eo")], docs.schema)
+    found = language_id.identify_languages(docs.unionByName(rare)).where("record.doc_id = 700").first()
+    assert (found.language, found.rejected) == ("eo", False)
+
+
 def test_without_declared_languages_texts_stay(spark, docs):
     bare = docs.withColumn("lang", F.lit(None).cast("string"))
     rows = language_id.identify_languages(bare).collect()
@@ -194,6 +201,7 @@ def test_neighbours_and_recall(spark, factor, least, monkeypatch):
 
 
 def test_pipeline_stages(spark, docs):
+    docs = docs.withColumn("place", F.lit("a column of the input"))
     columns, kept = docs.columns, docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, "")
