@@ -50,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Reading by place gives the mix, however the result is stored.
     """
-    return encode_texts(with_places(docs), vocabulary_path(), keep=["place"])
+    return encode_texts(with_places(docs.select("doc_id", "text")), vocabulary_path(), keep=["place"])
 
 
 STAGES = [
