@@ -22,6 +22,7 @@ from streamtally.workers import ensure_importable
 
 NEIGHBOURS = 20
 SHARD_NUMBERS = 1 << 21  # vector components of a shard
+TREE_ROWS = 8192  # a query takes more turns in a larger tree than in several of this size
 QUERY_ROWS = 2048  # queries that search a shard together
 LEAF_ROWS = 256
 SLACK = 1e-9  # rounding allowed for before a candidate or branch is given up
@@ -126,7 +127,7 @@ def _search_shards(neighbours: int, factor: float):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors: list[pa.RecordBatch] = []
-        shard, search = None, None
+        shard, trees = None, []
         for batch in batches:
             keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(int) for c in ("shard", "asks")])
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
@@ -135,17 +136,20 @@ def _search_shards(neighbours: int, factor: float):
                     continue
                 own, asks = keys[start]
                 if own != shard:
-                    shard, search, vectors = own, None, []
+                    shard, trees, vectors = own, [], []
                 if not asks:
                     vectors.append(batch.slice(start, stop - start))
                     continue
-                if search is None and vectors:
-                    search, vectors = ShardSearch(*matrix(vectors), neighbours, factor), []
-                for k in range(start, stop if search else start, QUERY_ROWS):
+                if vectors:
+                    ids, points = matrix(vectors)
+                    parts = [slice(k, k + TREE_ROWS) for k in range(0, len(ids), TREE_ROWS)]
+                    trees, vectors = [ShardSearch(ids[p], points[p], neighbours, factor) for p in parts], []
+                for k in range(start, stop if trees else start, QUERY_ROWS):
                     query_ids, asked = matrix([batch.slice(k, min(QUERY_ROWS, stop - k))])
-                    q, r, scores = search.search(query_ids, asked)
-                    columns = [pa.array(query_ids[q]), pa.array(search.ids[r]), pa.array(scores)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                    for tree in trees:
+                        q, r, scores = tree.search(query_ids, asked)
+                        columns = [pa.array(query_ids[q]), pa.array(tree.ids[r]), pa.array(scores)]
+                        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
     return run
 
@@ -175,7 +179,7 @@ def nearest_neighbours(
     Branches are skipped if ``factor`` times their least possible distance
     exceeds the worst one kept: 1 gives exact results, more skips more.  Vectors
     move once, to shards of bounded size; queries go to every shard and stream
-    past its tree.
+    past its trees.
     """
     ensure_importable(vectors.sparkSession)
 
