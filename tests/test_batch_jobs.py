@@ -157,9 +157,9 @@ def test_counter_import_replaces_totals_and_quarantines(spark, scratch):
     found = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string")
     tables = {name: CounterTable(spark, f"{scratch}/{name}") for name in ("course", "search")}
     stored = spark.createDataFrame([("20300101_7", 3), ("20300101_8", 4), ("odd key", 1)], "row_key string, click_count long")
-    tables["course"].seed(stored)
+    totals = {"course": stored, "search": stored.limit(0)}
     for _ in range(2):
-        cells.import_counter_cells(found, tables, f"{scratch}/rejected")
+        cells.import_counter_cells(found, totals, tables, f"{scratch}/rejected")
         assert dict(tables["course"].totals().collect()) == {"20300101_7": 12, "20300101_8": 4, "odd key": 1}
         assert dict(tables["search"].totals().collect()) == {"20300101_a_b_-9": 7}
         assert {r.value for r in spark.read.parquet(f"{scratch}/rejected").collect()} == {" 5", "9" * 30}

@@ -95,7 +95,7 @@ def test_referer_host_cases(spark):
         "//a.com/x": "a.com",
         "http://u@A.com:80/x": "u@A.com:80",
         "a.com/x/y": "x",
-        "https://cn.bing.com/search?q=Spark Streaming实战": "cn.bing.com",
+        "https://suche.example/finde?was=Käse und Brot": "suche.example",
     }
     got = _one(spark, L.referer_host, list(cases))
     assert dict(zip(cases, got)) == cases
@@ -178,7 +178,7 @@ def test_sliding_window_counts(spark):
     df = spark.createDataFrame(rows, "ts timestamp, value string")
     got = {
         (int((r["window_end"] - base).total_seconds()), r["word"]): r["total"]
-        for r in words_per_sliding_window(df, "ts", "30 seconds", "10 seconds").collect()
+        for r in words_per_sliding_window(df, "ts", 30, 10).collect()
     }
     want = {(10, "a"): 1, (20, "a"): 2, (30, "a"): 2, (40, "a"): 2, (50, "a"): 1, (60, "a"): 1,
             (30, "b"): 1, (40, "b"): 1, (50, "b"): 1}
