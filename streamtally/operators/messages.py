@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import utf8_text
@@ -32,6 +32,36 @@ def payload_text(records: DataFrame, column: str, name: str) -> DataFrame:
     return records.select(*RECORD_KEY, utf8_text(column).alias(name))
 
 
+def offset_runs(records: DataFrame, run_span: int = 1_000_000) -> DataFrame:
+    """The unbroken runs of offsets of every topic partition, and the gaps.
+
+    Returns ``topic``, ``partition``, ``first_offset``, ``last_offset``, the
+    distinct ``records`` of the run, how many rows were ``redelivered``, and the
+    offsets ``missing_before`` it since the run before (0 for the first run).
+
+    Runs are first found within spans of ``run_span`` offsets, so no task sorts
+    a whole partition; the few runs of its spans are then joined up.
+    """
+    copies = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("n"))
+    copies = copies.withColumn("span", F.floor(F.col("offset") / run_span))
+    own = Window.partitionBy("topic", "partition", "span").orderBy("offset")
+    pieces = (
+        copies.withColumn("island", F.col("offset") - F.row_number().over(own))
+        .groupBy("topic", "partition", "span", "island")
+        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.sum(F.col("n") - 1).alias("again"))
+    )
+    order = Window.partitionBy("topic", "partition").orderBy("first")
+    gap = F.coalesce(F.col("first") - F.lag("last").over(order) - 1, F.lit(0))
+    runs = pieces.withColumn("gap", gap).withColumn("run", F.sum(F.sign("gap")).over(order))
+    return runs.groupBy("topic", "partition", "run").agg(
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("records"),
+        F.sum("again").alias("redelivered"),
+        F.max("gap").alias("missing_before"),
+    ).drop("run")
+
+
 def fill_idle_intervals(
     counts: DataFrame,
     start_col: str,

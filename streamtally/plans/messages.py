@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.messages import (
     fill_idle_intervals,
+    offset_runs,
     one_per_record,
     payload_text,
 )
@@ -45,3 +46,9 @@ def message_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     recs.groupBy("topic", minute).agg(F.count(F.lit(1)).alias("messages")).write.parquet(path)
     counts = spark.read.schema("topic STRING, minute_start TIMESTAMP, messages BIGINT").parquet(path)
     return fill_idle_intervals(counts, "minute_start", 60, "messages", topics)
+
+
+def message_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether broker records were lost on the way: each topic partition's runs
+    of offsets, one if nothing is missing."""
+    return offset_runs(read_messages(spark, folder))

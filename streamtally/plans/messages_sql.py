@@ -36,3 +36,20 @@ FROM s LEFT JOIN c USING (m)
 DEDUP_MESSAGE_RECORDS = """
 SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestampType FROM log_messages
 """
+
+MESSAGE_GAP_AUDIT = """
+WITH copies AS (
+  SELECT topic, "partition", "offset" AS o, count(*) AS n FROM log_messages GROUP BY 1, 2, 3
+),
+islands AS (
+  SELECT *, o - row_number() OVER (PARTITION BY topic, "partition" ORDER BY o) AS island FROM copies
+),
+runs AS (
+  SELECT topic, "partition", min(o) AS first_offset, max(o) AS last_offset, count(*) AS records,
+         CAST(sum(n - 1) AS BIGINT) AS redelivered
+  FROM islands GROUP BY topic, "partition", island
+)
+SELECT *, coalesce(first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1, 0)
+  AS missing_before
+FROM runs
+"""

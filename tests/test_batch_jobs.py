@@ -21,6 +21,7 @@ CASES = [
     (visits.blocklist_flag, visits_sql.BLOCKLIST_FLAG),
     (visits.blocked_visit_counts, visits_sql.BLOCKED_VISIT_COUNTS),
     (messages.message_count_per_minute, messages_sql.MESSAGE_COUNT_PER_MINUTE),
+    (messages.message_gap_audit, messages_sql.MESSAGE_GAP_AUDIT),
     (cells.cell_upsert_current, cells_sql.CELL_UPSERT_CURRENT),
     (cells.counter_cell_import, cells_sql.COUNTER_CELL_IMPORT),
     (sessions.click_sessions, sessions_sql.CLICK_SESSIONS),
@@ -175,3 +176,20 @@ def test_sessions_end_after_a_longer_pause_only(spark):
     requests = spark.createDataFrame(rows, "topic string, partition int, offset long, ip string, millis long, course_id int, host string")
     got = client_sessions(requests).select("ip", "requests", "clicks", "courses", "entry_host").collect()
     assert sorted(map(tuple, got)) == [("a", 1, 1, 1, ""), ("a", 3, 2, 1, "x"), ("b", 1, 0, 0, "")]
+
+
+def test_runs_of_offsets_with_gaps(spark, tiny, scratch):
+    """Some records are taken out; runs go on over the ends of spans."""
+    from streamtally.operators.messages import offset_runs
+    from streamtally.sources.tables import read_table
+
+    kept = read_table(spark, tiny, "log_messages").where("offset % 13 != 5 AND offset NOT BETWEEN 30 AND 33").coalesce(1)
+    kept.write.parquet(f"{scratch}/parts")
+    found = [rows_of_spark(offset_runs(spark.read.parquet(f"{scratch}/parts"), span)) for span in (4, 1_000_000)]
+    assert found[0] == found[1]
+    rows = sorted({(r.topic, r.partition, r.offset) for r in kept.select("topic", "partition", "offset").collect()})
+    breaks = sum(a[:2] == b[:2] and b[2] > a[2] + 1 for a, b in zip(rows, rows[1:]))
+    missing = sum(b[2] - a[2] - 1 for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+    assert len(found[0]) == breaks + len({r[:2] for r in rows})
+    assert sum(r[4] for r in found[0]) == len(rows) and sum(r[6] for r in found[0]) == missing
+    assert sum(r[5] for r in found[0]) == kept.count() - len(rows)
