@@ -83,3 +83,26 @@ def courses_clicked_together(requests: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("course_id", "rank", "related_course_id", "shared_sessions", "similarity")
     )
+
+
+def returning_clients(visits: DataFrame) -> DataFrame:
+    """How many clients come back, by the day they were first seen.
+
+    ``visits`` has ``ip`` and ``day`` (``yyyyMMdd``), in any number of rows.
+    Returns ``cohort_day``, ``days_later`` (0 for that day itself), the cohort's
+    ``clients`` seen then, all its ``cohort_clients`` and their ``share``; days on
+    which none came give no row.  A client is reduced to its different days
+    before the shuffle, however often it visits.
+    """
+    clients = visits.groupBy("ip").agg(F.collect_set("day").alias("days"))
+    seen = clients.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    seen = seen.groupBy("cohort_day", "day").agg(F.count("*").alias("clients"))
+    date = lambda day: F.to_date(day, "yyyyMMdd")
+    cohort = F.max("clients").over(Window.partitionBy("cohort_day"))  # all are seen on the first day
+    return seen.select(
+        "cohort_day",
+        F.date_diff(date("day"), date("cohort_day")).alias("days_later"),
+        "clients",
+        cohort.alias("cohort_clients"),
+        (F.col("clients") / cohort).alias("share"),
+    )

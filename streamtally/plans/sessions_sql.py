@@ -45,3 +45,14 @@ FROM scored
 WINDOW best AS (PARTITION BY course_id ORDER BY similarity DESC, shared_sessions DESC, related_course_id)
 QUALIFY rank <= 10
 """
+
+CLIENT_RETENTION = f"""
+WITH {PARSED_RECORDS_CTE},
+days AS (SELECT DISTINCT ip, strptime(substr(time, 1, 8), '%Y%m%d')::DATE AS day FROM parsed WHERE error IS NULL),
+first_days AS (SELECT ip, min(day) AS cohort FROM days GROUP BY ip),
+cohorts AS (SELECT cohort, count(*) AS size FROM first_days GROUP BY cohort)
+SELECT strftime(cohort, '%Y%m%d') AS cohort_day, CAST(day - cohort AS INTEGER) AS days_later,
+       count(*) AS clients, any_value(size) AS cohort_clients, count(*) / any_value(size) AS share
+FROM days JOIN first_days USING (ip) JOIN cohorts USING (cohort)
+GROUP BY cohort, day
+"""

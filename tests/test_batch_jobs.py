@@ -26,6 +26,7 @@ CASES = [
     (cells.counter_cell_import, cells_sql.COUNTER_CELL_IMPORT),
     (sessions.click_sessions, sessions_sql.CLICK_SESSIONS),
     (sessions.related_courses, sessions_sql.RELATED_COURSES),
+    (sessions.client_retention, sessions_sql.CLIENT_RETENTION),
     (counters.lookup_course_clicks, counters_sql.LOOKUP_COURSE_CLICKS),
     (counters.lookup_search_clicks, counters_sql.LOOKUP_SEARCH_CLICKS),
     (counters.course_counter_merge, counters_sql.COURSE_COUNTER_MERGE),
