@@ -9,9 +9,11 @@ rest of its block.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from streamtally.llm.bpe import vocabulary_path
+from streamtally.llm.bpe import byte_letters, vocabulary_path
 from streamtally.sources.tables import read_table
 from streamtally.streaming.storage import new_job_dir
 from streamtally.workers import ensure_importable
@@ -35,12 +37,19 @@ LEAST_COUNT = 24  # a pair seen less often is not worth a rule
 MOST_RULES = 8192  # added in a round
 SLOTS = 1 << 20  # pairs are first counted by a hash of 20 bits
 MOST_REMEMBERED = 1_000_000
+# How the vocabulary spells bytes; spaces part words.
+BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items() if byte != ord(" ")}
 BLOCKS = "shard int, block int, n_ids long, doc_ids array<long>, lengths binary, ends binary, rules binary, expands binary, symbols binary"
 
 
-def _all_letters(word: str) -> bool:
-    """Whether the word is letters alone, also once composed and lower-cased."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+def _plain_letters(word: str) -> str:
+    """The word composed and lower-cased, if it is letters alone before and
+    after; else "".  A capital sigma is left out, as Python lower-cases it by
+    its place in the word."""
+    if not word.isalpha() or "Σ" in word:
+        return ""
+    plain = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+    return plain if plain.isalpha() else ""
 
 
 class WordCache:
@@ -50,9 +59,10 @@ class WordCache:
     case, so the ids of a text are those of its parts between spaces.  Texts
     that spell a special token, in any case, are encoded whole.
 
-    Parts made of letters alone, perhaps closed by a stop or comma, need no
-    splitting pattern.  They go through a tokenizer that has the same
-    vocabulary and parts words at white space only.
+    Parts made of letters alone, perhaps closed by punctuation, need neither
+    the normaliser nor the splitting pattern.  Their letters go through a
+    tokenizer that has the same vocabulary and only parts words at white space;
+    the punctuation is a word of its own.
     """
 
     def __init__(self, vocabulary: str):
@@ -61,11 +71,10 @@ class WordCache:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spaced = Tokenizer.from_str(vocabulary)
+        spaced = json.loads(vocabulary) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.spaced = Tokenizer.from_str(json.dumps(spaced))
         self.spaced.no_truncation()
         self.spaced.no_padding()
-        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.spaced.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), letters])
         ids = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(ids.values()) + 1, bool)  # tokens that end a word
         self.closes[[n for token, n in ids.items() if token.endswith("</w>")]] = True
@@ -76,28 +85,38 @@ class WordCache:
         return np.array(found[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        plain = []
+        plain, closed = {}, []
         for word in words:
-            if _all_letters(word):
-                plain.append((word, word, 1))
-            elif word[-1:] in (".", ",") and _all_letters(word[:-1]):
-                plain.append((word, f"{word[:-1]} {word[-1]}", 2))
-            else:
+            letters = word.rstrip(punctuation)
+            if not (spelled := _plain_letters(letters)):
                 self.known[word] = self._ids(word).tobytes()
-        for k in range(0, len(plain), 1000):
-            some, spelled, sizes = zip(*plain[k : k + 1000])
-            ids = self._ids(" ".join(spelled), self.spaced)
-            ends = (np.flatnonzero(self.closes[ids])[np.cumsum(sizes) - 1] + 1) * 4
-            data, ends = ids.tobytes(), ends.tolist()
-            self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends))
+                continue
+            if letters not in self.known:
+                plain[letters] = spelled
+            if letters != word:
+                closed.append((word, letters, word[len(letters) :]))
+        new, spelled = list(plain), list(plain.values())
+        for k in range(0, len(new), 1000):
+            text = " ".join(spelled[k : k + 1000])
+            if not text.isascii():
+                text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self._ids(text, self.spaced)
+            data, ends = ids.tobytes(), ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(new[k : k + 1000], [0, *ends], ends))
+        for word, letters, end in closed:
+            if end not in self.known:
+                self.known[end] = self._ids(end).tobytes()
+            self.known[word] = self.known[letters] + self.known[end]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        if missing := [w for w in words if w not in self.known]:
+        found = list(map(self.known.get, words))
+        if missing := [k for k, ids in enumerate(found) if ids is None]:
             if len(self.known) > MOST_REMEMBERED:
                 self.known.clear()
-                missing = words
-            self._learn(missing)
-        return list(map(self.known.__getitem__, words))
+            self._learn([words[k] for k in missing])
+            for k in missing:
+                found[k] = self.known[words[k]]
+        return found
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after another, each text closed by END_ID, and
@@ -108,7 +127,7 @@ class WordCache:
             data[k] = b""
         parts = pc.split_pattern(pa.array(data, pa.large_binary()).cast(pa.large_string()), " ")
         words = parts.flatten().dictionary_encode()
-        ids = self._words(words.dictionary.to_pylist())
+        ids = self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.array([len(i) // 4 for i in ids], np.int64)
         starts = np.cumsum(sizes) - sizes
         at = words.indices.to_numpy()
@@ -146,7 +165,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         inside = np.ones(len(pairs), bool)
         inside[ends[:-1] - 1] = False
         slots = _short_hash(pairs)
-        filled = np.bincount(slots[inside], minlength=SLOTS) >= LEAST_COUNT
+        across = np.bincount(slots[~inside], minlength=SLOTS)
+        filled = np.bincount(slots, minlength=SLOTS) - across >= LEAST_COUNT
         likely = np.flatnonzero(filled[slots] & inside)  # no pair seen often is left out
         kept = pairs[likely]
         chosen, counts = np.unique(kept, return_counts=True)
@@ -156,7 +176,11 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if not len(often):
             break
         chosen = chosen[often]
-        rule = np.minimum(np.searchsorted(chosen, kept), len(chosen) - 1)
+        by_slot = np.zeros(SLOTS, np.int64)
+        by_slot[_short_hash(chosen)] = np.arange(len(chosen))
+        rule = by_slot[slots[likely]]
+        other = np.flatnonzero(chosen[rule] != kept)  # no rule, or one that shares its slot
+        rule[other] = np.minimum(np.searchsorted(chosen, kept[other]), len(chosen) - 1)
         same = chosen[rule] == kept
         hits, rule = likely[same], rule[same]
         runs = np.flatnonzero(np.r_[True, np.diff(hits) > 1])  # overlapping pairs: every second one counts

@@ -64,6 +64,38 @@ def test_token_files_hold_what_the_library_encodes(spark, docs, scratch):
         at += len(want)
 
 
+def _word_cache():
+    with open(bpe.vocabulary_path(token_files.VOCABULARY), encoding="utf-8") as f:
+        return token_files.WordCache(f.read())
+
+
+def test_letters_are_encoded_once_whatever_closes_the_word(monkeypatch):
+    cache, encoded = _word_cache(), []
+    cache.encode(["stone rivière"])
+    ids = cache._ids
+    monkeypatch.setattr(cache, "_ids", lambda text, *of: encoded.append(text) or ids(text, *of))
+    cache.encode(["stone. stone?! rivière. rivière?!"])
+    assert sorted(encoded) == [".", "?!"]
+
+
+def test_words_of_any_letters_and_signs_are_encoded_like_the_library():
+    library = Library.from_file(bpe.vocabulary_path(token_files.VOCABULARY))
+    signs = [chr(c) for c in [*range(0x250), *range(0x300, 0x600), *range(0x1E00, 0x2200), 0x3000, 0xAC00, 0x1D400]]
+    texts = [f"a{c}b {c} {c}. x{c}.' {c}s {c}'s ." for c in signs]
+    ids, lengths = _word_cache().encode(texts)
+    for text, got in zip(texts, np.split(ids, np.cumsum(lengths)[:-1])):
+        assert got.tolist() == [*library.encode(text, add_special_tokens=False).ids, token_files.END_ID], ascii(text)
+
+
+def test_pairs_that_share_a_hash_get_rules_of_their_own(monkeypatch):
+    ids = np.tile(np.arange(40), 50).astype("<u4")
+    ends = np.array([700, len(ids)])
+    apart = token_files.compress(ids, ends)
+    monkeypatch.setattr(token_files, "_short_hash", lambda pairs: (pairs % np.uint64(3)).astype(np.int64))
+    for a, b in zip(apart, token_files.compress(ids, ends), strict=True):
+        assert a.tolist() == b.tolist()
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(4)
     ids = np.concatenate([rng.choice([5, 6, 7], 20_000), np.full(3001, 9), np.tile([1, 2, 3, 4], 500)]).astype("<u4")
